@@ -1,0 +1,33 @@
+-- Dense weekly report over calendar_days, products, stores and sale_records.
+-- {year}: reporting year; {week}: one ISO week number or NULL for all weeks.
+WITH anchor AS (
+  SELECT min(datekey) AS a FROM calendar_days
+), dated AS (
+  SELECT datekey AS dateId, datecalendaryear,
+         CAST(weekofyear(DATE '{year}-01-01' + CAST(datekey - (SELECT a FROM anchor) AS INTEGER)) AS INTEGER) AS wk
+  FROM calendar_days
+  WHERE datecalendaryear = {year}
+), kept AS (
+  SELECT dateId, datecalendaryear, coalesce(wk, 0) AS weekNumber
+  FROM dated
+  WHERE {week} IS NULL OR wk = {week}
+), totals AS (
+  SELECT p.division, p.gender, p.category, t.channel, k.datecalendaryear, k.weekNumber,
+         sum(CASE WHEN s.netSales IS NULL OR isnan(s.netSales) THEN 0 ELSE s.netSales END) AS net,
+         sum(coalesce(s.salesUnits, 0)) AS units
+  FROM sale_records s
+  JOIN kept k ON s.dateId = k.dateId
+  JOIN stores t ON s.storeId = t.storeid
+  JOIN products p ON s.productId = p.productid
+  GROUP BY ALL
+)
+SELECT p.division, p.gender, p.category, t.channel, c.datecalendaryear, c.weekNumber,
+       coalesce(a.net, 0) AS totalNetSales,
+       CAST(coalesce(a.units, 0) AS BIGINT) AS totalSalesUnits
+FROM (SELECT DISTINCT division, gender, category FROM products) p
+CROSS JOIN (SELECT DISTINCT channel FROM stores) t
+CROSS JOIN (SELECT DISTINCT datecalendaryear, weekNumber FROM kept) c
+LEFT JOIN totals a
+  ON a.division IS NOT DISTINCT FROM p.division AND a.gender IS NOT DISTINCT FROM p.gender
+ AND a.category IS NOT DISTINCT FROM p.category AND a.channel IS NOT DISTINCT FROM t.channel
+ AND a.datecalendaryear = c.datecalendaryear AND a.weekNumber = c.weekNumber
