@@ -43,6 +43,18 @@ def store_dim(stores: DataFrame) -> DataFrame:
     return stores.withColumnRenamed("storeid", "storeId")
 
 
+def rename_keys(
+    calendar_days: DataFrame, products: DataFrame, stores: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three dimensions with their keys in the fact table's spelling.
+
+    ``datekey`` becomes ``dateId``, ``productid`` becomes ``productId`` and
+    ``storeid`` becomes ``storeId``; rows, repeats and other columns are unchanged.
+    """
+    days = calendar_days.withColumnRenamed("datekey", "dateId")
+    return days, product_dim(products), store_dim(stores)
+
+
 def kept_days(calendar_days: DataFrame, year: int, week: int | None = None) -> DataFrame:
     """Reporting-calendar days with their report week; a NULL key gives week 0.
 

@@ -47,7 +47,7 @@ def grouped_sums(tables: StarTables, year: int, week: int | None = None) -> Data
     return counted_totals(tables, days).select(*REPORT_COLUMNS)
 
 
-def _dense(
+def dense_report(
     tables: StarTables,
     days: DataFrame,
     day_keys: list[str],
@@ -81,7 +81,7 @@ def weekly_sales(
 ) -> DataFrame:
     """The dense weekly report (eight columns, one row per key)."""
     days = kept_days(tables.calendar, year, week)
-    out = _dense(tables, days, DAY_KEYS, ["channel"], PRODUCT_ATTRS, "product", max_rows)
+    out = dense_report(tables, days, DAY_KEYS, ["channel"], PRODUCT_ATTRS, "product", max_rows)
     return out.select(*REPORT_COLUMNS)
 
 
@@ -98,7 +98,7 @@ def weekly_sales_all_years(tables: StarTables, max_rows: int = BROADCAST_MAX_ROW
         days = d if days is None else days.unionByName(d)
     if days is None:
         return weekly_sales(tables, 0, None, max_rows).limit(0)
-    out = _dense(tables, days, DAY_KEYS, ["channel"], PRODUCT_ATTRS, "product", max_rows)
+    out = dense_report(tables, days, DAY_KEYS, ["channel"], PRODUCT_ATTRS, "product", max_rows)
     return out.select(*REPORT_COLUMNS)
 
 
@@ -118,7 +118,7 @@ def weekly_sales_by_country(
 ) -> DataFrame:
     """The dense weekly report with store country in place of channel."""
     days = kept_days(tables.calendar, year, week)
-    out = _dense(tables, days, DAY_KEYS, ["country"], PRODUCT_ATTRS, "product", max_rows)
+    out = dense_report(tables, days, DAY_KEYS, ["country"], PRODUCT_ATTRS, "product", max_rows)
     return out.select(*PRODUCT_ATTRS, "country", *DAY_KEYS, "totalNetSales", "totalSalesUnits")
 
 
@@ -127,7 +127,7 @@ def weekly_sales_per_product(
 ) -> DataFrame:
     """Dense weekly totals per product id and channel (a repeated id counts twice)."""
     days = kept_days(tables.calendar, year, week)
-    out = _dense(tables, days, DAY_KEYS, ["channel"], ["productId"], "product", max_rows)
+    out = dense_report(tables, days, DAY_KEYS, ["channel"], ["productId"], "product", max_rows)
     return out.select("productId", "channel", *DAY_KEYS, "totalNetSales", "totalSalesUnits")
 
 
@@ -136,7 +136,7 @@ def weekly_sales_per_store(
 ) -> DataFrame:
     """Dense weekly totals per store id, over all products."""
     days = kept_days(tables.calendar, year, week)
-    out = _dense(tables, days, DAY_KEYS, ["storeId"], [], "store", max_rows)
+    out = dense_report(tables, days, DAY_KEYS, ["storeId"], [], "store", max_rows)
     return out.select("storeId", *DAY_KEYS, "totalNetSales", "totalSalesUnits")
 
 
@@ -151,7 +151,7 @@ def weekly_sales_season_week(
     """
     days = kept_days(tables.calendar, year)
     keys = ["datecalendaryear", "weeknumberofseason"]
-    out = _dense(tables, days, keys, ["channel"], PRODUCT_ATTRS, "product", max_rows)
+    out = dense_report(tables, days, keys, ["channel"], PRODUCT_ATTRS, "product", max_rows)
     return out.select(*PRODUCT_ATTRS, "channel", *keys, "totalNetSales", "totalSalesUnits")
 
 
@@ -165,7 +165,7 @@ def weekly_sales_iso_year_week(
     """
     days = kept_days(tables.calendar, year).withColumn("isoYear", iso_year(F.col("date")))
     keys = ["isoYear", "weekNumber"]
-    out = _dense(tables, days, keys, ["channel"], PRODUCT_ATTRS, "product", max_rows)
+    out = dense_report(tables, days, keys, ["channel"], PRODUCT_ATTRS, "product", max_rows)
     return out.select(*PRODUCT_ATTRS, "channel", *keys, "totalNetSales", "totalSalesUnits")
 
 
@@ -173,5 +173,5 @@ def daily_sales(tables: StarTables, year: int, max_rows: int = BROADCAST_MAX_ROW
     """Dense daily totals per attributes and channel; a NULL key gives a NULL date."""
     days = kept_days(tables.calendar, year)
     keys = ["datecalendaryear", "date"]
-    out = _dense(tables, days, keys, ["channel"], PRODUCT_ATTRS, "product", max_rows)
+    out = dense_report(tables, days, keys, ["channel"], PRODUCT_ATTRS, "product", max_rows)
     return out.select(*PRODUCT_ATTRS, "channel", *keys, "totalNetSales", "totalSalesUnits")
