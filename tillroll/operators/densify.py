@@ -30,22 +30,25 @@ from tillroll.operators.calendar import REPORTING_CALENDAR_COLUMNS, reporting_ca
 from tillroll.operators.matching import TOTALS, product_dim, store_dim
 
 
-def domain_array(domain: DataFrame) -> Column:
-    """The distinct rows of ``domain`` as one array of structs (a scalar subquery).
+def domain_array(domain: DataFrame, distinct: bool = True) -> Column:
+    """The rows of ``domain`` as one array of structs (a scalar subquery).
 
-    ``collect_set`` drops NULL values but not structs with NULL fields, so a
-    NULL attribute is kept as a value of its own.
+    With ``distinct`` repeated rows appear once, otherwise as often as stored.
+    Aggregates drop NULL values but not structs with NULL fields, so a NULL
+    attribute is kept as a value of its own.
     """
-    return domain.select(F.collect_set(F.struct(*domain.columns))).scalar()
+    collect = F.collect_set if distinct else F.collect_list
+    return domain.select(collect(F.struct(*domain.columns))).scalar()
 
 
-def expand(base: DataFrame, domains: Sequence[DataFrame]) -> DataFrame:
-    """Every row of ``base`` next to every value of each small domain."""
+def expand(base: DataFrame, domains: Sequence[DataFrame], distinct: bool = True) -> DataFrame:
+    """Every row of ``base`` next to every value (or every row) of each small domain."""
     out = base
     for i, dom in enumerate(domains):
         tag = f"_dom{i}"
         kept = out.columns
-        out = out.select(*kept, F.explode(domain_array(dom)).alias(tag)).select(
+        values = domain_array(dom, distinct)
+        out = out.select(*kept, F.explode(values).alias(tag)).select(
             *kept, *[F.col(f"{tag}.{c}").alias(c) for c in dom.columns]
         )
     return out
@@ -88,7 +91,7 @@ def dense_grid(
     cartesian product otherwise.
     """
     days = reporting_calendar(calendar_days, year, week)
-    with_days = expand(product_dim(products), [days])
+    with_days = expand(product_dim(products), [days], distinct=False)
     grid = with_days.crossJoin(store_dim(stores))
     return grid.select(
         "productId",
