@@ -85,6 +85,14 @@ def weekly_sales(
     return out.select(*REPORT_COLUMNS)
 
 
+def weekly_sales_for_days(
+    tables: StarTables, days: DataFrame, max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """The dense weekly report over a given set of kept days (see ``kept_days``)."""
+    out = dense_report(tables, days, DAY_KEYS, ["channel"], PRODUCT_ATTRS, "product", max_rows)
+    return out.select(*REPORT_COLUMNS)
+
+
 def weekly_sales_all_years(tables: StarTables, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """The dense weekly report for every stored calendar year, in one run.
 

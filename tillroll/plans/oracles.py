@@ -1,9 +1,11 @@
 """SQL statements of the queries, for checking them on another engine.
 
 Each statement is written for DuckDB over views named as the tables
-(``calendar_days``, ``products``, ``stores``, ``sale_records``). Most share
-the prefix in ``reporting_days.sql``: the reporting calendar, the kept days,
-the matched sales and the dense report of the reporting year. Queries whose
+(``calendar_days``, ``products``, ``stores``, ``sale_records``,
+``sales_drops``). Most share a prefix: ``reporting_days.sql`` (the reporting
+calendar, the kept days, the matched sales and the dense report of the
+reporting year) or ``drop_lines.sql`` (drop lines parsed, validated and
+merged into the sales). Queries whose
 result is approximate or random have no statement.
 """
 
@@ -11,58 +13,65 @@ from __future__ import annotations
 
 from importlib import resources
 
-#: Query name → (SQL file, uses the shared prefix, parameters).
+#: Query name → (SQL file, shared prefix file or None, parameters).
 STATEMENTS = {
-    "min_date_id": ("min_date_id.sql", False, {}),
-    "filter_year": ("filter_year.sql", True, {"year": 2018}),
-    "attach_anchor": ("attach_anchor.sql", True, {"year": 2018}),
-    "day_offset": ("day_offset.sql", True, {"year": 2018}),
-    "date_from_offset": ("date_from_offset.sql", True, {"year": 2018}),
-    "iso_week": ("iso_week.sql", True, {"year": 2018}),
-    "reporting_calendar": ("reporting_calendar.sql", True, {"year": 2018}),
-    "filter_week": ("filter_week.sql", True, {"year": 2018}),
-    "calendar_gaps": ("calendar_gaps.sql", False, {}),
-    "reporting_week_spans": ("reporting_week_spans.sql", True, {"year": 2018}),
-    "rename_keys": ("rename_keys.sql", False, {}),
-    "zero_fill": ("zero_fill.sql", False, {}),
-    "dense_grid": ("dense_grid.sql", True, {"year": 2018}),
-    "left_join_sales": ("left_join_sales.sql", True, {"year": 2018}),
-    "grouped_sums": ("grouped_sums.sql", True, {"year": 2018}),
-    "weekly_sales": ("weekly_sales.sql", True, {"year": 2018}),
-    "weekly_sales_one_week": ("weekly_sales_one_week.sql", True, {"year": 2018}),
-    "weekly_sales_all_years": ("weekly_sales_all_years.sql", True, {"year": 2018}),
-    "weekly_sales_by_country": ("weekly_sales_by_country.sql", True, {"year": 2018}),
-    "weekly_sales_per_product": ("weekly_sales_per_product.sql", True, {"year": 2018}),
-    "weekly_sales_per_store": ("weekly_sales_per_store.sql", True, {"year": 2018}),
-    "weekly_sales_season_week": ("weekly_sales_season_week.sql", True, {"year": 2018}),
-    "weekly_sales_iso_year_week": ("weekly_sales_iso_year_week.sql", True, {"year": 2018}),
-    "daily_sales": ("daily_sales.sql", True, {"year": 2018}),
-    "channel_share_per_week": ("channel_share_per_week.sql", True, {"year": 2018}),
-    "top_categories_per_week": ("top_categories_per_week.sql", True, {"year": 2018}),
-    "week_over_week_change": ("week_over_week_change.sql", True, {"year": 2018}),
-    "season_to_date_totals": ("season_to_date_totals.sql", True, {"year": 2018}),
-    "moving_average_4wk": ("moving_average_4wk.sql", True, {"year": 2018}),
-    "zero_sales_streaks": ("zero_sales_streaks.sql", True, {"year": 2018}),
-    "weekly_sales_rollup": ("weekly_sales_rollup.sql", True, {"year": 2018}),
-    "weekly_sales_channel_pivot": ("weekly_sales_channel_pivot.sql", True, {"year": 2018}),
-    "year_over_year_weekly": ("year_over_year_weekly.sql", True, {"year": 2019}),
-    "return_rate_by_category": ("return_rate_by_category.sql", True, {"year": 2018}),
-    "average_selling_price_weekly": ("average_selling_price_weekly.sql", True, {"year": 2018}),
-    "weekly_distinct_products": ("weekly_distinct_products.sql", True, {"year": 2018}),
-    "weekly_active_stores": ("weekly_active_stores.sql", True, {"year": 2018}),
-    "top_products_per_week": ("top_products_per_week.sql", True, {"year": 2018}),
-    "net_sales_median_by_category": ("net_sales_median_by_category.sql", True, {"year": 2018}),
-    "product_first_last_sale": ("product_first_last_sale.sql", True, {"year": 2018}),
-    "sales_key_skew": ("sales_key_skew.sql", True, {"year": 2018}),
-    "sales_orphans": ("sales_orphans.sql", True, {"year": 2018}),
-    "sales_exact_repeats": ("sales_exact_repeats.sql", False, {}),
-    "sales_dedup": ("sales_dedup.sql", False, {}),
-    "sale_id_conflicts": ("sale_id_conflicts.sql", False, {}),
-    "dimension_key_repeats": ("dimension_key_repeats.sql", False, {}),
-    "attribute_spelling_variants": ("attribute_spelling_variants.sql", True, {"year": 2018}),
-    "products_never_sold": ("products_never_sold.sql", False, {}),
-    "stores_without_sales": ("stores_without_sales.sql", False, {"year": 2018}),
-    "report_reconciliation": ("report_reconciliation.sql", True, {"year": 2018}),
+    "min_date_id": ("min_date_id.sql", None, {}),
+    "filter_year": ("filter_year.sql", "reporting_days.sql", {"year": 2018}),
+    "attach_anchor": ("attach_anchor.sql", "reporting_days.sql", {"year": 2018}),
+    "day_offset": ("day_offset.sql", "reporting_days.sql", {"year": 2018}),
+    "date_from_offset": ("date_from_offset.sql", "reporting_days.sql", {"year": 2018}),
+    "iso_week": ("iso_week.sql", "reporting_days.sql", {"year": 2018}),
+    "reporting_calendar": ("reporting_calendar.sql", "reporting_days.sql", {"year": 2018}),
+    "filter_week": ("filter_week.sql", "reporting_days.sql", {"year": 2018}),
+    "calendar_gaps": ("calendar_gaps.sql", None, {}),
+    "reporting_week_spans": ("reporting_week_spans.sql", "reporting_days.sql", {"year": 2018}),
+    "rename_keys": ("rename_keys.sql", None, {}),
+    "zero_fill": ("zero_fill.sql", None, {}),
+    "dense_grid": ("dense_grid.sql", "reporting_days.sql", {"year": 2018}),
+    "left_join_sales": ("left_join_sales.sql", "reporting_days.sql", {"year": 2018}),
+    "grouped_sums": ("grouped_sums.sql", "reporting_days.sql", {"year": 2018}),
+    "weekly_sales": ("weekly_sales.sql", "reporting_days.sql", {"year": 2018}),
+    "weekly_sales_one_week": ("weekly_sales_one_week.sql", "reporting_days.sql", {"year": 2018}),
+    "weekly_sales_all_years": ("weekly_sales_all_years.sql", "reporting_days.sql", {"year": 2018}),
+    "weekly_sales_by_country": ("weekly_sales_by_country.sql", "reporting_days.sql", {"year": 2018}),
+    "weekly_sales_per_product": ("weekly_sales_per_product.sql", "reporting_days.sql", {"year": 2018}),
+    "weekly_sales_per_store": ("weekly_sales_per_store.sql", "reporting_days.sql", {"year": 2018}),
+    "weekly_sales_season_week": ("weekly_sales_season_week.sql", "reporting_days.sql", {"year": 2018}),
+    "weekly_sales_iso_year_week": ("weekly_sales_iso_year_week.sql", "reporting_days.sql", {"year": 2018}),
+    "daily_sales": ("daily_sales.sql", "reporting_days.sql", {"year": 2018}),
+    "channel_share_per_week": ("channel_share_per_week.sql", "reporting_days.sql", {"year": 2018}),
+    "top_categories_per_week": ("top_categories_per_week.sql", "reporting_days.sql", {"year": 2018}),
+    "week_over_week_change": ("week_over_week_change.sql", "reporting_days.sql", {"year": 2018}),
+    "season_to_date_totals": ("season_to_date_totals.sql", "reporting_days.sql", {"year": 2018}),
+    "moving_average_4wk": ("moving_average_4wk.sql", "reporting_days.sql", {"year": 2018}),
+    "zero_sales_streaks": ("zero_sales_streaks.sql", "reporting_days.sql", {"year": 2018}),
+    "weekly_sales_rollup": ("weekly_sales_rollup.sql", "reporting_days.sql", {"year": 2018}),
+    "weekly_sales_channel_pivot": ("weekly_sales_channel_pivot.sql", "reporting_days.sql", {"year": 2018}),
+    "year_over_year_weekly": ("year_over_year_weekly.sql", "reporting_days.sql", {"year": 2019}),
+    "return_rate_by_category": ("return_rate_by_category.sql", "reporting_days.sql", {"year": 2018}),
+    "average_selling_price_weekly": ("average_selling_price_weekly.sql", "reporting_days.sql", {"year": 2018}),
+    "weekly_distinct_products": ("weekly_distinct_products.sql", "reporting_days.sql", {"year": 2018}),
+    "weekly_active_stores": ("weekly_active_stores.sql", "reporting_days.sql", {"year": 2018}),
+    "top_products_per_week": ("top_products_per_week.sql", "reporting_days.sql", {"year": 2018}),
+    "net_sales_median_by_category": ("net_sales_median_by_category.sql", "reporting_days.sql", {"year": 2018}),
+    "product_first_last_sale": ("product_first_last_sale.sql", "reporting_days.sql", {"year": 2018}),
+    "sales_key_skew": ("sales_key_skew.sql", "reporting_days.sql", {"year": 2018}),
+    "sales_orphans": ("sales_orphans.sql", "reporting_days.sql", {"year": 2018}),
+    "sales_exact_repeats": ("sales_exact_repeats.sql", None, {}),
+    "sales_dedup": ("sales_dedup.sql", None, {}),
+    "sale_id_conflicts": ("sale_id_conflicts.sql", None, {}),
+    "dimension_key_repeats": ("dimension_key_repeats.sql", None, {}),
+    "attribute_spelling_variants": ("attribute_spelling_variants.sql", "reporting_days.sql", {"year": 2018}),
+    "products_never_sold": ("products_never_sold.sql", None, {}),
+    "stores_without_sales": ("stores_without_sales.sql", None, {"year": 2018}),
+    "report_reconciliation": ("report_reconciliation.sql", "reporting_days.sql", {"year": 2018}),
+    "weekly_report_write": ("weekly_sales.sql", "reporting_days.sql", {"year": 2018}),
+    "sales_quarantine": ("sales_quarantine.sql", None, {}),
+    "sales_drop_parse": ("sales_drop_parse.sql", "drop_lines.sql", {}),
+    "sales_drop_quarantine": ("sales_drop_quarantine.sql", "drop_lines.sql", {}),
+    "drop_arrival_lag": ("drop_arrival_lag.sql", "drop_lines.sql", {}),
+    "sales_drop_upsert": ("sales_drop_upsert.sql", "drop_lines.sql", {}),
+    "weekly_sales_incremental": ("weekly_sales_incremental.sql", "drop_lines.sql", {"year": 2018}),
 }
 
 
@@ -72,11 +81,11 @@ def _read(name: str) -> str:
 
 def statement(name: str, **params) -> str:
     """The SQL of query ``name``, with its default parameters overridden by ``params``."""
-    file_name, prefixed, defaults = STATEMENTS[name]
+    file_name, prefix, defaults = STATEMENTS[name]
     values = {**defaults, **params}
     body = _read(file_name)
-    if prefixed:
-        body = _read("reporting_days.sql") + body
+    if prefix:
+        body = _read(prefix) + body
     if "week" not in values:
         values["week"] = "NULL"
     return body.format(**values)

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.measures import zero_fill as zero_fill_columns
 from tillroll.operators import calendar as cal
-from tillroll.operators import quality, report, sale_metrics, trends
+from tillroll.operators import merge, quality, report, sale_metrics, trends
 from tillroll.operators.densify import dense_grid as build_dense_grid
 from tillroll.operators.densify import left_join_sales as attach_sales
 from tillroll.operators.matching import kept_days
 from tillroll.operators.matching import rename_keys as rename_dimension_keys
-from tillroll.sources.tables import CALENDAR, SALES, read_star, read_table
+from tillroll.session import work_folder
+from tillroll.sources import drops
+from tillroll.sources.tables import CALENDAR, SALES, read_drops, read_star, read_table
 
 DEFAULT_YEAR = 2018
 
@@ -342,3 +344,57 @@ def report_reconciliation(spark: SparkSession, folder: str, year: int = DEFAULT_
     """The report's grand totals against counted and dropped sales."""
     t = _star(spark, folder)
     return quality.report_reconciliation(t, year, report.weekly_sales(t, year))
+
+
+# Drop files: parsing, validation, merging.
+
+
+def sales_drop_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed sale rows of every drop data line, with lineage."""
+    return drops.parse_lines(drops.data_lines(read_drops(spark, folder)))
+
+
+def sales_drop_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load well-formed drop lines and keep malformed ones aside; returns the malformed."""
+    work = work_folder(spark, "sales_drop_quarantine")
+    return drops.split_drops(read_drops(spark, folder), f"{work}/sales", f"{work}/quarantine")
+
+
+def drop_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, well-formed lines and arrival lag per drop file."""
+    anchor = cal.anchor_key(read_table(spark, folder, CALENDAR))
+    return drops.arrival_lag(read_drops(spark, folder), anchor)
+
+
+def sales_drop_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales table after merging the well-formed drop lines by saleId."""
+    table = f"{work_folder(spark, 'sales_drop_upsert')}/sales"
+    merge.write_sales_table(read_table(spark, folder, SALES), table)
+    merge.upsert_sales_table(spark, table, read_drops(spark, folder))
+    return merge.read_sales_table(spark, table)
+
+
+def weekly_sales_incremental(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The weekly report refreshed after merging the drops, touched weeks only."""
+    work = work_folder(spark, "weekly_sales_incremental")
+    t = _star(spark, folder)
+    merge.write_sales_table(t.sales, f"{work}/sales")
+    merge.write_report(report.weekly_sales(t, year), f"{work}/report")
+    return merge.refresh_weekly_report(
+        spark, t, f"{work}/sales", f"{work}/report", read_drops(spark, folder), year
+    )
+
+
+def weekly_report_write(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The report written partitioned by week, then week 1 rewritten; read back."""
+    path = f"{work_folder(spark, 'weekly_report_write')}/report"
+    t = _star(spark, folder)
+    merge.write_report(report.weekly_sales(t, year), path)
+    merge.write_report(report.weekly_sales(t, year, 1), path)
+    return merge.read_report(spark, path)
+
+
+def sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected sales with the first failing check; clean sales are written alongside."""
+    work = work_folder(spark, "sales_quarantine")
+    return quality.quarantine_sales(_star(spark, folder), f"{work}/clean", f"{work}/rejected")
