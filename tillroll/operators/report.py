@@ -99,7 +99,7 @@ def weekly_sales_all_years(tables: StarTables, max_rows: int = BROADCAST_MAX_ROW
     Every year's days are anchored on the same smallest key, exactly as a
     separate run per year would anchor them, and are reported together.
     """
-    years = _calendar_years(tables.calendar)
+    years = calendar_years(tables.calendar)
     days = None
     for y in years:
         d = kept_days(tables.calendar, y)
@@ -110,7 +110,7 @@ def weekly_sales_all_years(tables: StarTables, max_rows: int = BROADCAST_MAX_ROW
     return out.select(*REPORT_COLUMNS)
 
 
-def _calendar_years(calendar_days: DataFrame) -> list[int]:
+def calendar_years(calendar_days: DataFrame) -> list[int]:
     """Distinct non-NULL stored years of the calendar (a fixed, small set)."""
     rows = (
         calendar_days.where(F.col("datecalendaryear").isNotNull())

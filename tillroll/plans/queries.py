@@ -398,3 +398,30 @@ def sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected sales with the first failing check; clean sales are written alongside."""
     work = work_folder(spark, "sales_quarantine")
     return quality.quarantine_sales(_star(spark, folder), f"{work}/clean", f"{work}/rejected")
+
+
+# Models.
+
+
+def return_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out calibration of the return-propensity model."""
+    from tillroll.models.returns import return_propensity
+
+    return return_propensity(_star(spark, folder))
+
+
+def store_clustering(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Stores clustered by their sales profile over categories and weeks."""
+    from tillroll.models.stores import store_clusters
+
+    return store_clusters(_star(spark, folder), year)
+
+
+def weekly_units_forecast(spark: SparkSession, folder: str, horizon: int = 4) -> DataFrame:
+    """Units forecast for the first weeks after the calendar's last year."""
+    from tillroll.models.forecast import forecast_units
+
+    t = _star(spark, folder)
+    years = report.calendar_years(t.calendar)
+    history = report.weekly_sales_all_years(t)
+    return forecast_units(history, years[-1], horizon)
