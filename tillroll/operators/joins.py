@@ -1,8 +1,8 @@
 """Size-checked broadcast joins.
 
-A dimension is broadcast only after a bounded count proves it has at most
-``max_rows`` rows. The count reads at most ``max_rows + 1`` rows (the limit is
-pushed into the scan), so the check stays cheap however large the table is.
+A dimension is broadcast only after a count proves it has at most
+``max_rows`` rows. Several sides of one query are counted in a single job; a
+single side is counted with a limit, reading at most ``max_rows + 1`` rows.
 Beyond the bound the join is left to Spark: a shuffled sort-merge join, which
 adaptive execution may still turn into a broadcast join at run time and whose
 skewed partitions it splits.
@@ -10,6 +10,8 @@ skewed partitions it splits.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,28 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def small_sides(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[bool]:
+    """For each DataFrame, whether it has at most ``max_rows`` rows, in one Spark job.
+
+    The sides are counted together by one aggregate (each task sends one
+    partial count per side). Counting a dimension reads only its smallest
+    column, and dimensions are small next to the fact table they are joined to.
+    """
+    if not dfs:
+        return []
+    parts = [df.select(F.lit(i).alias("_side")) for i, df in enumerate(dfs)]
+    counts = dict(reduce(DataFrame.unionAll, parts).groupBy("_side").count().collect())
+    return [counts.get(i, 0) <= max_rows for i in range(len(dfs))]
+
+
+def broadcast_small(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[tuple[DataFrame, bool]]:
+    """``maybe_broadcast`` for several sides at once, checked in a single job."""
+    return [
+        (F.broadcast(df) if small else df, small)
+        for df, small in zip(dfs, small_sides(dfs, max_rows))
+    ]
+
+
 def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
     """``(df with a broadcast hint, True)`` if it is proven small, else ``(df, False)``."""
     if has_at_most(df, max_rows):

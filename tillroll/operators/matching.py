@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import double_or_zero, int_or_zero
 from tillroll.operators.calendar import reporting_calendar
-from tillroll.operators.joins import BROADCAST_MAX_ROWS, maybe_broadcast
+from tillroll.operators.joins import BROADCAST_MAX_ROWS, broadcast_small
 from tillroll.sources.tables import StarTables
 
 PRODUCT_ATTRS = ["division", "gender", "category"]
@@ -92,11 +92,12 @@ def matched_sales(
     """
     keys = ["dateId", "storeId", "productId"]
     sales = tables.sales.select(*_unique(keys + list(sale_cols)))
-    day_side, _ = maybe_broadcast(days.select(*_unique(["dateId"] + list(day_cols))), max_rows)
+    days = days.select(*_unique(["dateId"] + list(day_cols)))
     stores = store_dim(tables.stores).select(*_unique(["storeId"] + list(store_cols)))
     products = product_dim(tables.products).select(*_unique(["productId"] + list(product_cols)))
-    store_side, _ = maybe_broadcast(stores, max_rows)
-    product_side, _ = maybe_broadcast(products, max_rows)
+    (day_side, _), (store_side, _), (product_side, _) = broadcast_small(
+        [days, stores, products], max_rows
+    )
     return sales.join(day_side, "dateId").join(store_side, "storeId").join(product_side, "productId")
 
 
@@ -122,11 +123,12 @@ def counted_totals(
         double_or_zero("netSales").alias("_net"),
         int_or_zero("salesUnits").cast("bigint").alias("_units"),
     )
-    day_side, _ = maybe_broadcast(days.select(*_unique(["dateId"] + day_keys)), max_rows)
+    days = days.select(*_unique(["dateId"] + day_keys))
     stores = store_dim(tables.stores).select(*_unique(["storeId"] + store_keys))
     products = product_dim(tables.products).select(*_unique(["productId"] + product_keys))
-    store_side, stores_small = maybe_broadcast(stores, max_rows)
-    product_side, products_small = maybe_broadcast(products, max_rows)
+    (day_side, _), (store_side, stores_small), (product_side, products_small) = broadcast_small(
+        [days, stores, products], max_rows
+    )
 
     dated = sales.join(day_side, "dateId")
     if not (stores_small and products_small):

@@ -38,17 +38,28 @@ def data_lines(drops: DataFrame) -> DataFrame:
     return drops.where((F.col("line_no") != 1) & (F.col("line") != ""))
 
 
+FIELDS = "_fields"
+
+
 def _fields(line: Column) -> Column:
     return F.transform(split_fields(line), unquote)
 
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the line's unquoted fields as one array column, split once per line."""
+    if FIELDS in lines.columns:
+        return lines
+    return lines.withColumn(FIELDS, _fields(F.col("line")))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed sale columns for every data line, with its lineage.
 
     Fields bind by position; missing trailing fields are NULL and extra ones
     are ignored. The product id keeps spaces and leading zeros.
     """
-    f = _fields(F.col("line"))
+    lines = with_fields(lines)
+    f = F.col(FIELDS)
 
     def field(i: int) -> Column:
         return F.when(F.size(f) > i, f[i])
@@ -64,9 +75,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def malformed_reason(line: Column) -> Column:
-    """``field_count``, ``bad_value`` or NULL for a well-formed data line."""
-    f = _fields(line)
+def malformed_reason(f: Column) -> Column:
+    """``field_count``, ``bad_value`` or NULL for a well-formed line, from its fields."""
     bad_value = (
         is_bad_long(f[0])
         | is_bad_double(f[1])
@@ -81,8 +91,9 @@ def malformed_reason(line: Column) -> Column:
 
 
 def with_reason(drops: DataFrame) -> DataFrame:
-    """Data lines with ``reason`` (NULL for well-formed lines)."""
-    return data_lines(drops).withColumn("reason", malformed_reason(F.col("line")))
+    """Data lines with their fields and ``reason`` (NULL for well-formed lines)."""
+    lines = with_fields(data_lines(drops))
+    return lines.withColumn("reason", malformed_reason(F.col(FIELDS)))
 
 
 def quarantined_lines(drops: DataFrame) -> DataFrame:
@@ -121,11 +132,11 @@ def arrival_lag(drops: DataFrame, anchor: Column, epoch: str = "2018-01-01") ->
     file's well-formed lines, NULL when it has none.
     """
     is_data = (F.col("line_no") != 1) & (F.col("line") != "")
-    reason = malformed_reason(F.col("line"))
-    good = is_data & reason.isNull()
-    f = _fields(F.col("line"))
+    tagged = with_fields(drops)
+    f = F.col(FIELDS)
+    good = is_data & malformed_reason(f).isNull()
     day = F.when(good, parse_long(f[4]))
-    per_file = drops.groupBy("file_name").agg(
+    per_file = tagged.groupBy("file_name").agg(
         F.max("arrived_at").alias("arrived_at"),
         F.count(F.when(is_data, 1)).alias("dataLines"),
         F.count(F.when(good, 1)).alias("wellFormed"),

@@ -17,9 +17,23 @@ SALES = "sale_records"
 DROPS = "sales_drops"
 
 
+#: Stored schemas of the tables. Declaring them skips Parquet schema inference
+#: (a Spark job per read) and fails fast if a table changes its types.
+SCHEMAS = {
+    CALENDAR: "datekey BIGINT, datecalendarday INT, datecalendaryear INT, weeknumberofseason INT",
+    PRODUCTS: "productid STRING, division STRING, gender STRING, category STRING",
+    STORES: "storeid BIGINT, channel STRING, country STRING",
+    SALES: "saleId BIGINT, netSales DOUBLE, salesUnits INT, storeId BIGINT, dateId BIGINT, productId STRING",
+    DROPS: "file_name STRING, line_no INT, arrived_at TIMESTAMP_NTZ, line STRING",
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table ``<folder>/<name>.parquet`` (declared schema if known)."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)
