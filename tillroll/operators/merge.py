@@ -1,12 +1,14 @@
 """Merging drop files into the sales table, and refreshing the report after it.
 
-The sales table is stored as Parquet partitioned by a hash bucket of
-``saleId`` (``sale_bucket``). Every version of a sale lands in the same
-bucket, so a merge rewrites only the buckets holding a changed sale id, using
-dynamic partition overwrite; other buckets are not touched. The winning
-version of a sale id is the line with the latest arrival, then the greatest
-file name, then the greatest line number, so merging the same drops again
-changes nothing.
+The sales table is stored as Parquet partitioned by blocks of seven
+consecutive day keys (``day_block``). New sales are dated close to their
+arrival and corrections restate recent sales, so a merge touches few blocks:
+only the blocks holding an old version or a new version of a merged sale id
+are read, merged and replaced (dynamic partition overwrite); every other
+block is left as it is. Finding the old versions reads two columns of the
+table (sale id and block). The winning version of a sale id is the line with
+the latest arrival, then the greatest file name, then the greatest line
+number, so merging the same drops again changes nothing.
 
 The weekly report is stored partitioned by year and week. After a merge only
 the weeks of days whose sales changed (old or new versions) are recomputed
@@ -24,9 +26,9 @@ from tillroll.operators.report import REPORT_COLUMNS, weekly_sales_for_days
 from tillroll.sources.drops import SALE_COLUMNS, well_formed_sales
 from tillroll.sources.tables import StarTables
 
-BUCKET = "sale_bucket"
-#: Buckets of the sales table; a merge rewrites only the buckets it touches.
-DEFAULT_BUCKETS = 64
+BLOCK = "day_block"
+#: Day keys per block of the sales table.
+BLOCK_DAYS = 7
 
 
 def latest_versions(parsed: DataFrame) -> DataFrame:
@@ -48,48 +50,63 @@ def merge_sales(sales: DataFrame, winners: DataFrame) -> DataFrame:
     return kept.unionByName(winners.select(*SALE_COLUMNS))
 
 
-def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("saleId"), F.lit(buckets)).cast("int"))
+def day_block(day_key: F.Column) -> F.Column:
+    """The block of a day key (NULL for a NULL key)."""
+    return F.floor(day_key / F.lit(BLOCK_DAYS)).cast("bigint")
 
 
-def write_sales_table(sales: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Create a bucketed sales table at ``path`` (fails if it exists)."""
-    with_bucket(sales.select(*SALE_COLUMNS), buckets).write.mode("errorifexists").partitionBy(
-        BUCKET
-    ).parquet(path)
+def with_block(df: DataFrame) -> DataFrame:
+    return df.withColumn(BLOCK, day_block(F.col("dateId")))
+
+
+def _write_blocks(df: DataFrame, path: str, mode: str) -> None:
+    writer = (
+        with_block(df.select(*SALE_COLUMNS))
+        .repartition(BLOCK)
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BLOCK)
+    )
+    writer.parquet(path)
+
+
+def write_sales_table(sales: DataFrame, path: str) -> None:
+    """Create a block-partitioned sales table at ``path`` (fails if it exists)."""
+    _write_blocks(sales, path, "errorifexists")
 
 
 def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*SALE_COLUMNS)
 
 
+def replaced_versions(spark: SparkSession, path: str, winners: DataFrame) -> DataFrame:
+    """Rows of the table whose sale id has a winning new version (sale id, day, block)."""
+    ids, _ = maybe_broadcast(winners.select("saleId"))
+    table = spark.read.parquet(path).select("saleId", "dateId", BLOCK)
+    return table.join(ids, "saleId", "left_semi")
+
+
 def upsert_sales_table(
     spark: SparkSession,
     path: str,
     drops: DataFrame,
-    buckets: int = DEFAULT_BUCKETS,
     winners: DataFrame | None = None,
 ) -> DataFrame:
     """Merge the well-formed lines of ``drops`` into the sales table at ``path``, in place.
 
     Returns the winning versions (one row per merged sale id); pass them as
-    ``winners`` if already computed. The merged buckets are checkpointed to
-    the shared checkpoint folder before they are written back, since the
-    write replaces files the merge reads.
+    ``winners`` if already computed. The merged blocks are checkpointed to the
+    shared checkpoint folder before they are written back, since the write
+    replaces files the merge reads.
     """
     if winners is None:
         winners = latest_versions(well_formed_sales(drops)).checkpoint()
-    touched = with_bucket(winners, buckets).select(BUCKET).distinct()
+    old_blocks = replaced_versions(spark, path, winners).select(BLOCK)
+    touched = old_blocks.unionByName(with_block(winners).select(BLOCK)).distinct()
     touched_side, _ = maybe_broadcast(touched)
-    current = spark.read.parquet(path).join(touched_side, BUCKET, "left_semi")
-    merged = with_bucket(merge_sales(current, winners), buckets).checkpoint()
-    (
-        merged.select(*SALE_COLUMNS, BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    current = spark.read.parquet(path).join(touched_side, BLOCK, "left_semi")
+    merged = merge_sales(current, winners).checkpoint()
+    _write_blocks(merged, path, "overwrite")
     return winners
 
 
@@ -122,7 +139,6 @@ def refresh_weekly_report(
     report_path: str,
     drops: DataFrame,
     year: int,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge ``drops`` into the sales table and rewrite only the report weeks they touch.
 
@@ -130,8 +146,7 @@ def refresh_weekly_report(
     (old) or merged (new) version of a sale. Returns the refreshed report.
     """
     winners = latest_versions(well_formed_sales(drops)).checkpoint()
-    ids_side, _ = maybe_broadcast(winners.select("saleId"))
-    old_days = read_sales_table(spark, sales_path).join(ids_side, "saleId", "left_semi")
+    old_days = replaced_versions(spark, sales_path, winners)
     changed = old_days.select("dateId").unionByName(winners.select("dateId")).distinct()
     days = kept_days(tables.calendar, year)
     changed_side, _ = maybe_broadcast(changed)
@@ -140,7 +155,7 @@ def refresh_weekly_report(
         tuple(r)
         for r in days.join(changed_side, "dateId", "left_semi").select(*DAY_KEYS).distinct().collect()
     ]
-    upsert_sales_table(spark, sales_path, drops, buckets, winners)
+    upsert_sales_table(spark, sales_path, drops, winners)
     if not touched:
         return read_report(spark, report_path)
     week_filter = F.lit(False)
