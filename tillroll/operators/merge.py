@@ -1,12 +1,13 @@
 """Merging drop files into the sales table, and refreshing the report after it.
 
-The sales table is stored as Parquet partitioned by blocks of seven
-consecutive day keys (``day_block``). New sales are dated close to their
-arrival and corrections restate recent sales, so a merge touches few blocks:
-only the blocks holding an old version or a new version of a merged sale id
-are read, merged and replaced (dynamic partition overwrite); every other
-block is left as it is. Finding the old versions reads two columns of the
-table (sale id and block). The winning version of a sale id is the line with
+The sales table is stored as Parquet partitioned by ranges of sale ids
+(``sale_block`` = ``saleId >> bits``, 2^20 ids per block by default; pick
+more bits for larger tables so blocks stay large). Every version of a sale id
+lands in the same block, so a merge replaces exactly the blocks holding a
+merged id (dynamic partition overwrite) and each of them gets its new versions
+back; every other block is left as it is. Sale ids increase with booking
+order, so new sales fill the newest blocks and corrections of recent sales
+touch recent blocks. The winning version of a sale id is the line with
 the latest arrival, then the greatest file name, then the greatest line
 number, so merging the same drops again changes nothing.
 
@@ -26,9 +27,9 @@ from tillroll.operators.report import REPORT_COLUMNS, weekly_sales_for_days
 from tillroll.sources.drops import SALE_COLUMNS, well_formed_sales
 from tillroll.sources.tables import StarTables
 
-BLOCK = "day_block"
-#: Day keys per block of the sales table.
-BLOCK_DAYS = 7
+BLOCK = "sale_block"
+#: Sale ids per block of the sales table, as a power of two.
+BLOCK_BITS = 20
 
 
 def latest_versions(parsed: DataFrame) -> DataFrame:
@@ -50,18 +51,14 @@ def merge_sales(sales: DataFrame, winners: DataFrame) -> DataFrame:
     return kept.unionByName(winners.select(*SALE_COLUMNS))
 
 
-def day_block(day_key: F.Column) -> F.Column:
-    """The block of a day key (NULL for a NULL key)."""
-    return F.floor(day_key / F.lit(BLOCK_DAYS)).cast("bigint")
+def with_block(df: DataFrame, bits: int = BLOCK_BITS) -> DataFrame:
+    """Add the sale id's block (NULL for a NULL id, which is never merged)."""
+    return df.withColumn(BLOCK, F.shiftright(F.col("saleId"), bits))
 
 
-def with_block(df: DataFrame) -> DataFrame:
-    return df.withColumn(BLOCK, day_block(F.col("dateId")))
-
-
-def _write_blocks(df: DataFrame, path: str, mode: str) -> None:
+def _write_blocks(df: DataFrame, path: str, mode: str, bits: int) -> None:
     writer = (
-        with_block(df.select(*SALE_COLUMNS))
+        with_block(df.select(*SALE_COLUMNS), bits)
         .repartition(BLOCK)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
@@ -70,19 +67,25 @@ def _write_blocks(df: DataFrame, path: str, mode: str) -> None:
     writer.parquet(path)
 
 
-def write_sales_table(sales: DataFrame, path: str) -> None:
+def write_sales_table(sales: DataFrame, path: str, bits: int = BLOCK_BITS) -> None:
     """Create a block-partitioned sales table at ``path`` (fails if it exists)."""
-    _write_blocks(sales, path, "errorifexists")
+    _write_blocks(sales, path, "errorifexists", bits)
 
 
 def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*SALE_COLUMNS)
 
 
-def replaced_versions(spark: SparkSession, path: str, winners: DataFrame) -> DataFrame:
-    """Rows of the table whose sale id has a winning new version (sale id, day, block)."""
+def replaced_versions(
+    spark: SparkSession, path: str, winners: DataFrame, bits: int = BLOCK_BITS
+) -> DataFrame:
+    """Rows of the table that a winning version replaces (sale id and day key).
+
+    Only the blocks of the winners' ids are read, and only two columns.
+    """
+    blocks, _ = maybe_broadcast(with_block(winners.select("saleId"), bits).select(BLOCK).distinct())
     ids, _ = maybe_broadcast(winners.select("saleId"))
-    table = spark.read.parquet(path).select("saleId", "dateId", BLOCK)
+    table = spark.read.parquet(path).join(blocks, BLOCK, "left_semi").select("saleId", "dateId")
     return table.join(ids, "saleId", "left_semi")
 
 
@@ -91,6 +94,7 @@ def upsert_sales_table(
     path: str,
     drops: DataFrame,
     winners: DataFrame | None = None,
+    bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """Merge the well-formed lines of ``drops`` into the sales table at ``path``, in place.
 
@@ -101,12 +105,10 @@ def upsert_sales_table(
     """
     if winners is None:
         winners = latest_versions(well_formed_sales(drops)).checkpoint()
-    old_blocks = replaced_versions(spark, path, winners).select(BLOCK)
-    touched = old_blocks.unionByName(with_block(winners).select(BLOCK)).distinct()
-    touched_side, _ = maybe_broadcast(touched)
-    current = spark.read.parquet(path).join(touched_side, BLOCK, "left_semi")
+    touched, _ = maybe_broadcast(with_block(winners, bits).select(BLOCK).distinct())
+    current = spark.read.parquet(path).join(touched, BLOCK, "left_semi")
     merged = merge_sales(current, winners).checkpoint()
-    _write_blocks(merged, path, "overwrite")
+    _write_blocks(merged, path, "overwrite", bits)
     return winners
 
 
