@@ -82,3 +82,22 @@ def test_stratified_sample_bounds_and_repeatable(spark, data_dir, folder):
     assert_same_rows([tuple(r) for r in first.collect()], [tuple(r) for r in again.collect()], rel=0.0)
     # The sample is a sub-multiset of the input.
     assert first.exceptAll(sales).count() == 0
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_exact_median_when_groups_span_partitions(spark, partitions):
+    """Made-up amounts: one large group with repeats and negatives, a NULL group, a single value."""
+    import random
+    import statistics
+
+    from tillroll.operators.sale_metrics import exact_median
+
+    rng = random.Random(3)
+    rows = [("big", round(rng.uniform(-50, 500), 2)) for _ in range(2001)]
+    rows += [("big", 19.95)] * 40 + [(None, 5.0), (None, 7.0), ("one", 3.25)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: (r["n"], r["median"]) for r in exact_median(df, ["g"], "v", partitions).collect()}
+    for g in ["big", None, "one"]:
+        vals = [v for k, v in rows if k == g]
+        assert got[g][0] == len(vals)
+        assert math.isclose(got[g][1], statistics.median(vals), abs_tol=1e-9)

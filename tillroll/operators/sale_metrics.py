@@ -112,43 +112,63 @@ def top_products_per_week(tables: StarTables, year: int, k: int = 10) -> DataFra
     return top.select(*DAY_KEYS, "rank", "productId", "netSales", "units")
 
 
-def net_sales_median_by_category(tables: StarTables, year: int) -> DataFrame:
-    """Exact median net amount per division and category.
-
-    Values are first counted per (group, amount), which collapses repeats
-    before anything is sorted. A running count over the sorted distinct
-    amounts of each group then finds the one or two middle values. The window
-    sorts distinct amounts, not sale rows, and spills to disk if a group is
-    large.
+def exact_median(values: DataFrame, keys: list[str], value: str, partitions: int | None = None) -> DataFrame:
+    """Exact median of ``value`` per group of ``keys`` (mean of the two middle values if n is even).
+
+    Distributed selection, so no group has to fit in one task:
+
+    1. Count each distinct (group, value), collapsing repeats.
+    2. Range-partition those rows by (group, value): a large group spreads over
+       many partitions, each holding a contiguous run of its sorted values.
+    3. Count every group's values per partition (a small table) and, with
+       running sums over the partitions in order, find the partition and the
+       local rank of each middle position.
+    4. Sort only those partitions' rows of the group locally and pick the values.
     """
-    m = _matched(tables, year, sale_cols=["netSales"], day_cols=[], store_cols=[],
-                 product_cols=["division", "category"])
-    keys = ["division", "category"]
-    counts = (
-        m.where(usable_double("netSales"))
-        .groupBy(*keys, "netSales")
-        .agg(F.count(F.lit(1)).alias("_c"))
+    spark = values.sparkSession
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranged = counts.repartitionByRange(partitions, *keys, value).withColumn(
+        "_pid", F.spark_partition_id()
     )
-    w = Window.partitionBy(*keys)
-    upto = w.orderBy("netSales").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.select(
-        *keys,
-        "netSales",
-        (F.sum("_c").over(upto) - F.col("_c")).alias("_lo"),
-        F.sum("_c").over(upto).alias("_hi"),
-        F.sum("_c").over(w).alias("n"),
+    per_part = ranged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_pc"))
+    group = Window.partitionBy(*keys)
+    before = F.sum("_pc").over(group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    n = F.sum("_pc").over(group)
+    spans = per_part.select(
+        "_pid", *keys, F.coalesce(before, F.lit(0)).alias("_start"), "_pc", n.alias("n")
     )
     k1 = F.floor((F.col("n") - 1) / 2)
     k2 = F.ceil((F.col("n") - 1) / 2)
 
+    def holds(k):
+        return (F.col("_start") <= k) & (k < F.col("_start") + F.col("_pc"))
+
+    targets = spans.where(holds(k1) | holds(k2)).select(
+        "_pid", *keys, "_start", "n", k1.alias("_k1"), k2.alias("_k2")
+    )
+    target_side, _ = maybe_broadcast(
+        targets.select("_pid", *[F.col(k).alias(f"_t_{k}") for k in keys], "_start", "n", "_k1", "_k2")
+    )
+    # NULL is a group value, so the keys match null-safely.
+    on = [ranged["_pid"] == target_side["_pid"]] + [
+        ranged[k].eqNullSafe(target_side[f"_t_{k}"]) for k in keys
+    ]
+    local = ranged.join(target_side, on).drop(target_side["_pid"])
+    upto = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    hi = F.col("_start") + F.sum("_c").over(upto)
+    lo = hi - F.col("_c")
+    placed = local.select(*keys, value, "n", "_k1", "_k2", lo.alias("_lo"), hi.alias("_hi"))
+
     def covers(k):
-        return (F.col("_lo") <= k) & (k < F.col("_hi"))
+        return (F.col("_lo") <= F.col(k)) & (F.col(k) < F.col("_hi"))
 
-    picked = ranked.where(covers(k1) | covers(k2)).select(
+    picked = placed.where(covers("_k1") | covers("_k2")).select(
         *keys,
         "n",
-        F.when(covers(k1), F.col("netSales")).alias("_v1"),
-        F.when(covers(k2), F.col("netSales")).alias("_v2"),
+        F.when(covers("_k1"), F.col(value)).alias("_v1"),
+        F.when(covers("_k2"), F.col(value)).alias("_v2"),
     )
     return picked.groupBy(*keys).agg(
         F.first("n").alias("n"),
@@ -156,6 +176,14 @@ def net_sales_median_by_category(tables: StarTables, year: int) -> DataFrame:
     )
 
 
+def net_sales_median_by_category(tables: StarTables, year: int) -> DataFrame:
+    """Exact median net amount per division and category (NULL and NaN ignored)."""
+    m = _matched(tables, year, sale_cols=["netSales"], day_cols=[], store_cols=[],
+                 product_cols=["division", "category"])
+    values = m.where(usable_double("netSales")).select("division", "category", "netSales")
+    return exact_median(values, ["division", "category"], "netSales")
+
+
 def approx_net_sales_quantiles(tables: StarTables, year: int, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of net amounts per division and category.
 
