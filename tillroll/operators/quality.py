@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import double_or_zero, usable_double
 from tillroll.operators.calendar import rename_calendar_key
-from tillroll.operators.joins import maybe_broadcast
+from tillroll.operators.joins import broadcast_small, maybe_broadcast
 from tillroll.operators.matching import kept_days, product_dim, store_dim
 from tillroll.sources.tables import StarTables
 
@@ -247,3 +247,49 @@ def report_reconciliation(tables: StarTables, year: int, report: DataFrame) -> D
         F.coalesce(report_units, F.lit(0)).cast("bigint").alias("reportUnits"),
         F.coalesce("countedNetSales", F.lit(0.0)).alias("countedNetSales"),
     )
+
+
+def late_booked_sales(tables: StarTables, year: int) -> DataFrame:
+    """Per reported week, the sales booked after a sale of a later day.
+
+    Sale ids increase with booking order, so a sale is booked late when some
+    sale dated on a later calendar day has a smaller id. Per day key, the
+    smallest id of any later day is found with a running minimum over the
+    calendar's days (one small row per day), broadcast back to the sales when
+    proven small. Sales on keys outside the calendar are not considered. Counted over the kept days of ``year``: sale rows, late rows, and
+    their net sales (NULL and NaN as 0); weeks without sales show zeros.
+    """
+    calendar_keys = (
+        rename_calendar_key(tables.calendar).select("dateId").where(F.col("dateId").isNotNull()).distinct()
+    )
+    known, _ = maybe_broadcast(calendar_keys)
+    sales = tables.sales.where(F.col("saleId").isNotNull()).join(known, "dateId", "left_semi")
+    # One row per calendar day: the running minimum runs over the calendar, a fixed set.
+    per_day = sales.groupBy("dateId").agg(F.min("saleId").alias("_min_id"))
+    later = Window.orderBy(F.desc("dateId")).rowsBetween(Window.unboundedPreceding, -1)
+    first_later = per_day.select("dateId", F.min("_min_id").over(later).alias("_later_min"))
+    days = kept_days(tables.calendar, year).select("dateId", "datecalendaryear", "weekNumber")
+    day_side, later_side = broadcast_sides(days, first_later)
+    booked = sales.join(day_side, "dateId").join(later_side, "dateId")
+    late = F.col("_later_min").isNotNull() & (F.col("saleId") > F.col("_later_min"))
+    facts = booked.groupBy("datecalendaryear", "weekNumber").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(late, 1)).alias("lateRows"),
+        F.sum(F.when(late, double_or_zero("netSales")).otherwise(0.0)).alias("lateNetSales"),
+    )
+    weeks = days.select("datecalendaryear", "weekNumber").distinct()
+    zeros = weeks.select(
+        "datecalendaryear", "weekNumber",
+        F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("bigint").alias("lateRows"),
+        F.lit(0.0).alias("lateNetSales"),
+    )
+    return zeros.unionByName(facts).groupBy("datecalendaryear", "weekNumber").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("lateRows").alias("lateRows"),
+        F.sum("lateNetSales").alias("lateNetSales"),
+    )
+
+
+def broadcast_sides(*dfs: DataFrame) -> list[DataFrame]:
+    """The given sides, each broadcast if one counting job proves it small."""
+    return [side for side, _ in broadcast_small(list(dfs))]

@@ -340,6 +340,11 @@ def stores_without_sales(spark: SparkSession, folder: str, year: int = DEFAULT_Y
     return quality.stores_without_sales(_star(spark, folder), year)
 
 
+def late_booked_sales(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Sales booked after sales of later days, per reported week."""
+    return quality.late_booked_sales(_star(spark, folder), year)
+
+
 def report_reconciliation(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The report's grand totals against counted and dropped sales."""
     t = _star(spark, folder)
