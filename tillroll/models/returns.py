@@ -50,9 +50,9 @@ def return_propensity(tables: StarTables, seed: int = 7, test_share: float = 0.2
     # the executors (memory, then disk) instead of redoing the joins per pass.
     lines = labeled_lines(tables).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = lines.randomSplit([1 - test_share, test_share], seed=seed)
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL
-    ]
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL],
         outputCols=[f"{c}_oh" for c in CATEGORICAL],
@@ -60,7 +60,7 @@ def return_propensity(tables: StarTables, seed: int = 7, test_share: float = 0.2
     )
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL], outputCol="features")
     model = Pipeline(
-        stages=[*indexers, encoder, assembler, LogisticRegression(maxIter=50, regParam=0.01)]
+        stages=[indexer, encoder, assembler, LogisticRegression(maxIter=25, regParam=0.01)]
     ).fit(train)
     scored = model.transform(test).withColumn("p", vector_to_array("probability")[1])
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)

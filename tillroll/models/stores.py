@@ -10,18 +10,25 @@ next to its cluster so clusters can be read against channels.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import double_or_zero
+from tillroll.operators.joins import maybe_broadcast
 from tillroll.operators.matching import kept_days, matched_sales, store_dim
 from tillroll.operators.quality import normalize_text
 from tillroll.sources.tables import StarTables
 
 
 def store_profiles(tables: StarTables, year: int) -> DataFrame:
-    """One row per store id with sold net sales: category shares and week shares."""
+    """One row per store id with sales: net sales and its profile array.
+
+    The profile holds the store's share of net sales per category (spelling
+    variants folded), then per week, in a fixed feature order. Shares are
+    computed in long form, one row per (store, feature), and gathered into
+    one array per store, so no wide row or pivot is built.
+    """
     m = matched_sales(
         tables, kept_days(tables.calendar, year), sale_cols=["netSales"], store_cols=[],
         product_cols=["category"],
@@ -31,27 +38,37 @@ def store_profiles(tables: StarTables, year: int) -> DataFrame:
         F.col("weekNumber"),
         F.greatest(double_or_zero("netSales"), F.lit(0.0)).alias("net"),
     )
-    by_category = m.groupBy("storeId").pivot("category").agg(F.sum("net"))
-    by_week = m.groupBy("storeId").pivot("weekNumber").agg(F.sum("net"))
-    cat_cols = [c for c in by_category.columns if c != "storeId"]
-    week_cols = [c for c in by_week.columns if c != "storeId"]
-
-    def shares(df: DataFrame, cols: list[str], prefix: str) -> DataFrame:
-        total = sum((F.coalesce(F.col(f"`{c}`"), F.lit(0.0)) for c in cols), F.lit(0.0))
-        return df.select(
+    features = m.select(
+        "storeId", F.concat(F.lit("c:"), F.col("category")).alias("feature"), "net"
+    ).unionByName(
+        m.select(
             "storeId",
-            *[
-                F.when(total > 0, F.coalesce(F.col(f"`{c}`"), F.lit(0.0)) / total)
-                .otherwise(0.0)
-                .alias(f"{prefix}{i}")
-                for i, c in enumerate(cols)
-            ],
-            total.alias(f"{prefix}total"),
+            F.concat(F.lit("w:"), F.lpad(F.col("weekNumber").cast("string"), 2, "0")).alias("feature"),
+            "net",
         )
-
-    cats = shares(by_category, cat_cols, "c")
-    weeks = shares(by_week, week_cols, "w").drop("wtotal")
-    return cats.join(weeks, "storeId").withColumnRenamed("ctotal", "netSales")
+    )
+    per = features.groupBy("storeId", "feature").agg(F.sum("net").alias("_v"))
+    family_total = F.sum("_v").over(Window.partitionBy("storeId", F.substring("feature", 1, 1)))
+    shares = per.select(
+        "storeId",
+        "feature",
+        F.when(family_total > 0, F.col("_v") / family_total).otherwise(0.0).alias("_share"),
+        F.when(F.col("feature").startswith("c:"), F.col("_v")).otherwise(0.0).alias("_net"),
+    )
+    # The feature set is the categories and the weeks of one year: a small, fixed order.
+    names = per.select("feature").distinct()
+    index = names.select("feature", (F.dense_rank().over(Window.orderBy("feature")) - 1).alias("_i"))
+    width = max(names.count(), 1)
+    index_side, _ = maybe_broadcast(index)
+    entries = shares.join(index_side, "feature").groupBy("storeId").agg(
+        F.map_from_entries(F.collect_list(F.struct("_i", "_share"))).alias("_m"),
+        F.sum("_net").alias("netSales"),
+    )
+    profile = F.transform(
+        F.sequence(F.lit(0), F.lit(width - 1)),
+        lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0.0)),
+    )
+    return entries.select("storeId", "netSales", profile.alias("profile"))
 
 
 def fit_store_clusters(
@@ -64,10 +81,15 @@ def fit_store_clusters(
     """
     # One row per store: materialized once so the k-means passes do not redo the joins.
     profiles = store_profiles(tables, year).checkpoint()
-    features = [c for c in profiles.columns if c not in ("storeId", "netSales")]
-    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(profiles)
+    if profiles.isEmpty():
+        empty = profiles.select(
+            "storeId", F.lit(None).cast("string").alias("channel"),
+            F.lit(None).cast("int").alias("cluster"), "netSales", "profile",
+        )
+        return empty, []
+    vectors = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
-    clustered = model.transform(vectors).select("storeId", "netSales", "cluster", *features)
+    clustered = model.transform(vectors).select("storeId", "netSales", "cluster", "profile")
     channels = store_dim(tables.stores).groupBy("storeId").agg(
         F.array_sort(F.collect_set("channel")).alias("channels")
     )
@@ -76,7 +98,7 @@ def fit_store_clusters(
         F.array_join("channels", "|").alias("channel"),
         F.col("cluster").cast("int").alias("cluster"),
         "netSales",
-        F.array(*[F.col(c) for c in features]).alias("profile"),
+        "profile",
     ), [list(c) for c in model.clusterCenters()]
 
 
