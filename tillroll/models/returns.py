@@ -22,8 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.matching import PRODUCT_ATTRS, kept_days, matched_sales
-from tillroll.operators.report import calendar_years
+from tillroll.operators.matching import PRODUCT_ATTRS, kept_days_all_years, matched_sales
 from tillroll.sources.tables import StarTables
 
 CATEGORICAL = PRODUCT_ATTRS + ["channel", "weekday", "month"]
@@ -31,10 +30,7 @@ CATEGORICAL = PRODUCT_ATTRS + ["channel", "weekday", "month"]
 
 def labeled_lines(tables: StarTables) -> DataFrame:
     """Matched sale lines of all years with their features and return label."""
-    days = None
-    for y in calendar_years(tables.calendar):
-        d = kept_days(tables.calendar, y)
-        days = d if days is None else days.unionByName(d)
+    days = kept_days_all_years(tables.calendar)
     m = matched_sales(tables, days, sale_cols=["salesUnits"], day_cols=["date"])
     return m.where(F.col("salesUnits").isNotNull() & F.col("date").isNotNull()).select(
         *[F.coalesce(F.col(c), F.lit("<null>")).alias(c) for c in PRODUCT_ATTRS + ["channel"]],

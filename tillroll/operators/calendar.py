@@ -97,6 +97,23 @@ def reporting_calendar(calendar_days: DataFrame, year: int, week: int | None = N
     return filter_week(days, week).select(*REPORTING_CALENDAR_COLUMNS)
 
 
+def reporting_calendar_all_years(calendar_days: DataFrame) -> DataFrame:
+    """The reporting calendar of every stored year at once (rows with a NULL year drop).
+
+    Each row is dated from 1 January of its own stored year plus its offset
+    from the anchor, exactly as ``reporting_calendar`` for that year dates it.
+    """
+    days = rename_calendar_key(calendar_days).where(F.col("datecalendaryear").isNotNull())
+    anchored = days.select(*CALENDAR_COLUMNS).withColumn("first_date", anchor_key(calendar_days))
+    offset = day_offset(F.col("dateId"), F.col("first_date"))
+    return (
+        anchored.withColumn("daysSinceStart", offset)
+        .withColumn("date", date_from_offset(F.col("datecalendaryear"), F.col("daysSinceStart")))
+        .withColumn("weekNumber", iso_week(F.col("date")))
+        .select(*REPORTING_CALENDAR_COLUMNS)
+    )
+
+
 def calendar_dates(calendar_days: DataFrame, year: int) -> DataFrame:
     """Every calendar row with ``dateId`` and its date for ``year``'s anchoring."""
     days = rename_calendar_key(calendar_days)

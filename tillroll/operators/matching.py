@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import double_or_zero, int_or_zero
-from tillroll.operators.calendar import reporting_calendar
+from tillroll.operators.calendar import reporting_calendar, reporting_calendar_all_years
 from tillroll.operators.joins import BROADCAST_MAX_ROWS, broadcast_small
 from tillroll.sources.tables import StarTables
 
@@ -72,6 +72,18 @@ def kept_days(calendar_days: DataFrame, year: int, week: int | None = None) -> D
     )
 
 
+def kept_days_all_years(calendar_days: DataFrame) -> DataFrame:
+    """``kept_days`` of every stored year at once, each year anchored as on its own."""
+    days = reporting_calendar_all_years(calendar_days)
+    return days.select(
+        "dateId",
+        "datecalendaryear",
+        F.coalesce(F.col("weekNumber"), F.lit(0)).alias("weekNumber"),
+        "date",
+        "weeknumberofseason",
+    )
+
+
 def _unique(cols: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(cols))
 

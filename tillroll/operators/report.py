@@ -33,6 +33,7 @@ from tillroll.operators.matching import (
     REPORT_KEYS,
     counted_totals,
     kept_days,
+    kept_days_all_years,
     product_dim,
     store_dim,
 )
@@ -96,16 +97,11 @@ def weekly_sales_for_days(
 def weekly_sales_all_years(tables: StarTables, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """The dense weekly report for every stored calendar year, in one run.
 
-    Every year's days are anchored on the same smallest key, exactly as a
-    separate run per year would anchor them, and are reported together.
+    Every year's days are anchored on the same smallest key and dated from
+    1 January of their own year, exactly as a separate run per year would
+    date them, and all years are reported together in one plan.
     """
-    years = calendar_years(tables.calendar)
-    days = None
-    for y in years:
-        d = kept_days(tables.calendar, y)
-        days = d if days is None else days.unionByName(d)
-    if days is None:
-        return weekly_sales(tables, 0, None, max_rows).limit(0)
+    days = kept_days_all_years(tables.calendar)
     out = dense_report(tables, days, DAY_KEYS, ["channel"], PRODUCT_ATTRS, "product", max_rows)
     return out.select(*REPORT_COLUMNS)
 

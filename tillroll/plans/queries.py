@@ -8,13 +8,14 @@ the first year of the calendar feed; pass ``year`` or ``week`` to change it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.functions.measures import zero_fill as zero_fill_columns
 from tillroll.operators import calendar as cal
 from tillroll.operators import merge, quality, report, sale_metrics, trends
 from tillroll.operators.densify import dense_grid as build_dense_grid
 from tillroll.operators.densify import left_join_sales as attach_sales
-from tillroll.operators.matching import kept_days
+from tillroll.operators.matching import kept_days_all_years
 from tillroll.operators.matching import rename_keys as rename_dimension_keys
 from tillroll.session import work_folder
 from tillroll.sources import drops
@@ -226,7 +227,7 @@ def weekly_sales_channel_pivot(spark: SparkSession, folder: str, year: int = DEF
 def year_over_year_weekly(spark: SparkSession, folder: str, year: int = 2019) -> DataFrame:
     """Each week of ``year`` beside the same week number of the year before."""
     t = _star(spark, folder)
-    days = kept_days(t.calendar, year).unionByName(kept_days(t.calendar, year - 1))
+    days = kept_days_all_years(t.calendar).where(F.col("datecalendaryear").isin(year, year - 1))
     two_years = report.dense_report(
         t, days, ["datecalendaryear", "weekNumber"], ["channel"],
         ["division", "gender", "category"], "product", report.BROADCAST_MAX_ROWS,
