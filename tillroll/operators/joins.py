@@ -52,15 +52,3 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[
     if has_at_most(df, max_rows):
         return F.broadcast(df), True
     return df, False
-
-
-def join_small(
-    facts: DataFrame,
-    dim: DataFrame,
-    on: str | list[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join ``facts`` to ``dim``, broadcasting ``dim`` only if it is proven small."""
-    side, _ = maybe_broadcast(dim, max_rows)
-    return facts.join(side, on, how)

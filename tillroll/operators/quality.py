@@ -37,12 +37,8 @@ def with_key_checks(tables: StarTables) -> DataFrame:
     products = _key_set(product_dim(tables.products), "productId", "_p")
     days = _key_set(rename_calendar_key(tables.calendar), "dateId", "_d")
     sales = tables.sales
-    for keys, fact_col, alias in [
-        (stores, "storeId", "_s"),
-        (products, "productId", "_p"),
-        (days, "dateId", "_d"),
-    ]:
-        side, _ = maybe_broadcast(keys)
+    sides = broadcast_sides(stores, products, days)
+    for side, fact_col, alias in zip(sides, ["storeId", "productId", "dateId"], ["_s", "_p", "_d"]):
         sales = sales.join(side, sales[fact_col] == side[alias], "left").drop(alias)
     null_key = F.col("storeId").isNull() | F.col("dateId").isNull() | F.col("productId").isNull()
     return sales.select(
@@ -217,19 +213,17 @@ def report_reconciliation(tables: StarTables, year: int, report: DataFrame) -> D
     producing it, so repeated dimension rows cost nothing extra.
     """
     def multiplicity(df: DataFrame, key: str, alias: str) -> DataFrame:
-        m = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(key)).agg(
+        return df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(key)).agg(
             F.count(F.lit(1)).alias(alias)
         )
-        side, _ = maybe_broadcast(m)
-        return side
 
-    days = kept_days(tables.calendar, year)
-    sales = tables.sales.select("dateId", "storeId", "productId", "netSales")
-    joined = (
-        sales.join(multiplicity(days, "dateId", "_md"), "dateId")
-        .join(multiplicity(store_dim(tables.stores), "storeId", "_ms"), "storeId")
-        .join(multiplicity(product_dim(tables.products), "productId", "_mp"), "productId")
+    md, ms, mp = broadcast_sides(
+        multiplicity(kept_days(tables.calendar, year), "dateId", "_md"),
+        multiplicity(store_dim(tables.stores), "storeId", "_ms"),
+        multiplicity(product_dim(tables.products), "productId", "_mp"),
     )
+    sales = tables.sales.select("dateId", "storeId", "productId", "netSales")
+    joined = sales.join(md, "dateId").join(ms, "storeId").join(mp, "productId")
     combos = F.col("_md") * F.col("_ms") * F.col("_mp")
     counted = joined.agg(
         F.count(F.lit(1)).alias("matchedRows"),

@@ -108,7 +108,7 @@ def top_products_per_week(tables: StarTables, year: int, k: int = 10) -> DataFra
         F.sum(double_or_zero("netSales")).alias("netSales"),
         F.sum(int_or_zero("salesUnits").cast("bigint")).alias("units"),
     )
-    top = top_n_per_week(totals, "productId", "netSales", k)
+    top = top_n_per_week(totals, "netSales", k)
     return top.select(*DAY_KEYS, "rank", "productId", "netSales", "units")
 
 

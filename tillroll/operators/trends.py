@@ -60,7 +60,7 @@ def top_categories_per_week(report: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select(*DAY_KEYS, "rank", *PRODUCT_ATTRS, "netSales")
 
 
-def top_n_per_week(totals: DataFrame, item: str, value: str, k: int) -> DataFrame:
+def top_n_per_week(totals: DataFrame, value: str, k: int) -> DataFrame:
     """Rows of ``totals`` whose ``value`` ranks within the top k of their week."""
     rank = F.rank().over(Window.partitionBy(*DAY_KEYS).orderBy(F.desc(value)))
     return totals.withColumn("rank", rank).where(F.col("rank") <= k)
