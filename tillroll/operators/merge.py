@@ -27,6 +27,9 @@ from tillroll.operators.report import REPORT_COLUMNS, weekly_sales_for_days
 from tillroll.sources.drops import SALE_COLUMNS, well_formed_sales
 from tillroll.sources.tables import StarTables
 
+#: Net-sales changes up to this size are summation noise, not changes.
+NET_TOLERANCE = 1e-6
+
 BLOCK = "sale_block"
 #: Sale ids per block of the sales table, as a power of two.
 BLOCK_BITS = 20
@@ -167,3 +170,48 @@ def refresh_weekly_report(
     fresh = weekly_sales_for_days(merged, days.where(week_filter))
     write_report(fresh, report_path)
     return read_report(spark, report_path)
+
+
+def weekly_report_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Report keys whose totals differ between two versions of the weekly report.
+
+    Both versions are unioned with a tag and summed per key in one aggregate
+    (no join, and NULL attributes group together); keys present in only one
+    version count as 0 in the other. Only changed keys are returned: units
+    differ, or net sales move by more than ``NET_TOLERANCE`` (smaller moves
+    are floating-point noise from summing in another order).
+    """
+    keys = [c for c in REPORT_COLUMNS if c not in ("totalNetSales", "totalSalesUnits")]
+    tagged = before.select(*REPORT_COLUMNS, F.lit(0).alias("_v")).unionByName(
+        after.select(*REPORT_COLUMNS, F.lit(1).alias("_v"))
+    )
+
+    def side(measure: str, version: int, zero) -> F.Column:
+        return F.sum(F.when(F.col("_v") == version, F.col(measure)).otherwise(zero))
+
+    diff = tagged.groupBy(*keys).agg(
+        side("totalNetSales", 0, 0.0).alias("netBefore"),
+        side("totalNetSales", 1, 0.0).alias("netAfter"),
+        side("totalSalesUnits", 0, 0).cast("bigint").alias("unitsBefore"),
+        side("totalSalesUnits", 1, 0).cast("bigint").alias("unitsAfter"),
+    )
+    net_moved = F.abs(F.col("netAfter") - F.col("netBefore")) > F.lit(NET_TOLERANCE)
+    return diff.where(net_moved | (F.col("unitsBefore") != F.col("unitsAfter"))).select(
+        *keys,
+        "netBefore",
+        "netAfter",
+        (F.col("netAfter") - F.col("netBefore")).alias("netChange"),
+        "unitsBefore",
+        "unitsAfter",
+        (F.col("unitsAfter") - F.col("unitsBefore")).alias("unitsChange"),
+    )
+
+
+def drops_report_diff(tables: StarTables, drops: DataFrame, year: int) -> DataFrame:
+    """What merging ``drops`` into the sales would change in the weekly report of ``year``."""
+    from tillroll.operators.report import weekly_sales
+
+    merged = merge_sales(tables.sales, latest_versions(well_formed_sales(drops)))
+    return weekly_report_diff(
+        weekly_sales(tables, year), weekly_sales(tables.with_sales(merged), year)
+    )

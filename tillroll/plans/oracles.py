@@ -66,6 +66,7 @@ STATEMENTS = {
     "stores_without_sales": ("stores_without_sales.sql", None, {"year": 2018}),
     "report_reconciliation": ("report_reconciliation.sql", "reporting_days.sql", {"year": 2018}),
     "late_booked_sales": ("late_booked_sales.sql", "reporting_days.sql", {"year": 2018}),
+    "weekly_report_diff": ("weekly_report_diff.sql", "drop_lines.sql", {"year": 2018}),
     "weekly_report_write": ("weekly_sales.sql", "reporting_days.sql", {"year": 2018}),
     "sales_quarantine": ("sales_quarantine.sql", None, {}),
     "sales_drop_parse": ("sales_drop_parse.sql", "drop_lines.sql", {}),

@@ -391,6 +391,11 @@ def weekly_sales_incremental(spark: SparkSession, folder: str, year: int = DEFAU
     )
 
 
+def weekly_report_diff(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Report keys whose totals the drops would change, before and after merging them."""
+    return merge.drops_report_diff(_star(spark, folder), read_drops(spark, folder), year)
+
+
 def weekly_report_write(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The report written partitioned by week, then week 1 rewritten; read back."""
     path = f"{work_folder(spark, 'weekly_report_write')}/report"
