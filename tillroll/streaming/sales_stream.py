@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.measures import double_or_zero, int_or_zero
 from tillroll.operators.densify import dense_totals
-from tillroll.operators.joins import maybe_broadcast
+from tillroll.operators.joins import broadcast_small
 from tillroll.operators.matching import (
     DAY_KEYS,
     PRODUCT_ATTRS,
@@ -56,10 +56,12 @@ def maintain_weekly_sales(
     files_per_batch: int = 2,
 ) -> StreamingQuery:
     """Consume every landed sale file not yet committed, updating the running totals."""
-    days, _ = maybe_broadcast(kept_days(dims.calendar, year).select("dateId", *DAY_KEYS))
-    stores, _ = maybe_broadcast(store_dim(dims.stores).select("storeId", "channel"))
-    products, _ = maybe_broadcast(
-        product_dim(dims.products).select("productId", *PRODUCT_ATTRS)
+    (days, _), (stores, _), (products, _) = broadcast_small(
+        [
+            kept_days(dims.calendar, year).select("dateId", *DAY_KEYS),
+            store_dim(dims.stores).select("storeId", "channel"),
+            product_dim(dims.products).select("productId", *PRODUCT_ATTRS),
+        ]
     )
     sales = read_sales_stream(spark, landing, files_per_batch).select(
         "dateId",
