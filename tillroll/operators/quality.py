@@ -287,3 +287,35 @@ def late_booked_sales(tables: StarTables, year: int) -> DataFrame:
 def broadcast_sides(*dfs: DataFrame) -> list[DataFrame]:
     """The given sides, each broadcast if one counting job proves it small."""
     return [side for side, _ in broadcast_small(list(dfs))]
+
+
+def store_channel_conflicts(tables: StarTables) -> DataFrame:
+    """Store ids whose rows carry different channels, with the sales each channel receives.
+
+    Every sale of such a store joins each of its rows, so each channel value
+    (NULL included, spellings exact) receives all the store's sales and the
+    report counts them once per row. Per (storeId, channel): the store rows
+    with that channel, and the store's sale rows and net sales (NULL and NaN
+    as 0). Sales are summed per store id first, so the join sees one row per
+    store.
+    """
+    stores = store_dim(tables.stores).where(F.col("storeId").isNotNull())
+    per_channel = stores.groupBy("storeId", "channel").agg(F.count(F.lit(1)).alias("storeRows"))
+    conflicted = (
+        per_channel.groupBy("storeId").agg(F.count(F.lit(1)).alias("_channels"))
+        .where(F.col("_channels") >= 2)
+        .select("storeId")
+    )
+    rows = per_channel.join(conflicted, "storeId", "left_semi")
+    sales = tables.sales.groupBy("storeId").agg(
+        F.count(F.lit(1)).alias("saleRows"),
+        F.sum(double_or_zero("netSales")).alias("netSales"),
+    )
+    joined = rows.join(sales, "storeId", "left")
+    return joined.select(
+        "storeId",
+        "channel",
+        "storeRows",
+        F.coalesce("saleRows", F.lit(0)).cast("bigint").alias("saleRows"),
+        F.coalesce("netSales", F.lit(0.0)).alias("netSales"),
+    )

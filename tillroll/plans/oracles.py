@@ -67,6 +67,7 @@ STATEMENTS = {
     "report_reconciliation": ("report_reconciliation.sql", "reporting_days.sql", {"year": 2018}),
     "late_booked_sales": ("late_booked_sales.sql", "reporting_days.sql", {"year": 2018}),
     "weekly_report_diff": ("weekly_report_diff.sql", "drop_lines.sql", {"year": 2018}),
+    "store_channel_conflicts": ("store_channel_conflicts.sql", None, {}),
     "weekly_report_write": ("weekly_sales.sql", "reporting_days.sql", {"year": 2018}),
     "sales_quarantine": ("sales_quarantine.sql", None, {}),
     "sales_drop_parse": ("sales_drop_parse.sql", "drop_lines.sql", {}),

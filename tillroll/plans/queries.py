@@ -341,6 +341,11 @@ def stores_without_sales(spark: SparkSession, folder: str, year: int = DEFAULT_Y
     return quality.stores_without_sales(_star(spark, folder), year)
 
 
+def store_channel_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store ids with rows of different channels, and the sales each channel receives."""
+    return quality.store_channel_conflicts(_star(spark, folder))
+
+
 def late_booked_sales(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Sales booked after sales of later days, per reported week."""
     return quality.late_booked_sales(_star(spark, folder), year)
