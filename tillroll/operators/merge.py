@@ -116,9 +116,14 @@ def upsert_sales_table(
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Write report rows partitioned by year and week, replacing only those weeks."""
+    """Write report rows partitioned by year and week, replacing only those weeks.
+
+    Rows are first shuffled by week, so each week partition is written as one
+    file by one task; a week holds one row per attribute triple and channel.
+    """
     (
         report.select(*REPORT_COLUMNS)
+        .repartition(*DAY_KEYS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*DAY_KEYS)
