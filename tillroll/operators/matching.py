@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import double_or_zero, int_or_zero
 from tillroll.operators.calendar import reporting_calendar, reporting_calendar_all_years
-from tillroll.operators.joins import BROADCAST_MAX_ROWS, broadcast_small
+from tillroll.operators.joins import BROADCAST_MAX_ROWS, small_sides
 from tillroll.sources.tables import StarTables
 
 PRODUCT_ATTRS = ["division", "gender", "category"]
@@ -88,6 +88,22 @@ def _unique(cols: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(cols))
 
 
+def _sides(
+    tables: StarTables, days: DataFrame, stores: DataFrame, products: DataFrame, max_rows: int
+) -> list[tuple[DataFrame, bool]]:
+    """Broadcast decisions for the three dimensions, proven on the stored tables.
+
+    ``days`` holds at most one row per calendar row and the store and product
+    sides one row per table row, so counting the tables bounds them; an
+    unfiltered Parquet count is answered from file footers.
+    """
+    flags = small_sides([tables.calendar, tables.stores, tables.products], max_rows)
+    return [
+        (F.broadcast(df) if small else df, small)
+        for df, small in zip([days, stores, products], flags)
+    ]
+
+
 def matched_sales(
     tables: StarTables,
     days: DataFrame,
@@ -100,16 +116,15 @@ def matched_sales(
     """Sale rows joined to kept days, store rows and product rows, one row per match.
 
     Returns the requested sale, day, store and product columns plus the three
-    keys. Repeats in any input are kept.
+    keys. Repeats in any input are kept. ``days`` must come from
+    ``tables.calendar`` (at most one row per calendar row).
     """
     keys = ["dateId", "storeId", "productId"]
     sales = tables.sales.select(*_unique(keys + list(sale_cols)))
     days = days.select(*_unique(["dateId"] + list(day_cols)))
     stores = store_dim(tables.stores).select(*_unique(["storeId"] + list(store_cols)))
     products = product_dim(tables.products).select(*_unique(["productId"] + list(product_cols)))
-    (day_side, _), (store_side, _), (product_side, _) = broadcast_small(
-        [days, stores, products], max_rows
-    )
+    (day_side, _), (store_side, _), (product_side, _) = _sides(tables, days, stores, products, max_rows)
     return sales.join(day_side, "dateId").join(store_side, "storeId").join(product_side, "productId")
 
 
@@ -138,8 +153,8 @@ def counted_totals(
     days = days.select(*_unique(["dateId"] + day_keys))
     stores = store_dim(tables.stores).select(*_unique(["storeId"] + store_keys))
     products = product_dim(tables.products).select(*_unique(["productId"] + product_keys))
-    (day_side, _), (store_side, stores_small), (product_side, products_small) = broadcast_small(
-        [days, stores, products], max_rows
+    (day_side, _), (store_side, stores_small), (product_side, products_small) = _sides(
+        tables, days, stores, products, max_rows
     )
 
     dated = sales.join(day_side, "dateId")
