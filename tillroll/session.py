@@ -8,7 +8,10 @@ the loss of any one of them, which a machine-local temporary folder does not.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +25,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+#: The application that has this package's code already.
+_shipped: dict[str, str] = {}
+
 
 def build_session(app_name: str = "tillroll", master: str | None = None) -> SparkSession:
     """Create or reuse a session with the package's recommended settings."""
@@ -55,3 +61,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tillroll/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package's code to the executors, once for each application.
+
+    Functions that run in Python workers are found there by their module's
+    name, and the workers know only what is installed or shipped.
+    """
+    sc = spark.sparkContext
+    if _shipped.get("to") == sc.applicationId:
+        return
+    package = Path(__file__).parent
+    archive = Path(tempfile.mkdtemp(prefix="run-")) / f"{package.name}.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for file in sorted(package.rglob("*.py")):
+            out.write(file, file.relative_to(package.parent))
+    sc.addPyFile(str(archive))
+    _shipped["to"] = sc.applicationId
