@@ -102,7 +102,7 @@ def _sizes(text: bytes, compressors: list[zstandard.ZstdCompressor]) -> list[int
 
 def _margin(sizes: list[int]) -> float:
     best, *rest = sorted(sizes)
-    return (rest[0] - best) / rest[0] if rest else 1.0
+    return (rest[0] - best) / max(1, rest[0]) if rest else 1.0
 
 
 def identify(docs: DataFrame, model: dict[str, bytes]) -> DataFrame:
