@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import language_id, token_counts
+from tillroll.llm import language_id, near_duplicates, token_counts
 from tillroll.session import ship_package
 
 
@@ -34,3 +34,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted"
     )
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.near_duplicate_classes(documents(spark, folder))
