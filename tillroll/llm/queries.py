@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import language_id, near_duplicates, token_counts
+from tillroll.llm import language_id, mixture, near_duplicates, token_counts
 from tillroll.session import ship_package
 
 
@@ -39,3 +39,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.near_duplicate_classes(documents(spark, folder))
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix of all sources takes of every document."""
+    docs = documents(spark, folder)
+    return mixture.mix(docs.select("doc_id", "source", mixture.words("text").alias("size")))
