@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import language_id, mixture, near_duplicates, token_counts
-from tillroll.session import ship_package
+from tillroll.llm import decontamination, language_id, mixture, near_duplicates, token_counts, warc_archive
+from tillroll.session import ship_package, work_folder
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +45,15 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix of all sources takes of every document."""
     docs = documents(spark, folder)
     return mixture.mix(docs.select("doc_id", "source", mixture.words("text").alias("size")))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with the share of its words that agree."""
+    return decontamination.contaminated(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC files and read back through their index."""
+    archive = f"{work_folder(spark, 'page_archive')}/warc"
+    index = warc_archive.write_archive(pages(spark, folder), archive)
+    return warc_archive.read_records(index, archive, payloads=False).drop("payload")
