@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import decontamination, language_id, mixture, near_duplicates, token_counts, warc_archive
+from tillroll.llm import decontamination, language_id, mixture, near_duplicates, secret_scan, token_counts, warc_archive
 from tillroll.session import ship_package, work_folder
 
 
@@ -57,3 +57,9 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     archive = f"{work_folder(spark, 'page_archive')}/warc"
     index = warc_archive.write_archive(pages(spark, folder), archive)
     return warc_archive.read_records(index, archive, payloads=False).drop("payload")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every secret found in a document: position, score and a short preview."""
+    forest = secret_scan.train(secret_scan.example_findings())
+    return secret_scan.find_secrets(documents(spark, folder), forest)
