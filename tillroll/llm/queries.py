@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, language_id, mixture, near_duplicates, secret_scan, token_counts, warc_archive
+from tillroll.llm import decontamination, language_id, mixture, near_duplicates, personal_data, secret_scan, token_counts, warc_archive
 from tillroll.session import ship_package, work_folder
 
 
@@ -63,3 +64,20 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every secret found in a document: position, score and a short preview."""
     forest = secret_scan.train(secret_scan.example_findings())
     return secret_scan.find_secrets(documents(spark, folder), forest)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of the fixed formats, and all spans."""
+    found = personal_data.find_personal_data(documents(spark, folder))
+    fixed = F.filter("spans", lambda s: s["fixed"])
+    kinds = F.transform(fixed, lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+        for kind in personal_data.KINDS
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.listed(fixed).cast("binary"), 256).alias("base_sha256"),
+        personal_data.listed(F.col("spans")).alias("spans"),
+    )
