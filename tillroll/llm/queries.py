@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, language_id, mixture, near_duplicates, personal_data, secret_scan, token_counts, warc_archive
+from tillroll.llm import decontamination, language_id, mixture, near_duplicates, page_text, personal_data, secret_scan, token_counts, warc_archive
 from tillroll.session import ship_package, work_folder
 
 
@@ -81,3 +81,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(personal_data.listed(fixed).cast("binary"), 256).alias("base_sha256"),
         personal_data.listed(F.col("spans")).alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_pages(pages(spark, folder), page_text.train(page_text.example_pages()))
