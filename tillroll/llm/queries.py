@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, language_id, mixture, near_duplicates, page_text, personal_data, secret_scan, token_counts, warc_archive
+from tillroll.llm import (
+    decontamination,
+    language_id,
+    mixture,
+    near_duplicates,
+    page_text,
+    personal_data,
+    quality_rules,
+    secret_scan,
+    token_counts,
+    warc_archive,
+)
 from tillroll.session import ship_package, work_folder
 
 
@@ -86,3 +97,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return page_text.extract_pages(pages(spark, folder), page_text.train(page_text.example_pages()))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, perplexity and the quality rules' verdict for every document."""
+    return quality_rules.apply_rules(documents(spark, folder))
