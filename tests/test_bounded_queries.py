@@ -78,14 +78,20 @@ def test_stratified_sample_bounds_and_repeatable(spark, data_dir, folder):
     for store, n in sizes.items():
         k = kept.get(store, 0)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1, (store, k, n)
-    again = q.stratified_sales_sample(spark, path, seed=5)
-    assert_same_rows([tuple(r) for r in first.collect()], [tuple(r) for r in again.collect()], rel=0.0)
+    rows = [tuple(r) for r in first.collect()]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        again = q.stratified_sales_sample(spark, path, seed=5)
+        assert_same_rows(rows, [tuple(r) for r in again.collect()], rel=0.0)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     # The sample is a sub-multiset of the input.
     assert first.exceptAll(sales).count() == 0
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
 @pytest.mark.parametrize("partitions", [1, 3, 16])
-def test_exact_median_when_groups_span_partitions(spark, partitions):
+def test_exact_median_when_groups_span_partitions(spark, partitions, reuse):
     """Made-up amounts: one large group with repeats and negatives, a NULL group, a single value."""
     import random
     import statistics
@@ -96,7 +102,11 @@ def test_exact_median_when_groups_span_partitions(spark, partitions):
     rows = [("big", round(rng.uniform(-50, 500), 2)) for _ in range(2001)]
     rows += [("big", 19.95)] * 40 + [(None, 5.0), (None, 7.0), ("one", 3.25)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: (r["n"], r["median"]) for r in exact_median(df, ["g"], "v", partitions).collect()}
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = {r["g"]: (r["n"], r["median"]) for r in exact_median(df, ["g"], "v", partitions).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
     for g in ["big", None, "one"]:
         vals = [v for k, v in rows if k == g]
         assert got[g][0] == len(vals)

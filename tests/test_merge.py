@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillroll.operators import merge
+from tillroll.operators.matching import kept_days
+from tillroll.operators.report import weekly_sales
 from tillroll.sources.drops import well_formed_sales
-from tillroll.sources.tables import read_drops, read_table
+from tillroll.sources.tables import SCHEMAS, read_drops, read_star, read_table
 
 
 def _files(path: str) -> dict[str, float]:
@@ -24,7 +27,7 @@ def _files(path: str) -> dict[str, float]:
 
 def _block_of(file_path: str) -> int | None:
     """The block number in a partition folder name, None for the NULL block."""
-    value = file_path.split(f"{merge.BLOCK}=")[1].split("/")[0]
+    value = file_path.split(merge.BLOCK)[1].split("=")[1].split("/")[0]
     return None if value == "__HIVE_DEFAULT_PARTITION__" else int(value)
 
 
@@ -50,9 +53,12 @@ def test_blocks_without_merged_ids_are_not_rewritten(spark, data_dir, scratch):
     drops = read_drops(spark, path)
     winners = merge.latest_versions(well_formed_sales(drops))
     touched = {
-        r[0] for r in merge.with_block(winners, bits).select(merge.BLOCK).distinct().collect()
+        r[0] for r in merge.with_block(winners, bits).select(f"{merge.BLOCK}{bits}").distinct().collect()
     }
-    merge.upsert_sales_table(spark, table, drops, bits=bits)
+    current, _ = merge.touched_blocks(spark, table, winners)
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and f"{merge.BLOCK}{bits}" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    merge.upsert_sales_table(spark, table, drops)
     after = _files(table)
     untouched = [f for f in before if _block_of(f) is not None and _block_of(f) not in touched]
     assert untouched, "the test needs blocks without merged ids"
@@ -64,3 +70,54 @@ def test_blocks_without_merged_ids_are_not_rewritten(spark, data_dir, scratch):
     assert got.where(F.col("saleId").isNull()).count() == (
         read_table(spark, path, "sale_records").where(F.col("saleId").isNull()).count()
     )
+
+
+def test_blocks_follow_the_table_size(spark):
+    sales = spark.range(0, 1000, 2).withColumnRenamed("id", "saleId")
+    assert merge.block_bits(sales, rows=125) == 8  # 250 ids hold 125 sales
+    assert merge.block_bits(sales, rows=500) == 10
+    assert merge.block_bits(sales.limit(0)) == 1
+
+
+def test_sales_without_an_id_are_shared_by_tasks(spark, scratch):
+    schema = "saleId long, netSales double, salesUnits int, storeId long, dateId long, productId string"
+    sales = spark.createDataFrame([(None, float(i), 1, i, i, str(i)) for i in range(400)] + [(5, 1.0, 1, 1, 1, "a")], schema)
+    table = os.path.join(scratch, "sales")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        merge.write_sales_table(sales, table)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert merge.read_sales_table(spark, table).count() == 401
+    assert sum(_block_of(f) is None for f in _files(table)) > 1
+
+
+def test_incremental_refresh_rewrites_touched_weeks_only(spark, data_dir, scratch):
+    t = read_star(spark, f"{data_dir}/sf0.001")
+    sales, report = os.path.join(scratch, "sales"), os.path.join(scratch, "report")
+    merge.write_sales_table(t.sales, sales)
+    merge.write_report(weekly_sales(t, 2018), report)
+    before = _files(report)
+    sale = t.sales.where("saleId is not null and dateId is not null").join(
+        kept_days(t.calendar, 2018).where("weekNumber = 20").select("dateId"), "dateId", "left_semi"
+    ).first()
+    header = "saleId,netSales,salesUnits,storeId,dateId,productId"
+    line = f"{sale['saleId']},5000.0,77,{sale['storeId']},{sale['dateId']},{sale['productId']}"
+    arrived = dt.datetime(2021, 1, 1)
+    drops = spark.createDataFrame([("f", 1, arrived, header), ("f", 2, arrived, line)], SCHEMAS["sales_drops"])
+    merge.refresh_weekly_report(spark, t, sales, report, drops, 2018)
+    after = _files(report)
+    replaced = {f.split("weekNumber=")[1].split("/")[0] for f in before if f not in after}
+    assert replaced == {"20"}
+    assert {f for f in before if "weekNumber=20/" not in f} <= set(after)
+
+
+def test_report_rerun_for_one_week_leaves_the_others(spark, data_dir, scratch):
+    t = read_star(spark, f"{data_dir}/sf0.001")
+    merge.write_report(weekly_sales(t, 2018), scratch)
+    before = _files(scratch)
+    merge.write_report(weekly_sales(t, 2018, 1), scratch)
+    after = _files(scratch)
+    others = {f: m for f, m in before.items() if "weekNumber=1/" not in f}
+    assert others and all(after.get(f) == m for f, m in others.items())
+    assert not {f for f in before if "weekNumber=1/" in f} & set(after)

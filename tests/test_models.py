@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tillroll.models.forecast import forecast_units
 from tillroll.models.returns import return_propensity
 from tillroll.models.stores import fit_store_clusters
-from tillroll.operators.report import weekly_sales_all_years
-from tillroll.sources.tables import read_star
+from tillroll.operators.report import weekly_sales_all_years, weekly_sales_per_store
+from tillroll.sources.tables import SCHEMAS, StarTables, read_star
 
 
 def test_store_clusters_are_nearest_centers(spark, data_dir):
@@ -23,38 +23,45 @@ def test_store_clusters_are_nearest_centers(spark, data_dir):
         assert r["cluster"] == min(range(len(centers)), key=dist.__getitem__)
 
 
-def test_return_model_is_calibrated_on_held_out_lines(spark, data_dir):
+def test_store_net_sales_include_returns(spark, data_dir):
     t = read_star(spark, f"{data_dir}/sf0.01")
-    rows = return_propensity(t).collect()
-    n = sum(r["testRows"] for r in rows)
-    observed = sum(r["observedReturnRate"] * r["testRows"] for r in rows) / n
-    predicted = sum(r["predictedReturnRate"] * r["testRows"] for r in rows) / n
-    assert abs(observed - predicted) < 0.01
-    assert 0.5 <= rows[0]["auc"] <= 1.0
+    clustered, _ = fit_store_clusters(t, 2018, k=3)
+    report = {r["storeId"]: r["net"] for r in weekly_sales_per_store(t, 2018).groupBy("storeId").agg(F.sum("totalNetSales").alias("net")).collect()}
+    rows = clustered.collect()
+    repeats = {r[0] for r in t.stores.groupBy("storeid").count().where("count > 1").collect()}
+    assert all(math.isclose(r["netSales"], report[r["storeId"]], rel_tol=1e-9) for r in rows if r["storeId"] not in repeats)
+
+
+def test_return_model_is_calibrated_and_finds_a_known_effect(spark):
+    """Made-up sales in which one category is returned eight times as often as the other."""
+    days = spark.createDataFrame([(i, 1, 2018, 1) for i in range(60)], SCHEMAS["calendar_days"])
+    products = spark.createDataFrame([("a", "D", "G", "often"), ("b", "D", "G", "rarely")], SCHEMAS["products"])
+    stores = spark.createDataFrame([(1, "Retail", "DE"), (2, "Outlet", "DE")], SCHEMAS["stores"])
+    returned = F.when(F.col("productId") == "a", F.rand(3) < 0.4).otherwise(F.rand(3) < 0.05)
+    sales = spark.range(20_000).select(
+        F.col("id").alias("saleId"), F.lit(1.0).alias("netSales"),
+        (1 + F.col("id") % 2).alias("storeId"), (F.col("id") % 60).alias("dateId"),
+        F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("productId"),
+    ).withColumn("salesUnits", F.when(returned, -1).otherwise(1)).checkpoint()
+    rows = return_propensity(StarTables(days, products, stores, sales)).collect()
+    assert len(rows) == 4 and 0.65 < rows[0]["auc"] < 0.85
+    for r in rows:
+        assert abs(r["predictedReturnRate"] - r["observedReturnRate"]) < 0.03
+        assert abs(r["observedReturnRate"] - (0.4 if r["category"] == "often" else 0.05)) < 0.05
 
 
-def test_forecast_backtest_beats_zero_and_matches_formula(spark, data_dir):
+def test_forecast_backtest_beats_last_years_week(spark, data_dir):
     t = read_star(spark, f"{data_dir}/sf0.01")
-    history = weekly_sales_all_years(t).cache()
+    history = weekly_sales_all_years(t).checkpoint()
     fc = forecast_units(history, 2019, horizon=4)
     keys = ["division", "gender", "category", "channel", "datecalendaryear", "weekNumber"]
-    actual = history.where((F.col("datecalendaryear") == 2020) & F.col("weekNumber").between(1, 4))
-    both = fc.join(actual, [fc[k].eqNullSafe(actual[k]) for k in keys]).select(
-        "forecastUnits", "totalSalesUnits"
-    ).collect()
+    weeks = history.where(F.col("weekNumber").between(1, 4)).groupBy(*keys[:4], "weekNumber").agg(
+        F.sum(F.when(F.col("datecalendaryear") == 2020, F.col("totalSalesUnits"))).alias("actual"),
+        F.sum(F.when(F.col("datecalendaryear") == 2019, F.col("totalSalesUnits"))).alias("last"),
+    )
+    on = [k for k in keys if k != "datecalendaryear"]
+    both = fc.join(weeks, [fc[k].eqNullSafe(weeks[k]) for k in on]).select("forecastUnits", "actual", "last").collect()
     assert len(both) == fc.count()
-    mae = sum(abs(r[0] - r[1]) for r in both) / len(both)
-    mae_zero = sum(abs(r[1]) for r in both) / len(both)
-    assert mae < mae_zero
-    # Formula check for one series, by hand.
-    one = fc.where(F.col("weekNumber") == 1).orderBy(F.desc("forecastUnits")).first()
-    series = history.where(
-        (F.col("division") == one["division"]) & (F.col("gender").eqNullSafe(one["gender"]))
-        & (F.col("category").eqNullSafe(one["category"])) & (F.col("channel").eqNullSafe(one["channel"]))
-        & (F.col("weekNumber") > 0)
-    ).collect()
-    cur = sum(r["totalSalesUnits"] for r in series if r["datecalendaryear"] == 2019)
-    prev = sum(r["totalSalesUnits"] for r in series if r["datecalendaryear"] == 2018)
-    base = sum(r["totalSalesUnits"] for r in series if r["datecalendaryear"] == 2019 and r["weekNumber"] == 1)
-    growth = cur / prev if prev > 0 else 1.0
-    assert math.isclose(one["forecastUnits"], base * growth, rel_tol=1e-9)
+    error = sum(abs(r["forecastUnits"] - r["actual"]) for r in both) / len(both)
+    assert error < sum(abs(r["last"] - r["actual"]) for r in both) / len(both)
+    assert error < sum(abs(r["actual"]) for r in both) / len(both)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duck_rows
-from tillroll.operators import report
+from tillroll.operators import matching, report
+from tillroll.operators.quality import report_reconciliation
 from tillroll.operators.sale_metrics import sales_key_skew
-from tillroll.operators.trends import top_categories_per_week
+from tillroll.operators.trends import top_categories_per_week, zero_sales_streaks
 from tillroll.plans.oracles import statement
 from tillroll.sources.tables import read_star
 
@@ -72,3 +73,30 @@ def test_report_plan_builds_without_scanning_sales(spark, data_dir):
     jobs = sc.statusTracker().getJobIdsForGroup("plan-build")
     sc.setJobGroup("other", "other")
     assert len(jobs) <= 4
+
+
+def _sales_scans(df) -> int:
+    return sum("FileScan" in line and "sale_records" in line for line in _plan(df).splitlines())
+
+
+def test_sales_are_read_once(spark, data_dir):
+    t = read_star(spark, f"{data_dir}/sf0.01")
+    assert _sales_scans(zero_sales_streaks(report.weekly_sales(t, 2018))) == 1
+    assert _sales_scans(report_reconciliation(t, 2018, report.weekly_sales(t, 2018))) == 2
+
+
+def test_large_products_join_after_the_small_sides_are_summed(spark, data_dir, monkeypatch):
+    """Only products too large to broadcast: days and stores join first, then sums by week, channel and product."""
+    monkeypatch.setattr(matching, "small_sides", lambda dfs, max_rows: [True, True, False])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = report.grouped_sums(read_star(spark, f"{data_dir}/sf0.01"), 2018)
+        from_scan = _plan(df)[::-1]
+        order = [from_scan.index(name[::-1]) for name in ("sale_records", "BroadcastHashJoin [storeId", "SortMergeJoin [productId")]
+        assert order == sorted(order)
+        sums = [line for line in _plan(df).splitlines() if "partial_sum" in line]
+        assert any("productId" in line and "channel" in line and "storeId" not in line for line in sums)
+        _, expected = duck_rows(f"{data_dir}/sf0.01", statement("grouped_sums"))
+        assert_same_rows([tuple(r) for r in df.collect()], expected)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

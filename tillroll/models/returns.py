@@ -3,8 +3,9 @@
 A logistic regression learns from matched sale lines of every calendar year,
 labeled 1 when units are negative. Features are the product attributes, the
 store channel and the rebuilt date's day of week and month, one-hot encoded
-(unseen values get their own slot). Training and scoring are distributed
-(``pyspark.ml``); the model is evaluated on a held-out random split.
+(unseen values get their own slot). All features are categories, so lines with
+equal features and label are one row with a weight, and the optimizer passes
+over these rows instead of the lines. A fifth of the lines is held out.
 
 The output is a calibration table on the held-out lines: per attribute
 triple and channel, the observed return share next to the mean predicted
@@ -13,7 +14,6 @@ probability, with the held-out area under the ROC curve on every row.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -28,24 +28,30 @@ from tillroll.sources.tables import StarTables
 CATEGORICAL = PRODUCT_ATTRS + ["channel", "weekday", "month"]
 
 
-def labeled_lines(tables: StarTables) -> DataFrame:
-    """Matched sale lines of all years with their features and return label."""
+def labeled_groups(tables: StarTables, seed: int, test_share: float) -> DataFrame:
+    """Matched sale lines of all years by features and label, with the lines to train on and to test on.
+
+    A line's part follows from a hash of its sale id, so it is the same in every run.
+    """
     days = kept_days_all_years(tables.calendar)
-    m = matched_sales(tables, days, sale_cols=["salesUnits"], day_cols=["date"])
-    return m.where(F.col("salesUnits").isNotNull() & F.col("date").isNotNull()).select(
+    m = matched_sales(tables, days, sale_cols=["saleId", "salesUnits"], day_cols=["date"])
+    held_out = F.pmod(F.xxhash64(F.lit(seed), "saleId", "productId", "storeId"), F.lit(1000)) < int(1000 * test_share)
+    lines = m.where(F.col("salesUnits").isNotNull() & F.col("date").isNotNull()).select(
         *[F.coalesce(F.col(c), F.lit("<null>")).alias(c) for c in PRODUCT_ATTRS + ["channel"]],
         F.dayofweek("date").cast("string").alias("weekday"),
         F.month("date").cast("string").alias("month"),
         (F.col("salesUnits") < 0).cast("double").alias("label"),
+        held_out.alias("_held_out"),
+    )
+    return lines.groupBy(*CATEGORICAL, "label").agg(
+        F.count(F.when(~F.col("_held_out"), 1)).cast("double").alias("trainLines"),
+        F.count(F.when(F.col("_held_out"), 1)).cast("double").alias("testLines"),
     )
 
 
 def return_propensity(tables: StarTables, seed: int = 7, test_share: float = 0.2) -> DataFrame:
     """Held-out calibration of a return-propensity model, per attribute triple and channel."""
-    # The optimizer passes over the training lines many times; keep them on
-    # the executors (memory, then disk) instead of redoing the joins per pass.
-    lines = labeled_lines(tables).persist(StorageLevel.MEMORY_AND_DISK)
-    train, test = lines.randomSplit([1 - test_share, test_share], seed=seed)
+    groups = labeled_groups(tables, seed, test_share).checkpoint()
     indexer = StringIndexer(
         inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
     )
@@ -55,20 +61,18 @@ def return_propensity(tables: StarTables, seed: int = 7, test_share: float = 0.2
         handleInvalid="keep",
     )
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL], outputCol="features")
-    model = Pipeline(
-        stages=[indexer, encoder, assembler, LogisticRegression(maxIter=25, regParam=0.01)]
-    ).fit(train)
-    scored = model.transform(test).withColumn("p", vector_to_array("probability")[1])
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
-    calibration = (
+    regression = LogisticRegression(maxIter=25, regParam=0.001, weightCol="trainLines")
+    model = Pipeline(stages=[indexer, encoder, assembler, regression]).fit(groups.where("trainLines > 0"))
+    scored = model.transform(groups.where("testLines > 0")).withColumn("p", vector_to_array("probability")[1])
+    auc = BinaryClassificationEvaluator(metricName="areaUnderROC", weightCol="testLines").evaluate(scored)
+    lines = F.sum("testLines")
+    return (
         scored.groupBy(*PRODUCT_ATTRS, "channel")
         .agg(
-            F.count(F.lit(1)).alias("testRows"),
-            F.avg("label").alias("observedReturnRate"),
-            F.avg("p").alias("predictedReturnRate"),
+            lines.cast("bigint").alias("testRows"),
+            (F.sum(F.col("label") * F.col("testLines")) / lines).alias("observedReturnRate"),
+            (F.sum(F.col("p") * F.col("testLines")) / lines).alias("predictedReturnRate"),
         )
         .withColumn("auc", F.lit(float(auc)))
         .checkpoint()
     )
-    lines.unpersist()
-    return calibration

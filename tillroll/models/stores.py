@@ -25,9 +25,10 @@ def store_profiles(tables: StarTables, year: int) -> DataFrame:
     """One row per store id with sales: net sales and its profile array.
 
     The profile holds the store's share of net sales per category (spelling
-    variants folded), then per week, in a fixed feature order. Shares are
-    computed in long form, one row per (store, feature), and gathered into
-    one array per store, so no wide row or pivot is built.
+    variants folded), then per week, in a fixed feature order; a feature with
+    more returns than sales has share 0. Shares are computed in long form, one
+    row per (store, feature), and gathered into one array per store, so no wide
+    row or pivot is built. The sales are read once, for these rows.
     """
     m = matched_sales(
         tables, kept_days(tables.calendar, year), sale_cols=["netSales"], store_cols=[],
@@ -36,23 +37,20 @@ def store_profiles(tables: StarTables, year: int) -> DataFrame:
         "storeId",
         F.coalesce(normalize_text(F.col("category")), F.lit("<null>")).alias("category"),
         F.col("weekNumber"),
-        F.greatest(double_or_zero("netSales"), F.lit(0.0)).alias("net"),
+        double_or_zero("netSales").alias("net"),
     )
-    features = m.select(
-        "storeId", F.concat(F.lit("c:"), F.col("category")).alias("feature"), "net"
-    ).unionByName(
-        m.select(
-            "storeId",
-            F.concat(F.lit("w:"), F.lpad(F.col("weekNumber").cast("string"), 2, "0")).alias("feature"),
-            "net",
-        )
+    names = F.array(
+        F.concat(F.lit("c:"), F.col("category")),
+        F.concat(F.lit("w:"), F.lpad(F.col("weekNumber").cast("string"), 2, "0")),
     )
-    per = features.groupBy("storeId", "feature").agg(F.sum("net").alias("_v"))
-    family_total = F.sum("_v").over(Window.partitionBy("storeId", F.substring("feature", 1, 1)))
+    features = m.select("storeId", F.explode(names).alias("feature"), "net")
+    per = features.groupBy("storeId", "feature").agg(F.sum("net").alias("_v")).checkpoint()
+    sold = F.greatest("_v", F.lit(0.0))
+    family_total = F.sum(sold).over(Window.partitionBy("storeId", F.substring("feature", 1, 1)))
     shares = per.select(
         "storeId",
         "feature",
-        F.when(family_total > 0, F.col("_v") / family_total).otherwise(0.0).alias("_share"),
+        F.when(family_total > 0, sold / family_total).otherwise(0.0).alias("_share"),
         F.when(F.col("feature").startswith("c:"), F.col("_v")).otherwise(0.0).alias("_net"),
     )
     # The feature set is the categories and the weeks of one year: a small, fixed order.

@@ -9,10 +9,10 @@ the inner joins.
 Plan shape. The kept days, the stores and the products are joined with a
 broadcast when a bounded count proves them small; the partial aggregate then
 runs in the scan's stage and only one row per group and task is shuffled.
-When a dimension is too large to broadcast, sales are first summed per
-(day group, store, product): the partial aggregate combines hot keys before
-anything moves, and the shuffled joins that follow see one row per key
-combination instead of one per sale.
+When a dimension is too large to broadcast, sales are first joined to the
+small ones and summed per report keys of those and the large one's own key: the
+partial aggregate combines hot keys before anything moves, and the shuffled
+join that follows sees one row per key combination instead of one per sale.
 """
 
 from __future__ import annotations
@@ -135,19 +135,21 @@ def counted_totals(
     store_keys: Sequence[str] = ("channel",),
     product_keys: Sequence[str] = PRODUCT_ATTRS,
     max_rows: int = BROADCAST_MAX_ROWS,
+    exact: bool = False,
 ) -> DataFrame:
     """Sums of counted sales per group that has at least one match.
 
     Groups are ``product_keys + store_keys + day_keys``; NULL is a group value.
     ``totalNetSales`` sums netSales with NULL and NaN as 0, ``totalSalesUnits``
-    sums salesUnits with NULL as 0.
+    sums salesUnits with NULL as 0. With ``exact`` the net sales are summed as
+    decimals of ten places, whose sum does not depend on the order.
     """
     day_keys, store_keys, product_keys = list(day_keys), list(store_keys), list(product_keys)
     sales = tables.sales.select(
         "dateId",
         "storeId",
         "productId",
-        double_or_zero("netSales").alias("_net"),
+        double_or_zero("netSales").cast("decimal(28,10)" if exact else "double").alias("_net"),
         int_or_zero("salesUnits").cast("bigint").alias("_units"),
     )
     days = days.select(*_unique(["dateId"] + day_keys))
@@ -157,12 +159,17 @@ def counted_totals(
         tables, days, stores, products, max_rows
     )
 
-    dated = sales.join(day_side, "dateId")
+    joined = sales.join(day_side, "dateId")
+    sides = [(store_side, stores_small, "storeId", store_keys), (product_side, products_small, "productId", product_keys)]
+    for side, small, key, _ in sides:
+        joined = joined.join(side, key) if small else joined
     if not (stores_small and products_small):
-        dated = dated.groupBy(*day_keys, "storeId", "productId").agg(
+        known = [c for _, small, key, keys in sides for c in (keys if small else [key])]
+        joined = joined.groupBy(*_unique(day_keys + known)).agg(
             F.sum("_net").alias("_net"), F.sum("_units").alias("_units")
         )
-    joined = dated.join(store_side, "storeId").join(product_side, "productId")
+    for side, small, key, _ in sides:
+        joined = joined if small else joined.join(side, key)
     groups = _unique(product_keys + store_keys + day_keys)
     return joined.groupBy(*groups).agg(
         F.sum("_net").alias("totalNetSales"), F.sum("_units").alias("totalSalesUnits")

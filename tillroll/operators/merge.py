@@ -1,13 +1,14 @@
 """Merging drop files into the sales table, and refreshing the report after it.
 
 The sales table is stored as Parquet partitioned by ranges of sale ids
-(``sale_block`` = ``saleId >> bits``, 2^20 ids per block by default; pick
-more bits for larger tables so blocks stay large). Every version of a sale id
-lands in the same block, so a merge replaces exactly the blocks holding a
-merged id (dynamic partition overwrite) and each of them gets its new versions
-back; every other block is left as it is. Sale ids increase with booking
-order, so new sales fill the newest blocks and corrections of recent sales
-touch recent blocks. The winning version of a sale id is the line with
+(``saleId >> bits``). The number of bits follows the table's size, so that a
+block holds about a gigabyte, and is part of the partition column's name, where
+merges find it. Every version of a sale id lands in the same block, so a merge
+reads and replaces exactly the blocks holding a merged id (dynamic partition
+overwrite) and each of them gets its new versions back; every other block is
+left as it is. Sale ids increase with booking order, so new sales fill the
+newest blocks and corrections of recent sales touch recent blocks. The winning
+version of a sale id is the line with
 the latest arrival, then the greatest file name, then the greatest line
 number, so merging the same drops again changes nothing.
 
@@ -18,21 +19,24 @@ and their partitions replaced.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import maybe_broadcast
-from tillroll.operators.matching import DAY_KEYS, kept_days
-from tillroll.operators.report import REPORT_COLUMNS, weekly_sales_for_days
+from tillroll.functions.measures import double_or_zero, int_or_zero
+from tillroll.operators.matching import DAY_KEYS, REPORT_KEYS, counted_totals, kept_days
+from tillroll.operators.report import REPORT_COLUMNS, weekly_sales, weekly_sales_for_days
 from tillroll.sources.drops import SALE_COLUMNS, well_formed_sales
 from tillroll.sources.tables import StarTables
 
-#: Net-sales changes up to this size are summation noise, not changes.
-NET_TOLERANCE = 1e-6
-
-BLOCK = "sale_block"
-#: Sale ids per block of the sales table, as a power of two.
-BLOCK_BITS = 20
+#: The partition column's name, followed by the number of bits.
+BLOCK = "sale_block_"
+#: Sales of a block; a row takes about seven bytes in Parquet.
+BLOCK_ROWS = 1 << 27
+#: Tasks that share the sales without an id, which are all in one block.
+NULL_ID_TASKS = 64
 
 
 def latest_versions(parsed: DataFrame) -> DataFrame:
@@ -54,50 +58,60 @@ def merge_sales(sales: DataFrame, winners: DataFrame) -> DataFrame:
     return kept.unionByName(winners.select(*SALE_COLUMNS))
 
 
-def with_block(df: DataFrame, bits: int = BLOCK_BITS) -> DataFrame:
+def block_bits(sales: DataFrame, rows: int = BLOCK_ROWS) -> int:
+    """Bits of a sale id within a block, so that a block holds about ``rows`` sales."""
+    low, high, count = sales.agg(F.min("saleId"), F.max("saleId"), F.count("saleId")).first()
+    return max(1, round(math.log2(max(1, high - low) * rows / count))) if count else 1
+
+
+def with_block(df: DataFrame, bits: int) -> DataFrame:
     """Add the sale id's block (NULL for a NULL id, which is never merged)."""
-    return df.withColumn(BLOCK, F.shiftright(F.col("saleId"), bits))
+    return df.withColumn(f"{BLOCK}{bits}", F.shiftright(F.col("saleId"), bits))
 
 
 def _write_blocks(df: DataFrame, path: str, mode: str, bits: int) -> None:
+    share = F.when(F.col("saleId").isNull(), F.pmod(F.xxhash64(*SALE_COLUMNS[1:]), F.lit(NULL_ID_TASKS)))
     writer = (
         with_block(df.select(*SALE_COLUMNS), bits)
-        .repartition(BLOCK)
+        .repartition(f"{BLOCK}{bits}", share)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BLOCK)
+        .partitionBy(f"{BLOCK}{bits}")
     )
     writer.parquet(path)
 
 
-def write_sales_table(sales: DataFrame, path: str, bits: int = BLOCK_BITS) -> None:
+def write_sales_table(sales: DataFrame, path: str, bits: int | None = None) -> None:
     """Create a block-partitioned sales table at ``path`` (fails if it exists)."""
-    _write_blocks(sales, path, "errorifexists", bits)
+    _write_blocks(sales, path, "errorifexists", block_bits(sales) if bits is None else bits)
 
 
 def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*SALE_COLUMNS)
 
 
-def replaced_versions(
-    spark: SparkSession, path: str, winners: DataFrame, bits: int = BLOCK_BITS
-) -> DataFrame:
-    """Rows of the table that a winning version replaces (sale id and day key).
+def touched_blocks(spark: SparkSession, path: str, winners: DataFrame) -> tuple[DataFrame, int]:
+    """The table's blocks that hold a winner's id, and the table's bits.
 
-    Only the blocks of the winners' ids are read, and only two columns.
+    The blocks' numbers (one for each gigabyte touched) are a literal filter on
+    the partition column, so no other file is opened.
     """
-    blocks, _ = maybe_broadcast(with_block(winners.select("saleId"), bits).select(BLOCK).distinct())
+    table = spark.read.parquet(path)
+    column = next(c for c in table.columns if c.startswith(BLOCK))
+    bits = int(column.removeprefix(BLOCK))
+    blocks = [r[0] for r in with_block(winners.select("saleId"), bits).select(column).distinct().collect()]
+    return table.where(F.col(column).isin(blocks)), bits
+
+
+def replaced_versions(spark: SparkSession, path: str, winners: DataFrame) -> DataFrame:
+    """Rows of the table that a winning version replaces, from the touched blocks only."""
     ids, _ = maybe_broadcast(winners.select("saleId"))
-    table = spark.read.parquet(path).join(blocks, BLOCK, "left_semi").select("saleId", "dateId")
-    return table.join(ids, "saleId", "left_semi")
+    table, _ = touched_blocks(spark, path, winners)
+    return table.select(*SALE_COLUMNS).join(ids, "saleId", "left_semi")
 
 
 def upsert_sales_table(
-    spark: SparkSession,
-    path: str,
-    drops: DataFrame,
-    winners: DataFrame | None = None,
-    bits: int = BLOCK_BITS,
+    spark: SparkSession, path: str, drops: DataFrame, winners: DataFrame | None = None
 ) -> DataFrame:
     """Merge the well-formed lines of ``drops`` into the sales table at ``path``, in place.
 
@@ -108,8 +122,7 @@ def upsert_sales_table(
     """
     if winners is None:
         winners = latest_versions(well_formed_sales(drops)).checkpoint()
-    touched, _ = maybe_broadcast(with_block(winners, bits).select(BLOCK).distinct())
-    current = spark.read.parquet(path).join(touched, BLOCK, "left_semi")
+    current, bits = touched_blocks(spark, path, winners)
     merged = merge_sales(current, winners).checkpoint()
     _write_blocks(merged, path, "overwrite", bits)
     return winners
@@ -156,8 +169,8 @@ def refresh_weekly_report(
     (old) or merged (new) version of a sale. Returns the refreshed report.
     """
     winners = latest_versions(well_formed_sales(drops)).checkpoint()
-    old_days = replaced_versions(spark, sales_path, winners)
-    changed = old_days.select("dateId").unionByName(winners.select("dateId")).distinct()
+    old = replaced_versions(spark, sales_path, winners)
+    changed = old.select("dateId").unionByName(winners.select("dateId")).distinct()
     days = kept_days(tables.calendar, year)
     changed_side, _ = maybe_broadcast(changed)
     # The touched weeks of one year are at most 54 (year, week) pairs.
@@ -177,46 +190,64 @@ def refresh_weekly_report(
     return read_report(spark, report_path)
 
 
-def weekly_report_diff(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Report keys whose totals differ between two versions of the weekly report.
+def changed_sales(sales: DataFrame, winners: DataFrame) -> DataFrame:
+    """What a merge of ``winners`` adds to and takes from the sales, with signed measures.
 
-    Both versions are unioned with a tag and summed per key in one aggregate
-    (no join, and NULL attributes group together); keys present in only one
-    version count as 0 in the other. Only changed keys are returned: units
-    differ, or net sales move by more than ``NET_TOLERANCE`` (smaller moves
-    are floating-point noise from summing in another order).
+    A replaced sale counts negatively and its new version positively; a version
+    that repeats the stored values changes nothing and is left out.
     """
-    keys = [c for c in REPORT_COLUMNS if c not in ("totalNetSales", "totalSalesUnits")]
-    tagged = before.select(*REPORT_COLUMNS, F.lit(0).alias("_v")).unionByName(
-        after.select(*REPORT_COLUMNS, F.lit(1).alias("_v"))
-    )
+    ids, _ = maybe_broadcast(winners.select("saleId"))
+    old = sales.select(*SALE_COLUMNS).join(ids, "saleId", "left_semi")
+    both = old.withColumn("_sign", F.lit(-1)).unionByName(winners.select(*SALE_COLUMNS).withColumn("_sign", F.lit(1)))
+    moved = both.groupBy(*SALE_COLUMNS).agg(F.sum("_sign").cast("int").alias("_sign")).where("_sign <> 0")
+    return moved.withColumns(
+        {
+            "netSales": double_or_zero("netSales") * F.col("_sign"),
+            "salesUnits": (int_or_zero("salesUnits") * F.col("_sign")).cast("int"),
+        }
+    ).select(*SALE_COLUMNS)
+
 
-    def side(measure: str, version: int, zero) -> F.Column:
-        return F.sum(F.when(F.col("_v") == version, F.col(measure)).otherwise(zero))
+def drops_report_diff(tables: StarTables, drops: DataFrame, year: int) -> DataFrame:
+    """What merging ``drops`` into the sales would change in the weekly report of ``year``.
 
-    diff = tagged.groupBy(*keys).agg(
-        side("totalNetSales", 0, 0.0).alias("netBefore"),
-        side("totalNetSales", 1, 0.0).alias("netAfter"),
-        side("totalSalesUnits", 0, 0).cast("bigint").alias("unitsBefore"),
-        side("totalSalesUnits", 1, 0).cast("bigint").alias("unitsAfter"),
+    The change comes from the added and altered sales alone, summed as decimals,
+    so the order of summation leaves no trace in it. Rows: the report keys whose
+    units or net sales change, with their totals before and after.
+    """
+    winners = latest_versions(well_formed_sales(drops)).checkpoint()
+    moved = changed_sales(tables.sales, winners).checkpoint()
+    days = kept_days(tables.calendar, year)
+    change = counted_totals(tables.with_sales(moved), days, exact=True).where(
+        (F.col("totalNetSales") != 0) | (F.col("totalSalesUnits") != 0)
+    )
+    change = change.select(
+        *REPORT_KEYS,
+        F.lit(0.0).alias("netBefore"),
+        F.col("totalNetSales").cast("double").alias("netChange"),
+        F.lit(0).cast("bigint").alias("unitsBefore"),
+        F.col("totalSalesUnits").alias("unitsChange"),
+        F.lit(1).alias("_changed"),
+    )
+    before = weekly_sales(tables, year).select(
+        *REPORT_KEYS,
+        F.col("totalNetSales").alias("netBefore"),
+        F.lit(0.0).alias("netChange"),
+        F.col("totalSalesUnits").alias("unitsBefore"),
+        F.lit(0).cast("bigint").alias("unitsChange"),
+        F.lit(0).alias("_changed"),
     )
-    net_moved = F.abs(F.col("netAfter") - F.col("netBefore")) > F.lit(NET_TOLERANCE)
-    return diff.where(net_moved | (F.col("unitsBefore") != F.col("unitsAfter"))).select(
-        *keys,
+    # One aggregate instead of a join: NULL attributes are values and group together.
+    sums = ["netBefore", "netChange", "unitsBefore", "unitsChange"]
+    both = before.unionByName(change).groupBy(*REPORT_KEYS).agg(
+        *[F.sum(c).alias(c) for c in sums], F.max("_changed").alias("_changed")
+    )
+    return both.where("_changed = 1").select(
+        *REPORT_KEYS,
         "netBefore",
-        "netAfter",
-        (F.col("netAfter") - F.col("netBefore")).alias("netChange"),
+        (F.col("netBefore") + F.col("netChange")).alias("netAfter"),
+        "netChange",
         "unitsBefore",
-        "unitsAfter",
-        (F.col("unitsAfter") - F.col("unitsBefore")).alias("unitsChange"),
-    )
-
-
-def drops_report_diff(tables: StarTables, drops: DataFrame, year: int) -> DataFrame:
-    """What merging ``drops`` into the sales would change in the weekly report of ``year``."""
-    from tillroll.operators.report import weekly_sales
-
-    merged = merge_sales(tables.sales, latest_versions(well_formed_sales(drops)))
-    return weekly_report_diff(
-        weekly_sales(tables, year), weekly_sales(tables.with_sales(merged), year)
+        (F.col("unitsBefore") + F.col("unitsChange")).alias("unitsAfter"),
+        "unitsChange",
     )

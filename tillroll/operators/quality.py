@@ -10,7 +10,7 @@ NaN (floating keys are normalized before hashing).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import double_or_zero, usable_double
@@ -73,30 +73,22 @@ def first_failing_check(checked: DataFrame) -> DataFrame:
     return checked.select(*SALE_COLUMNS, reason.alias("reason"))
 
 
-def split_sales(tables: StarTables) -> tuple[DataFrame, DataFrame]:
-    """``(clean, rejected)``: sales fit for reporting, and the others with a reason."""
-    tagged = first_failing_check(with_key_checks(tables))
-    clean = tagged.where(F.col("reason").isNull()).select(*SALE_COLUMNS)
-    rejected = tagged.where(F.col("reason").isNotNull())
-    return clean, rejected
-
+def quarantine_sales(tables: StarTables, path: str) -> DataFrame:
+    """Write every sale once, clean and rejected sales in tables of their own; return the rejected.
 
-def quarantine_sales(tables: StarTables, clean_path: str, rejected_path: str) -> DataFrame:
-    """Write clean sales and rejected sales (with reason) as Parquet; return the rejected.
-
-    The checks run once: the tagged rows are written next to the rejected
-    table first and both outputs are split from that copy, so the dimension
-    joins are not repeated and lineage is cut.
+    One write makes both tables as partitions of ``path``: ``checked=clean`` and
+    ``checked=rejected``, the latter with the first failing check as ``reason``.
     """
     tagged = first_failing_check(with_key_checks(tables))
-    tagged.write.mode("errorifexists").parquet(rejected_path + "_tagged")
-    spark = tables.sales.sparkSession
-    done = spark.read.parquet(rejected_path + "_tagged")
-    done.where(F.col("reason").isNull()).select(*SALE_COLUMNS).write.mode("errorifexists").parquet(
-        clean_path
-    )
-    done.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(rejected_path)
-    return spark.read.parquet(rejected_path)
+    fit = F.when(F.col("reason").isNull(), "clean").otherwise("rejected")
+    tagged.withColumn("checked", fit).write.mode("errorifexists").partitionBy("checked").parquet(path)
+    return read_checked_sales(tables.sales.sparkSession, path, "rejected")
+
+
+def read_checked_sales(spark: SparkSession, path: str, checked: str) -> DataFrame:
+    """The ``clean`` or ``rejected`` sales that ``quarantine_sales`` wrote."""
+    sales = spark.read.parquet(path).where(F.col("checked") == checked)
+    return sales.select(*SALE_COLUMNS, *["reason"] * (checked == "rejected"))
 
 
 def sales_exact_repeats(sales: DataFrame) -> DataFrame:
@@ -210,7 +202,8 @@ def report_reconciliation(tables: StarTables, year: int, report: DataFrame) -> D
 
     Each dimension is reduced to (key, number of rows with that key); joining
     sales to these multiplicities counts every matching combination without
-    producing it, so repeated dimension rows cost nothing extra.
+    producing it, so repeated dimension rows cost nothing extra. Sales without
+    a match stay in the join, so one pass counts all rows and the matched ones.
     """
     def multiplicity(df: DataFrame, key: str, alias: str) -> DataFrame:
         return df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(key)).agg(
@@ -223,22 +216,22 @@ def report_reconciliation(tables: StarTables, year: int, report: DataFrame) -> D
         multiplicity(product_dim(tables.products), "productId", "_mp"),
     )
     sales = tables.sales.select("dateId", "storeId", "productId", "netSales")
-    joined = sales.join(md, "dateId").join(ms, "storeId").join(mp, "productId")
+    joined = sales.join(md, "dateId", "left").join(ms, "storeId", "left").join(mp, "productId", "left")
     combos = F.col("_md") * F.col("_ms") * F.col("_mp")
     counted = joined.agg(
-        F.count(F.lit(1)).alias("matchedRows"),
+        F.count(F.lit(1)).alias("saleRows"),
+        F.count(combos).alias("matchedRows"),
         F.sum(combos).alias("countedRows"),
         F.sum(double_or_zero("netSales") * combos).alias("countedNetSales"),
     )
-    sale_rows = tables.sales.select(F.count(F.lit(1))).scalar()
-    report_net = report.select(F.sum("totalNetSales")).scalar()
-    report_units = report.select(F.sum("totalSalesUnits")).scalar()
-    return counted.select(
-        sale_rows.alias("saleRows"),
+    totals = report.agg(F.sum("totalNetSales").alias("_net"), F.sum("totalSalesUnits").alias("_units"))
+    # Both sides are one row.
+    return counted.crossJoin(totals).select(
+        "saleRows",
         "matchedRows",
         F.coalesce("countedRows", F.lit(0)).cast("bigint").alias("countedRows"),
-        F.coalesce(report_net, F.lit(0.0)).alias("reportNetSales"),
-        F.coalesce(report_units, F.lit(0)).cast("bigint").alias("reportUnits"),
+        F.coalesce("_net", F.lit(0.0)).alias("reportNetSales"),
+        F.coalesce("_units", F.lit(0)).cast("bigint").alias("reportUnits"),
         F.coalesce("countedNetSales", F.lit(0.0)).alias("countedNetSales"),
     )
 
@@ -250,8 +243,10 @@ def late_booked_sales(tables: StarTables, year: int) -> DataFrame:
     sale dated on a later calendar day has a smaller id. Per day key, the
     smallest id of any later day is found with a running minimum over the
     calendar's days (one small row per day), broadcast back to the sales when
-    proven small. Sales on keys outside the calendar are not considered. Counted over the kept days of ``year``: sale rows, late rows, and
-    their net sales (NULL and NaN as 0); weeks without sales show zeros.
+    proven small. Sales on keys outside the calendar are not considered.
+    Counted over the kept days of ``year``: sale rows, late rows, and their net
+    sales (NULL and NaN as 0). A sale counts once, also when its calendar row is
+    repeated; weeks without sales show zeros.
     """
     calendar_keys = (
         rename_calendar_key(tables.calendar).select("dateId").where(F.col("dateId").isNotNull()).distinct()
@@ -262,7 +257,7 @@ def late_booked_sales(tables: StarTables, year: int) -> DataFrame:
     per_day = sales.groupBy("dateId").agg(F.min("saleId").alias("_min_id"))
     later = Window.orderBy(F.desc("dateId")).rowsBetween(Window.unboundedPreceding, -1)
     first_later = per_day.select("dateId", F.min("_min_id").over(later).alias("_later_min"))
-    days = kept_days(tables.calendar, year).select("dateId", "datecalendaryear", "weekNumber")
+    days = kept_days(tables.calendar, year).select("dateId", "datecalendaryear", "weekNumber").distinct()
     day_side, later_side = broadcast_sides(days, first_later)
     booked = sales.join(day_side, "dateId").join(later_side, "dateId")
     late = F.col("_later_min").isNotNull() & (F.col("saleId") > F.col("_later_min"))

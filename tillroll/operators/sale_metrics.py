@@ -119,7 +119,8 @@ def exact_median(values: DataFrame, keys: list[str], value: str, partitions: int
 
     1. Count each distinct (group, value), collapsing repeats.
     2. Range-partition those rows by (group, value): a large group spreads over
-       many partitions, each holding a contiguous run of its sorted values.
+       many partitions, each holding a contiguous run of its sorted values. The
+       result is checkpointed, since another pass could draw other boundaries.
     3. Count every group's values per partition (a small table) and, with
        running sums over the partitions in order, find the partition and the
        local rank of each middle position.
@@ -129,9 +130,8 @@ def exact_median(values: DataFrame, keys: list[str], value: str, partitions: int
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranged = counts.repartitionByRange(partitions, *keys, value).withColumn(
-        "_pid", F.spark_partition_id()
-    )
+    ranged = counts.repartitionByRange(partitions, *keys, value).withColumn("_pid", F.spark_partition_id())
+    ranged = ranged.checkpoint()
     per_part = ranged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_pc"))
     group = Window.partitionBy(*keys)
     before = F.sum("_pc").over(group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
@@ -227,11 +227,13 @@ def stratified_sales_sample(sales: DataFrame, rate: float = 0.01, seed: int = 42
     """Keep each sale row independently with probability ``rate``, within every store.
 
     Every row gets its own draw, so each store (NULL included) is sampled at
-    exactly ``rate`` and no stratum needs to be known in advance. ``rand`` is
-    seeded per partition, so re-running a lost task on the same input draws
-    the same rows.
+    exactly ``rate`` and no stratum needs to be known in advance. ``sales`` must
+    be read from Parquet files: the draw is a hash of the seed and the row's
+    place in its file, so it does not depend on how the files are split.
     """
-    return sales.where(F.rand(seed) < F.lit(rate))
+    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    steps = 1_000_000_007
+    return sales.where(F.pmod(draw, F.lit(steps)) < F.lit(int(rate * steps)))
 
 
 def product_first_last_sale(tables: StarTables) -> DataFrame:

@@ -8,7 +8,7 @@
 ), booked AS (
   SELECT k.datecalendaryear, k.weekNumber, s.saleId, s.netSales, l.later_min
   FROM dated_sales s
-  JOIN kept k ON s.dateId = k.dateId
+  JOIN (SELECT DISTINCT dateId, datecalendaryear, weekNumber FROM kept) k ON s.dateId = k.dateId
   JOIN later l ON l.dateId = s.dateId
 )
 SELECT w.datecalendaryear, w.weekNumber,

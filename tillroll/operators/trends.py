@@ -119,25 +119,25 @@ def zero_sales_streaks(report: DataFrame) -> DataFrame:
     """Longest run of consecutive empty weeks per series, and where it starts.
 
     A week is empty when both totals are 0. Consecutive empty weeks share
-    ``weekNumber - row_number`` (the gaps-and-islands rule). The longest run
-    wins; among equally long runs the earliest start. Series without an empty
-    week get 0 and a NULL start.
+    ``weekNumber`` minus the number of empty weeks so far (the gaps-and-islands
+    rule); weeks with sales are kept as runs of length 0, so the report is read
+    once. The longest run wins; among equally long runs the earliest start.
+    Series without an empty week get 0 and a NULL start.
     """
-    empty = report.where((F.col("totalSalesUnits") == 0) & (F.col("totalNetSales") == 0))
-    island = F.col("weekNumber") - F.row_number().over(_series_window())
+    empty = ((F.col("totalSalesUnits") == 0) & (F.col("totalNetSales") == 0)).cast("int")
+    upto = _series_window().rowsBetween(Window.unboundedPreceding, 0)
+    marked = report.select(*SERIES_KEYS, "weekNumber", empty.alias("_empty"))
+    island = F.when(F.col("_empty") == 1, F.col("weekNumber") - F.sum("_empty").over(upto))
     runs = (
-        empty.withColumn("_island", island)
+        marked.withColumn("_island", island)
         .groupBy(*SERIES_KEYS, "_island")
-        .agg(F.count(F.lit(1)).alias("_len"), F.min("weekNumber").alias("_start"))
-        .select(*SERIES_KEYS, "_len", (-F.col("_start")).alias("_neg_start"))
+        .agg(
+            F.sum("_empty").alias("_len"),
+            F.min(F.when(F.col("_empty") == 1, F.col("weekNumber"))).alias("_start"),
+        )
     )
-    no_runs = report.select(
-        *SERIES_KEYS, F.lit(0).cast("bigint").alias("_len"), F.lit(None).cast("int").alias("_neg_start")
-    )
-    best = (
-        runs.unionByName(no_runs)
-        .groupBy(*SERIES_KEYS)
-        .agg(F.max(F.struct("_len", "_neg_start")).alias("_best"))
+    best = runs.groupBy(*SERIES_KEYS).agg(
+        F.max(F.struct("_len", (-F.col("_start")).alias("_neg_start"))).alias("_best")
     )
     return best.select(
         *SERIES_KEYS,

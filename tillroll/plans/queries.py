@@ -412,8 +412,7 @@ def weekly_report_write(spark: SparkSession, folder: str, year: int = DEFAULT_YE
 
 def sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected sales with the first failing check; clean sales are written alongside."""
-    work = work_folder(spark, "sales_quarantine")
-    return quality.quarantine_sales(_star(spark, folder), f"{work}/clean", f"{work}/rejected")
+    return quality.quarantine_sales(_star(spark, folder), f"{work_folder(spark, 'sales_quarantine')}/sales")
 
 
 # Models.
