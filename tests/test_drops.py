@@ -9,8 +9,10 @@ import datetime as dt
 import math
 import os
 
+from tillroll.operators.quality import quarantine_sales, read_checked_sales
 from tillroll.sources.csv_feeds import SALES_SCHEMA, csv_scan
-from tillroll.sources.drops import parse_lines, quarantined_lines, well_formed_sales
+from tillroll.sources.drops import parse_lines, quarantined_lines, split_drops, well_formed_sales
+from tillroll.sources.tables import read_star
 
 HEADER = "saleId,netSales,salesUnits,storeId,dateId,productId"
 LINES = [
@@ -66,3 +68,20 @@ def test_quarantine_reasons(spark):
     assert bad == expected
     good = {r["line_no"] for r in well_formed_sales(drops).collect()}
     assert good == {i + 2 for i, (_, reason) in enumerate(LINES) if reason is None}
+
+
+def test_loaded_lines_and_quarantine_hold_every_data_line(spark, scratch):
+    drops = _drops(spark)
+    bad = split_drops(drops, f"{scratch}/sales", f"{scratch}/bad")
+    loaded = spark.read.parquet(f"{scratch}/sales")
+    assert {r["line_no"] for r in loaded.collect()} == {i + 2 for i, (_, reason) in enumerate(LINES) if reason is None}
+    assert loaded.count() + bad.count() == len([line for line, _ in LINES if line])
+
+
+def test_clean_and_rejected_sales_equal_the_input(spark, data_dir, scratch):
+    t = read_star(spark, f"{data_dir}/odd")
+    rejected = quarantine_sales(t, f"{scratch}/sales")
+    clean = read_checked_sales(spark, f"{scratch}/sales", "clean")
+    assert rejected.where("reason is null").isEmpty() and not clean.isEmpty() and not rejected.isEmpty()
+    both = clean.unionByName(rejected.drop("reason"))
+    assert both.exceptAll(t.sales.select(*both.columns)).isEmpty() and both.count() == t.sales.count()

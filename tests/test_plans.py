@@ -91,9 +91,9 @@ def test_large_products_join_after_the_small_sides_are_summed(spark, data_dir, m
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = report.grouped_sums(read_star(spark, f"{data_dir}/sf0.01"), 2018)
-        from_scan = _plan(df)[::-1]
-        order = [from_scan.index(name[::-1]) for name in ("sale_records", "BroadcastHashJoin [storeId", "SortMergeJoin [productId")]
-        assert order == sorted(order)
+        # A plan's text begins with what runs last.
+        places = [_plan(df).index(step) for step in ("SortMergeJoin [productId", "BroadcastHashJoin [storeId", "sale_records")]
+        assert places == sorted(places)
         sums = [line for line in _plan(df).splitlines() if "partial_sum" in line]
         assert any("productId" in line and "channel" in line and "storeId" not in line for line in sums)
         _, expected = duck_rows(f"{data_dir}/sf0.01", statement("grouped_sums"))

@@ -1,9 +1,10 @@
 """Drop files as a stream: ingestion, first-delivery dedup and watermarked daily totals.
 
 Drop files land in a folder as Parquet files of raw lines with their lineage
-(``file_name``, ``line_no``, ``arrived_at``, ``line``), one file per drop
-file. The file source takes new files in order of modification time, which is
-their arrival order; with one file per micro-batch each batch is one drop file.
+(``file_name``, ``line_no``, ``arrived_at``, ``line``). The file source takes new
+files in order of modification time, which is their arrival order, and a
+micro-batch takes many of them. Where the order of the drop files matters
+within a batch, it is taken from the lines' lineage.
 
 Progress is kept in a checkpoint folder, so a stopped job restarts after the
 last committed file. Every sink write is keyed by the micro-batch id and
@@ -14,7 +15,7 @@ retried after a failure neither loses nor repeats a line.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,14 +24,16 @@ from tillroll.sources.drops import LINEAGE, PARSED_COLUMNS, parse_lines, with_re
 
 DROP_SCHEMA = "file_name STRING, line_no INT, arrived_at TIMESTAMP_NTZ, line STRING"
 BATCH = "batch_id"
+#: Drop files of one micro-batch at most.
+FILES_PER_BATCH = 1000
 
 
-def read_drop_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the drop files landing under ``landing`` (``<landing>/*/*.parquet``)."""
+def read_drop_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the drop files landing under ``landing`` (``<landing>/*/*/*.parquet``)."""
     return (
         spark.readStream.schema(DROP_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{landing.rstrip('/')}/*/*.parquet")
+        .parquet(f"{landing.rstrip('/')}/*/*/*.parquet")
     )
 
 
@@ -61,7 +64,7 @@ def ingest_drops(
     target: str,
     quarantine: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append well-formed drop lines, parsed, to ``target``; malformed ones to ``quarantine``.
 
@@ -86,7 +89,7 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
 
 
 def dedup_drops(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Keep each sale id's first delivery, ordered by (arrived_at, file_name, line_no).
 
@@ -129,17 +132,19 @@ def daily_totals_with_watermark(
     output: str,
     checkpoint: str,
     delay_days: int = 14,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Daily totals of drop lines, dropping lines more than ``delay_days`` behind the stream.
 
-    The watermark before a batch is the largest day key accepted in earlier
-    batches minus ``delay_days``; a line whose day key is below it is late.
-    Each batch writes three outputs keyed by its id: per-day partial totals of
-    its accepted lines (``<output>/accepted``), its late lines with lineage
-    (``<output>/late``, the side output) and the largest day key accepted so
-    far (``<output>/watermark``). The watermark is a single number read back
-    from the previous batches' outputs, so a retried batch sees the same one.
+    The watermark before a drop file is the largest day key in all earlier files
+    minus ``delay_days``; a line of the file whose day key is below it is late.
+    (Late lines never hold the largest key, so they need not be left out.) The
+    result is the same however many files a batch takes. Each batch writes three
+    outputs keyed by its id: per-day partial totals of its accepted lines
+    (``<output>/accepted``), its late lines with lineage (``<output>/late``, the
+    side output) and the largest day key so far (``<output>/watermark``), a
+    single number that the next batches read back, so a retried batch sees the
+    same one.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -148,21 +153,22 @@ def daily_totals_with_watermark(
             .where(F.col("dateId").isNotNull())
             .persist()
         )
-        previous = _max_accepted_before(spark, f"{output}/watermark", batch_id)
-        if previous is None:
-            late = F.lit(False)
-        else:
-            late = F.col("dateId") < F.lit(previous - delay_days)
-        accepted = lines.where(~late)
+        previous = F.lit(_largest_day_before(spark, f"{output}/watermark", batch_id)).cast("bigint")
+        # One row for each file of the batch.
+        files = lines.groupBy("file_name").agg(F.max("arrived_at").alias("_at"), F.max("dateId").alias("_top"))
+        earlier = Window.orderBy("_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
+        files = files.select("file_name", F.greatest(F.max("_top").over(earlier), previous).alias("_before"))
+        marked = lines.join(files, "file_name").withColumn(
+            "_late", F.coalesce(F.col("dateId") < F.col("_before") - delay_days, F.lit(False))
+        )
+        accepted = marked.where(~F.col("_late"))
         per_day = accepted.groupBy("dateId").agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum(double_or_zero("netSales")).alias("netSales"),
         )
         _write_batch_partition(per_day, f"{output}/accepted", batch_id)
-        _write_batch_partition(lines.where(late), f"{output}/late", batch_id)
-        top = accepted.agg(F.max("dateId").alias("maxDateId"))
-        if previous is not None:
-            top = top.select(F.greatest("maxDateId", F.lit(previous)).alias("maxDateId"))
+        _write_batch_partition(marked.where("_late").select(*PARSED_COLUMNS), f"{output}/late", batch_id)
+        top = lines.agg(F.greatest(F.max("dateId"), previous).alias("maxDateId"))
         _write_batch_partition(top, f"{output}/watermark", batch_id)
         lines.unpersist()
 
@@ -170,10 +176,13 @@ def daily_totals_with_watermark(
     return _run(stream.writeStream.foreachBatch(write), checkpoint)
 
 
-def _max_accepted_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
+def _largest_day_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    """The largest day key of earlier batches; None before the first one has written."""
     try:
         marks = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = marks.where(F.col(BATCH) < batch_id).agg(F.max("maxDateId")).first()
     return None if row is None else row[0]

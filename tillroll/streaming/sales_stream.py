@@ -5,9 +5,9 @@ products are static. Each micro-batch joins its new sales to the static
 dimensions (broadcast when proven small) and a streaming aggregate keeps the
 running totals per report key as state. The state holds one row per sold
 report key, so it is as large as the report, not as the sales. Every batch
-writes the keys it updated, with their new totals, to a change log keyed by
-the batch id; the current report is the zero rows of the dense report plus
-the latest totals of every key in the log.
+writes all totals as a snapshot; two snapshots take turns, so the last complete
+one is never overwritten and nothing piles up. The current report is the zero
+rows of the dense report plus the totals of the newest snapshot.
 
 Progress and state live in the checkpoint folder: a restarted job continues
 after the last committed batch and counts no sale twice.
@@ -15,7 +15,7 @@ after the last committed batch and counts no sale twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,14 +35,16 @@ from tillroll.sources.csv_feeds import SALES_SCHEMA
 from tillroll.sources.tables import StarTables
 
 BATCH = "batch_id"
+SLOT = "slot"
+FILES_PER_BATCH = 1000
 
 
-def read_sales_stream(spark: SparkSession, landing: str, files_per_batch: int = 2) -> DataFrame:
-    """Stream the sale files landing under ``landing`` (``<landing>/*/*.parquet``)."""
+def read_sales_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the sale files landing under ``landing`` (``<landing>/*/*/*.parquet``)."""
     return (
         spark.readStream.schema(SALES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{landing.rstrip('/')}/*/*.parquet")
+        .parquet(f"{landing.rstrip('/')}/*/*/*.parquet")
     )
 
 
@@ -53,7 +55,7 @@ def maintain_weekly_sales(
     output: str,
     checkpoint: str,
     year: int,
-    files_per_batch: int = 2,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Consume every landed sale file not yet committed, updating the running totals."""
     (days, _), (stores, _), (products, _) = broadcast_small(
@@ -78,14 +80,15 @@ def maintain_weekly_sales(
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+            .withColumn(SLOT, F.lit(batch_id % 2))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
+            .partitionBy(SLOT)
             .parquet(output)
         )
 
     query = (
-        totals.writeStream.outputMode("update")
+        totals.writeStream.outputMode("complete")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -96,10 +99,10 @@ def maintain_weekly_sales(
 
 
 def current_weekly_sales(spark: SparkSession, dims: StarTables, output: str, year: int) -> DataFrame:
-    """The dense report as maintained so far: zero rows plus each key's latest totals."""
-    log = spark.read.parquet(output)
-    latest = F.row_number().over(Window.partitionBy(*REPORT_KEYS).orderBy(F.desc(BATCH)))
-    facts = log.withColumn("_n", latest).where(F.col("_n") == 1).select(*REPORT_COLUMNS)
+    """The dense report as maintained so far: zero rows plus the newest snapshot's totals."""
+    snapshots = spark.read.parquet(output)
+    newest = snapshots.select(F.max(BATCH)).scalar()
+    facts = snapshots.where(F.col(BATCH) == newest).select(*REPORT_COLUMNS)
     days = kept_days(dims.calendar, year)
     products = product_dim(dims.products).select(*PRODUCT_ATTRS).distinct()
     channels = store_dim(dims.stores).select("channel").distinct()
