@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillroll.operators import merge
+from tillroll.operators.history import write_sales_history
 from tillroll.operators.matching import kept_days
 from tillroll.operators.report import weekly_sales
 from tillroll.sources.drops import well_formed_sales
@@ -121,3 +122,16 @@ def test_report_rerun_for_one_week_leaves_the_others(spark, data_dir, scratch):
     others = {f: m for f, m in before.items() if "weekNumber=1/" not in f}
     assert others and all(after.get(f) == m for f, m in others.items())
     assert not {f for f in before if "weekNumber=1/" in f} & set(after)
+
+
+def test_history_rebuilds_past_states_and_reruns_change_nothing(spark, data_dir, scratch):
+    sales, drops = read_table(spark, f"{data_dir}/sf0.001", "sale_records"), read_drops(spark, f"{data_dir}/sf0.001")
+    rows = write_sales_history(sales, drops, f"{scratch}/history").checkpoint()
+    again = write_sales_history(sales, drops, f"{scratch}/history")
+    assert again.count() == rows.count() and again.exceptAll(rows).isEmpty()
+    times = [r[0] for r in drops.select("arrived_at").distinct().orderBy("arrived_at").collect()]
+    for time in (times[0], times[-1]):
+        valid = rows.where((F.col("validFrom").isNull() | (F.col("validFrom") <= time)) & (F.col("validTo").isNull() | (F.col("validTo") > time)))
+        merged = merge.merge_sales(sales, merge.latest_versions(well_formed_sales(drops.where(F.col("arrived_at") <= time))))
+        assert valid.count() == merged.count()
+        assert valid.select(*merged.columns).exceptAll(merged).isEmpty()

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tillroll.models.forecast import forecast_units
 from tillroll.models.returns import return_propensity
 from tillroll.models.stores import fit_store_clusters
+from tillroll.operators.assortment import store_assortment_recommendations
+from tillroll.operators.matching import kept_days, matched_sales
 from tillroll.operators.report import weekly_sales_all_years, weekly_sales_per_store
 from tillroll.sources.tables import SCHEMAS, StarTables, read_star
 
@@ -65,3 +67,15 @@ def test_forecast_backtest_beats_last_years_week(spark, data_dir):
     error = sum(abs(r["forecastUnits"] - r["actual"]) for r in both) / len(both)
     assert error < sum(abs(r["last"] - r["actual"]) for r in both) / len(both)
     assert error < sum(abs(r["actual"]) for r in both) / len(both)
+
+
+def test_recommendations_are_unsold_and_popular_among_similar_stores(spark, data_dir):
+    t = read_star(spark, f"{data_dir}/sf0.01")
+    rows = store_assortment_recommendations(t, 2018, k=5).collect()
+    sales = matched_sales(t, kept_days(t.calendar, 2018), sale_cols=[], day_cols=[], store_cols=[], product_cols=[])
+    sold = {tuple(r) for r in sales.select("storeId", "productId").distinct().collect()}
+    for r in rows:
+        assert (r["storeId"], r["productId"]) not in sold and r["netSalesPerStore"] > 0
+        assert any((s, r["productId"]) in sold for s in {s for s, _ in sold} - {r["storeId"]})
+    assert rows and all(1 <= r["rank"] <= 5 for r in rows)
+    assert len({(r["storeId"], r["rank"]) for r in rows}) == len(rows)

@@ -69,10 +69,11 @@ def with_block(df: DataFrame, bits: int) -> DataFrame:
     return df.withColumn(f"{BLOCK}{bits}", F.shiftright(F.col("saleId"), bits))
 
 
-def _write_blocks(df: DataFrame, path: str, mode: str, bits: int) -> None:
+def write_blocks(df: DataFrame, path: str, mode: str, bits: int) -> None:
+    """Write rows with a sale id partitioned by its block; ``overwrite`` replaces only blocks with rows in ``df``."""
     share = F.when(F.col("saleId").isNull(), F.pmod(F.xxhash64(*SALE_COLUMNS[1:]), F.lit(NULL_ID_TASKS)))
     writer = (
-        with_block(df.select(*SALE_COLUMNS), bits)
+        with_block(df, bits)
         .repartition(f"{BLOCK}{bits}", share)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
@@ -83,7 +84,7 @@ def _write_blocks(df: DataFrame, path: str, mode: str, bits: int) -> None:
 
 def write_sales_table(sales: DataFrame, path: str, bits: int | None = None) -> None:
     """Create a block-partitioned sales table at ``path`` (fails if it exists)."""
-    _write_blocks(sales, path, "errorifexists", block_bits(sales) if bits is None else bits)
+    write_blocks(sales.select(*SALE_COLUMNS), path, "errorifexists", block_bits(sales) if bits is None else bits)
 
 
 def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
@@ -124,7 +125,7 @@ def upsert_sales_table(
         winners = latest_versions(well_formed_sales(drops)).checkpoint()
     current, bits = touched_blocks(spark, path, winners)
     merged = merge_sales(current, winners).checkpoint()
-    _write_blocks(merged, path, "overwrite", bits)
+    write_blocks(merged, path, "overwrite", bits)
     return winners
 
 

@@ -74,6 +74,12 @@ STATEMENTS = {
     "sales_drop_quarantine": ("sales_drop_quarantine.sql", "drop_lines.sql", {}),
     "drop_arrival_lag": ("drop_arrival_lag.sql", "drop_lines.sql", {}),
     "sales_drop_upsert": ("sales_drop_upsert.sql", "drop_lines.sql", {}),
+    "sales_mart": ("sales_mart.sql", None, {}),
+    "sales_history": ("sales_history.sql", "drop_lines.sql", {}),
+    "weekly_sales_restatements": ("weekly_sales_restatements.sql", "drop_lines.sql", {}),
+    "orphan_product_matches": ("orphan_product_matches.sql", None, {}),
+    "product_abc_classes": ("product_abc_classes.sql", "reporting_days.sql", {"year": 2018}),
+    "price_elasticity": ("price_elasticity.sql", "reporting_days.sql", {"year": 2018}),
     "weekly_sales_incremental": ("weekly_sales_incremental.sql", "drop_lines.sql", {"year": 2018}),
 }
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import zero_fill as zero_fill_columns
 from tillroll.operators import calendar as cal
-from tillroll.operators import merge, quality, report, sale_metrics, trends
+from tillroll.operators import assortment, history, mart, merge, quality, report, sale_metrics, trends
 from tillroll.operators.densify import dense_grid as build_dense_grid
 from tillroll.operators.densify import left_join_sales as attach_sales
 from tillroll.operators.matching import kept_days_all_years
@@ -415,6 +415,45 @@ def sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quarantine_sales(_star(spark, folder), f"{work_folder(spark, 'sales_quarantine')}/sales")
 
 
+def sales_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every sale with its period of validity, written and read back."""
+    path = f"{work_folder(spark, 'sales_history')}/history"
+    return history.write_sales_history(read_table(spark, folder, SALES), read_drops(spark, folder), path)
+
+
+def weekly_sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly totals as they stood after every drop arrival."""
+    return history.weekly_sales_restatements(_star(spark, folder), read_drops(spark, folder))
+
+
+# The analysts' table and assortment questions.
+
+
+def sales_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sale once with its date and unambiguous attributes, written and read back."""
+    return mart.write_sales_mart(_star(spark, folder), f"{work_folder(spark, 'sales_mart')}/mart")
+
+
+def orphan_product_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The known product that each unknown product id most likely means."""
+    return assortment.orphan_product_matches(_star(spark, folder))
+
+
+def product_abc_classes(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Products classed by their part in the year's net sales."""
+    return assortment.product_abc_classes(_star(spark, folder), year)
+
+
+def price_elasticity(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Reaction of weekly units to prices per division and category."""
+    return assortment.price_elasticity(_star(spark, folder), year)
+
+
+def store_assortment_recommendations(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Products that a store does not sell but similar stores sell well."""
+    return assortment.store_assortment_recommendations(_star(spark, folder), year)
+
+
 # Models.
 
 
