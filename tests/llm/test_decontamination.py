@@ -35,6 +35,14 @@ def test_finds_what_alignment_finds(spark, make_docs):
     assert clean == {d for d, _ in rows} - {d for d, _ in want}
 
 
+def test_added_and_missing_words_are_tolerated(spark, make_docs):
+    item = [f"w{i}" for i in range(30)]
+    rows = [(1, item[:10] + ["new", "words"] + item[10:]), (2, item[:14] + item[16:]), (3, item[:12] + ["x"] * 60 + item[12:])]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontamination.contaminated(make_docs(*((i, " ".join(["a", *t, "b"])) for i, t in rows)), benchmark)
+    assert {r["doc_id"]: round(r["overlap"], 2) for r in found.collect()} == {1: 1.0, 2: 0.93}
+
+
 def test_odd_rows(spark, make_docs):
     text = "Él vio la CASA, y luego el río"
     docs = make_docs((1, None), (2, ""), (3, f"Dijo: {text.lower()}!"), (3, text.upper()), (4, "la casa"))

@@ -4,7 +4,8 @@ A spaced seed is a fixed mask over a few words in a row that looks at some of
 them and passes over the others, so a changed word there does not hide a match.
 The seeds of all benchmark items are looked up at every word of every document.
 Around a hit the item is laid over the document word by word, and the document
-counts as contaminated if enough words agree; changed words are tolerated.
+counts as contaminated if enough words agree; changed words are tolerated, and
+so are a few added or missing ones, behind which the rest agrees again.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from tillroll.llm.texts import PLAIN, slices, windows, word_hashes
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 5, 7))
 #: Share of an item's words that must agree.
 OVERLAP = 0.8
+#: Positions of an item that differ by at most this many words are one occurrence.
+SHIFT = 8
 #: Items go out to the executors in blocks of about this many characters; each block is one pass.
 BLOCK_CHARS = 4 << 20
 _FILTER_BITS = 22
@@ -55,7 +58,7 @@ def seeds(items: list, texts: list[str | None]) -> Seeds:
 
 
 def overlaps(texts: pa.Array, index: Seeds) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, item, share of the item's words that agree) for the best position of each hit item."""
+    """(text, item, share of the item's words that agree) for the best occurrence of each hit item."""
     words, at = word_hashes(texts, PLAIN)
     if not len(index.keys) or not len(words):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
@@ -71,15 +74,19 @@ def overlaps(texts: pa.Array, index: Seeds) -> tuple[np.ndarray, np.ndarray, np.
         place = index.places[np.repeat(low, count) + np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)]
         item = np.searchsorted(index.at, place, "right") - 1
         # Where the item's first word would lie; it can be before the text.
-        hits.append(np.stack((item, where[each] - (place - index.at[item]), np.searchsorted(at, where[each], "right") - 1)))
-    item, start, text = np.unique(np.concatenate(hits, axis=1), axis=1)
+        hits.append(np.stack((np.searchsorted(at, where[each], "right") - 1, item, where[each] - (place - index.at[item]))))
+    text, item, start = np.unique(np.concatenate(hits, axis=1), axis=1)
     sizes = np.diff(index.at)[item]
     pair = np.repeat(np.arange(len(item)), sizes)
     step = np.arange(len(pair)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     place = start[pair] + step
     inside = (place >= at[text[pair]]) & (place < at[text[pair] + 1])
     same = inside & (words[np.where(inside, place, 0)] == index.words[index.at[item[pair]] + step])
-    share = np.bincount(pair[same], minlength=len(item)) / np.maximum(sizes, 1)
+    new = (np.diff(text, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0) | (np.diff(start, prepend=0) > SHIFT)
+    occurrence = np.cumsum(new) - 1
+    agreed = np.unique(np.stack((occurrence[pair[same]], step[same])), axis=1)[0]
+    text, item = text[new], item[new]
+    share = np.bincount(agreed, minlength=len(item)) / np.maximum(np.diff(index.at)[item], 1)
     order = np.lexsort((-share, item, text))
     item, text, share = item[order], text[order], share[order]
     best = np.append(True, (item[1:] != item[:-1]) | (text[1:] != text[:-1])) if len(item) else np.zeros(0, bool)
