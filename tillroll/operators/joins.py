@@ -1,8 +1,7 @@
 """Size-checked broadcast joins.
 
 A dimension is broadcast only after a count proves it has at most
-``max_rows`` rows. Several sides of one query are counted in a single job; a
-single side is counted with a limit, reading at most ``max_rows + 1`` rows.
+``max_rows`` rows. Several sides of one query are counted in a single job.
 Beyond the bound the join is left to Spark: a shuffled sort-merge join, which
 adaptive execution may still turn into a broadcast join at run time and whose
 skewed partitions it splits.
@@ -21,8 +20,8 @@ BROADCAST_MAX_ROWS = 500_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True if ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True if ``df`` has at most ``max_rows`` rows; every task sends one count."""
+    return df.count() <= max_rows
 
 
 def small_sides(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[bool]:

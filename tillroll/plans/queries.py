@@ -15,6 +15,7 @@ from tillroll.operators import calendar as cal
 from tillroll.operators import assortment, history, mart, merge, quality, report, sale_metrics, trends
 from tillroll.operators.densify import dense_grid as build_dense_grid
 from tillroll.operators.densify import left_join_sales as attach_sales
+from tillroll.operators.joins import maybe_broadcast
 from tillroll.operators.matching import kept_days_all_years
 from tillroll.operators.matching import rename_keys as rename_dimension_keys
 from tillroll.session import work_folder
@@ -115,7 +116,8 @@ def left_join_sales(
     """The day-level grid of one week with its sales attached."""
     t = _star(spark, folder)
     grid = build_dense_grid(t.calendar, t.products, t.stores, year, week)
-    return attach_sales(grid, t.sales)
+    days, _ = maybe_broadcast(cal.reporting_calendar(t.calendar, year, week).select("dateId").distinct())
+    return attach_sales(grid, t.sales.join(days, "dateId", "left_semi"))
 
 
 # The weekly report and its variants.
