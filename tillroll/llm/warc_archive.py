@@ -90,6 +90,8 @@ def _digest(payload: bytes) -> str:
 
 
 def _storage(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI as Spark writes it, and the path inside it."""
+    uri = re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "/", uri))
     return fs.FileSystem.from_uri(uri) if re.match(r"\w+:", uri) else (fs.LocalFileSystem(), uri)
 
 
