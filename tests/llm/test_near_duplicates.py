@@ -68,5 +68,17 @@ def test_one_document_of_each_class_stays(make_docs):
     long = " ".join(f"w{i}" for i in range(100))
     docs = make_docs((5, long), (3, long + " more"), (3, long + " more"), (9, "other text"), (None, long), (None, None))
     kept = near.keep_one_of_each(docs).collect()
-    assert sorted(r["doc_id"] for r in kept) == [3, 9]
+    assert len(kept) == 3 and {r["doc_id"] for r in kept} == {3, 9, None}
     assert near.keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_never_displace_others(make_docs):
+    # Made-up texts; the number that stands for a missing id must not matter, whichever sign it has.
+    texts = [" ".join(f"t{k}w{i}" for i in range(60)) for k in range(12)] + [""]
+    docs = make_docs(*((k, t) for k, t in enumerate(texts)), *((None, t) for t in texts for _ in range(2)))
+    assert sorted(r["doc_id"] for r in near.keep_one_of_each(docs).collect()) == list(range(len(texts)))
+    assert all(r["class_id"] in range(len(texts)) for r in near.near_duplicate_classes(docs).collect())
+    unnamed = make_docs(*((None, t) for t in texts for _ in range(2)), (None, texts[0] + " more"))
+    kept = near.keep_one_of_each(unnamed).collect()
+    assert len(kept) == len(texts) and {r["text"] for r in kept} - {texts[0] + " more"} >= set(texts[1:])
+    assert {r["class_id"] for r in near.near_duplicate_classes(unnamed).collect()} == {None}

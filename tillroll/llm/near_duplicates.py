@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.texts import mix, slices, windows, word_hashes
@@ -146,6 +146,18 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader")).distinct()
 
 
+def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` whose shingles are similar enough."""
+    common = F.size(F.array_intersect("shingles", "others"))
+    return (
+        pairs.join(sets.select("node", "shingles"), "node")
+        .join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("others")), "leader")
+        # common / (both - common) >= SIMILARITY
+        .where(common * (1 + SIMILARITY) >= SIMILARITY * (F.size("shingles") + F.size("others")))
+        .select("node", "leader")
+    )
+
+
 def _components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach (``node``, ``class_id``).
 
@@ -171,52 +183,64 @@ def _components(links: DataFrame) -> DataFrame:
             return classes
 
 
-def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``class_id`` of every document; the class is its smallest ``doc_id``.
+def _row_key(doc_id: str, digest: str = "digest") -> Column:
+    """A row's ``doc_id``, or a number from the text's digest where it is null."""
+    return F.coalesce(F.col(doc_id).cast("long"), F.xxhash64(digest))
 
-    Equal texts share a class. Different texts are linked if the weighted
-    Jaccard similarity of their five-word shingles is at least 0.8, and links
-    join classes. A null text counts as empty; texts without words are only
-    alike if they are equal. Rows that share a ``doc_id`` are one document and
-    share a class; a null ``doc_id`` stays null and takes a class by its text.
-    Further columns are ignored; an empty table gives an empty result.
+
+def _digest() -> Column:
+    return F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+
+
+def _grouped_texts(docs: DataFrame) -> DataFrame:
+    """Every different text as ``digest``, with its group of near duplicates and the group's first row.
+
+    ``first`` has the smallest ``doc_id`` of the group and the digest of a text
+    with it; the id is null only if no row of the group has one.
     """
-    text = F.coalesce("text", F.lit(""))
-    digest = F.md5(text.cast("binary"))
-    node = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text))
     folder = work_folder(docs.sparkSession, "near_duplicates")
-    signed = docs.select(node.alias("node"), digest.alias("digest"), text.alias("text"))
+    signed = docs.select(F.col("doc_id").cast("long").alias("node"), _digest().alias("digest"), F.coalesce("text", F.lit("")).alias("text"))
     signed.mapInArrow(_bands, "node long, digest string, bands array<long>").write.parquet(f"{folder}/signatures")
     signatures = docs.sparkSession.read.parquet(f"{folder}/signatures")
-    # One node for each text: the smallest id of its copies.
-    texts = signatures.groupBy("digest").agg(F.min(F.struct("node", "bands")).alias("first"))
-    texts = texts.select("digest", "first.*").checkpoint()
+    # One node for each text: the smallest id of its copies, if any has one.
+    texts = signatures.groupBy("digest").agg(F.min("node").alias("id"), F.first("bands").alias("bands"))
+    texts = texts.select("digest", "id", _row_key("id").alias("node"), "bands").checkpoint()
     pairs = _candidates(texts).checkpoint()
 
     wanted = pairs.select("node").unionAll(pairs.select("leader")).distinct()
-    sets = signed.select("node", "text").join(wanted, "node", "left_semi").mapInArrow(
+    sets = signed.select(_row_key("node").alias("node"), "text").join(wanted, "node", "left_semi").mapInArrow(
         _shingle_sets, "node long, shingles array<int>"
     )
     sets = sets.checkpoint()
-    common = F.size(F.array_intersect("shingles", "others"))
-    links = (
-        pairs.join(sets, "node")
-        .join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("others")), "leader")
-        # common / (both - common) >= SIMILARITY
-        .where(common * (1 + SIMILARITY) >= SIMILARITY * (F.size("shingles") + F.size("others")))
-        .select("node", "leader")
-    )
-    classes = _components(links)
-    by_text = texts.select("digest", "node").join(classes, "node", "left")
-    by_text = by_text.select("digest", F.coalesce("class_id", "node").alias("class_id"))
-    return docs.select("doc_id", digest.alias("digest")).join(by_text, "digest").select("doc_id", "class_id")
+    classes = _components(_alike(pairs, sets))
+    grouped = texts.select("digest", "id", "node").join(classes, "node", "left")
+    grouped = grouped.select("digest", "id", F.coalesce("class_id", "node").alias("group")).checkpoint()
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest")).alias("first")
+    return grouped.select("digest", "group").join(grouped.groupBy("group").agg(first), "group")
+
+
+def near_duplicate_classes(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``class_id`` of every document; the class is its smallest ``doc_id``.
+
+    Equal texts share a class. Different texts are linked if the weighted
+    Jaccard similarity of their five-word shingles is at least 0.8, and links
+    join classes. A null text counts as empty; texts without words are only
+    alike if they are equal. Rows that share a ``doc_id`` are one document and
+    share a class; a null ``doc_id`` stays null and takes a class by its text,
+    which is null too if no document like it has an id. Further columns are
+    ignored; an empty table gives an empty result.
+    """
+    classes = _grouped_texts(docs).select("digest", F.col("first.id").alias("class_id"))
+    return docs.select("doc_id", _digest().alias("digest")).join(classes, "digest").select("doc_id", "class_id")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate class: the one with the smallest ``doc_id``.
 
-    Of rows that share this id one stays. Rows without an id stay only if no
-    document with an id is like them.
+    Of rows that share this id one stays. Where no row of a class has an id, one
+    of them stays as well.
     """
-    classes = near_duplicate_classes(docs).where(F.col("doc_id").isNotNull() & (F.col("doc_id") == F.col("class_id")))
-    return docs.join(classes.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    first = _grouped_texts(docs).select("first.*").distinct()
+    first = first.select(F.col("digest").alias("_digest"), _row_key("id").alias("_key"))
+    rows = docs.withColumn("_digest", _digest()).withColumn("_key", _row_key("doc_id", "_digest"))
+    return rows.join(first, ["_key", "_digest"], "left_semi").dropDuplicates(["_key", "_digest"]).select(docs.columns)
