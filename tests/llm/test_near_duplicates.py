@@ -82,3 +82,13 @@ def test_rows_without_an_id_never_displace_others(make_docs):
     kept = near.keep_one_of_each(unnamed).collect()
     assert len(kept) == len(texts) and {r["text"] for r in kept} - {texts[0] + " more"} >= set(texts[1:])
     assert {r["class_id"] for r in near.near_duplicate_classes(unnamed).collect()} == {None}
+
+
+def test_links_inside_a_large_template_group_are_found(make_docs):
+    # Made-up letters from one template: 0.79 alike, and 0.82 if they are of the same pair.
+    template = " ".join(f"w{i}" for i in range(164))
+    own = lambda name, n: " ".join(f"{name}_{i}" for i in range(n))
+    rows = [(i, f"{template} {own(f'p{i // 2}', 3)} {own(f'd{i}', 18)}") for i in range(4000)]
+    assert similarity(bag(rows[0][1]), bag(rows[2][1])) < 0.8 < similarity(bag(rows[0][1]), bag(rows[1][1]))
+    found = near.near_duplicate_classes(make_docs(*rows)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(4000)}

@@ -8,7 +8,9 @@ form a class.
 
 No step puts a whole group into one task or pairs all its members: exact copies
 are one node from the start, and in each bucket the members are compared with
-two leaders, one of them the member that most others resemble.
+two leaders, one of them the member that most others resemble. Where that
+leaves a bucket in several classes, an exact similarity join over rare shingles
+finds the links between them.
 """
 
 from __future__ import annotations
@@ -128,11 +130,15 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs (``node``, ``leader``) that share a band, from nodes with their band keys."""
+def _buckets(nodes: DataFrame) -> DataFrame:
+    """``band``, ``node`` and the number of ``members`` of all bands that several nodes share."""
     members = nodes.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    members = members.join(shared, "band").checkpoint()
+    return members.join(shared, "band").checkpoint()
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs (``node``, ``leader``) of each bucket's members with its two leaders."""
     # Of the documents in a bucket, the one that meets most others over all its bands is
     # the likeliest origin of the rest.
     standing = members.groupBy("node").agg(F.sum("members").alias("standing"))
@@ -158,6 +164,47 @@ def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _unresolved(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``node`` and ``class_id`` of all members of buckets that hold more than one class."""
+    # Of two members each is the other's leader.
+    named = members.where("members > 2").join(classes, "node", "left")
+    named = named.select("band", "node", F.coalesce("class_id", "node").alias("class_id"))
+    mixed = named.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
+    return named.join(mixed, "band", "left_semi").select("node", "class_id").distinct()
+
+
+def _across_classes(sets: DataFrame) -> DataFrame:
+    """All pairs (``node``, ``leader``) of different classes that can be similar enough, and few others.
+
+    Each text's shingles are ordered from rare to common. ``rest`` counts those
+    from a shingle on, so the first one that two texts share bounds their
+    overlap; only shingles early enough for ``SIMILARITY`` are looked up. Rows of
+    a shingle's largest class are joined with those of other classes only.
+    """
+    words = sets.select("set", "node", "class_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counts = words.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    ordered = words.join(counts, "shingle").groupBy("set", "node", "class_id", "size").agg(
+        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared")
+    )
+    early = ordered.select("node", "class_id", "size", F.size("shared").alias("all"), F.posexplode("shared").alias("at", "entry"))
+    early = early.select("node", "class_id", "size", (F.col("all") - F.col("at")).alias("rest"), "entry.shingle")
+    early = early.where(F.col("rest") >= SIMILARITY * F.col("size") - 1e-6)
+    kinds = early.groupBy("shingle", "class_id").agg(F.count("*").alias("rows"))
+    kinds = kinds.groupBy("shingle").agg(F.count("*").alias("classes"), F.max(F.struct("rows", "class_id")).alias("largest"))
+    early = early.join(kinds.where("classes > 1"), "shingle")
+    early = early.withColumn("aside", F.col("class_id") != F.col("largest.class_id")).drop("classes", "largest").checkpoint()
+    # The shorter text of a pair shares more of its shingles than the longer one.
+    short = early.where(F.col("rest") * (1 + SIMILARITY) >= 2 * SIMILARITY * F.col("size") - 1e-6).alias("a")
+    long = early.alias("b")
+    fits = (
+        (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class_id") != F.col("b.class_id")) & (F.col("a.size") <= F.col("b.size"))
+        & (F.least("a.rest", "b.rest") * (1 + SIMILARITY) >= SIMILARITY * (F.col("a.size") + F.col("b.size")) - 1e-6)
+    )
+    pairs = short.where("aside").join(long, fits).select("a.node", F.col("b.node").alias("leader"))
+    pairs = pairs.unionAll(short.where("not aside").join(long.where("aside"), fits).select("a.node", F.col("b.node").alias("leader")))
+    return pairs.select(F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader")).distinct()
+
+
 def _components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach (``node``, ``class_id``).
 
@@ -205,14 +252,21 @@ def _grouped_texts(docs: DataFrame) -> DataFrame:
     # One node for each text: the smallest id of its copies, if any has one.
     texts = signatures.groupBy("digest").agg(F.min("node").alias("id"), F.first("bands").alias("bands"))
     texts = texts.select("digest", "id", _row_key("id").alias("node"), "bands").checkpoint()
-    pairs = _candidates(texts).checkpoint()
+    members = _buckets(texts)
+    pairs = _candidates(members).checkpoint()
 
     wanted = pairs.select("node").unionAll(pairs.select("leader")).distinct()
     sets = signed.select(_row_key("node").alias("node"), "text").join(wanted, "node", "left_semi").mapInArrow(
         _shingle_sets, "node long, shingles array<int>"
     )
-    sets = sets.checkpoint()
-    classes = _components(_alike(pairs, sets))
+    sets = sets.withColumn("set", F.monotonically_increasing_id()).checkpoint()
+    links = _alike(pairs, sets).checkpoint()
+    classes = _components(links)
+    unresolved = _unresolved(members, classes).checkpoint()
+    if not unresolved.isEmpty():
+        more = _alike(_across_classes(sets.join(unresolved, "node")), sets).checkpoint()
+        if not more.isEmpty():
+            classes = _components(links.unionAll(more))
     grouped = texts.select("digest", "id", "node").join(classes, "node", "left")
     grouped = grouped.select("digest", "id", F.coalesce("class_id", "node").alias("group")).checkpoint()
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest")).alias("first")
