@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.models.forecast import forecast_units
 from tillroll.models.returns import return_propensity
 from tillroll.models.stores import fit_store_clusters
+from tillroll.operators import assortment
 from tillroll.operators.assortment import store_assortment_recommendations
 from tillroll.operators.matching import kept_days, matched_sales
 from tillroll.operators.report import weekly_sales_all_years, weekly_sales_per_store
@@ -79,3 +80,19 @@ def test_recommendations_are_unsold_and_popular_among_similar_stores(spark, data
         assert any((s, r["productId"]) in sold for s in {s for s, _ in sold} - {r["storeId"]})
     assert rows and all(1 <= r["rank"] <= 5 for r in rows)
     assert len({(r["storeId"], r["rank"]) for r in rows}) == len(rows)
+
+
+def test_stores_with_wide_ranges_get_recommendations(spark, monkeypatch):
+    """Made-up sales: one store sells the 600 best products, the other one four more."""
+    clusters = spark.createDataFrame([(1, 0), (2, 0)], "storeId int, cluster int")
+    monkeypatch.setattr(assortment, "store_clusters", lambda tables, year: clusters)
+    days = spark.createDataFrame([(0, 1, 2018, 1)], SCHEMAS["calendar_days"])
+    products = spark.createDataFrame([(f"p{i:03}", "D", "G", "C") for i in range(604)], SCHEMAS["products"])
+    stores = spark.createDataFrame([(1, "Retail", "DE"), (2, "Retail", "DE")], SCHEMAS["stores"])
+    sold = [(store, i) for store in (1, 2) for i in range(600 if store == 1 else 604)]
+    sales = spark.createDataFrame(
+        [(n, 1000.0 - i, 1, store, 0, f"p{i:03}") for n, (store, i) in enumerate(sold)],
+        "saleId long, netSales double, salesUnits int, storeId int, dateId int, productId string",
+    )
+    rows = store_assortment_recommendations(StarTables(days, products, stores, sales), 2018, k=3).collect()
+    assert sorted((r["storeId"], r["rank"], r["productId"]) for r in rows) == [(1, 1, "p600"), (1, 2, "p601"), (1, 3, "p602")]

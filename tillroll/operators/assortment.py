@@ -79,12 +79,12 @@ def orphan_product_matches(tables: StarTables) -> DataFrame:
     )
 
 
-def store_assortment_recommendations(tables: StarTables, year: int, k: int = 10, pool: int = 500) -> DataFrame:
+def store_assortment_recommendations(tables: StarTables, year: int, k: int = 10) -> DataFrame:
     """Up to ``k`` products for each store that it does not sell but that similar stores sell well.
 
-    Similar stores are those of the same cluster (``store_clusters``). The best
-    ``pool`` products of a cluster by net sales per store are its candidates, and
-    a store gets the best of them that it has not sold in ``year``.
+    Similar stores are those of the same cluster (``store_clusters``). A store gets
+    the cluster's best products by net sales per store that it has not sold in
+    ``year``. If it sells n products, these are among the best n + ``k``.
     """
     clusters = store_clusters(tables, year).select("storeId", "cluster").checkpoint()
     m = matched_sales(tables, kept_days(tables.calendar, year), sale_cols=["netSales"], day_cols=[], store_cols=[], product_cols=[])
@@ -94,8 +94,11 @@ def store_assortment_recommendations(tables: StarTables, year: int, k: int = 10,
     popular = sold.join(side, "storeId").groupBy("cluster", "productId").agg(F.sum("_net").alias("_net"), F.count("*").alias("sellingStores"))
     popular = popular.join(sizes, "cluster").withColumn("netSalesPerStore", F.col("_net") / F.col("_stores"))
     best = Window.partitionBy("cluster").orderBy(F.desc("netSalesPerStore"), "productId")
-    candidates = popular.where("_net > 0").withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= pool)
-    offers = clusters.join(candidates, "cluster").join(sold, ["storeId", "productId"], "left_anti")
+    candidates = popular.where("_net > 0").withColumn("_place", F.row_number().over(best))
+    ranges = clusters.join(sold.groupBy("storeId").agg(F.count("*").alias("_n")), "storeId", "left")
+    places = F.explode(F.sequence(F.lit(1), (F.coalesce("_n", F.lit(0)) + k).cast("int")))
+    offers = ranges.select("storeId", "cluster", places.alias("_place")).join(candidates, ["cluster", "_place"])
+    offers = offers.join(sold, ["storeId", "productId"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("storeId").orderBy("_place"))
     return offers.withColumn("rank", rank).where(F.col("rank") <= k).select(
         "storeId", "cluster", "rank", "productId", "netSalesPerStore", "sellingStores"
