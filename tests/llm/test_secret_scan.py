@@ -36,3 +36,15 @@ def test_positions_masks_and_clean_texts(make_docs, forest):
     assert masked[5]["text"] == "token: [secret] secret=[secret]"
     assert all(masked[i]["text"] == texts[i] for i in (2, 3, 4))
     assert secret_scan.find_secrets(docs.limit(0), forest).count() == 0
+
+
+def test_assigned_values_of_any_length_and_characters(make_docs, forest):
+    # Made-up passwords: short, of letters only, and broken up by other signs.
+    texts = {
+        1: 'password = "Tr0ub4dor3"', 2: 'db_password: "qhzvkwpmx"', 3: "secret='p4$$w0rd!x&7'", 4: "PASSWORD=xK7#pq!2Lm\nnext",
+        5: "token = get_token() and key: value, password: string", 6: 'the key: open the door; {"key": "name"}',
+    }
+    masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(make_docs(*texts.items()), forest).collect()}
+    assert masked == texts | {
+        1: 'password = "[secret]"', 2: 'db_password: "[secret]"', 3: "secret='[secret]'", 4: "PASSWORD=[secret]\nnext"
+    }

@@ -1,10 +1,11 @@
 """Secrets in texts: candidate strings by pattern, false positives removed by a random forest.
 
 Any long run of letters and digits can be a credential, and most are not: they
-are hashes, file names, identifiers. The forest judges a candidate by its
-length, how often its characters change kind, how much of it is made of
-dictionary words, whether it is part of a path, and the words beside it. It is
-trained on labelled findings.
+are hashes, file names, identifiers. So can any value that is assigned to a
+password, secret, token or key, and many are code or prose. The forest judges a
+candidate by its length, how often its characters change kind, how much of it is
+made of dictionary words, whether it is part of a path, and the words beside it.
+It is trained on labelled findings.
 """
 
 from __future__ import annotations
@@ -23,6 +24,13 @@ from pyspark.sql import functions as F
 
 #: At least 16 characters of a credential's alphabet with a letter and a digit.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])(?=[0-9_+/-]*[A-Za-z])[A-Za-z0-9_+/-]{16,}+={0,2}")
+#: The value after such a name and a sign of assignment: up to the closing quote, or without quotes up to a
+#: space, the next parameter of an address, or the marks that end a sentence or a list.
+ASSIGNED = re.compile(
+    r"""(?i)(?:passw(?:or)?d|pwd|secret|token|key)["'`]?[ \t]*(?::=|=>|=|:)[ \t]*"""
+    r"""(?:"(?P<a>(?:\\.|[^"\\\n])+)"|'(?P<b>(?:\\.|[^'\\\n])+)'|["'`]?(?P<c>(?:(?!&\w+=|[,;.)\]}]{1,4}(?:\s|$))[^\s"'`<])+))"""
+)
+_PASSWORD = re.compile(r"""(?i)(?:passw(?:or)?d|pwd|secret)["'`]?[ \t]*(?::=|=>|=|:)[ \t]*["'`]?$""")
 #: How much text beside a candidate counts.
 CONTEXT = 48
 THRESHOLD = 0.5
@@ -57,7 +65,7 @@ def features(before: str, value: str, after: str) -> list[float]:
     attached = before[before.rfind(" ") + 1 :]
     return [
         min(len(value), 400),
-        (runs - 1) / (len(value) - 1),
+        (runs - 1) / max(1, len(value) - 1),
         covered / len(value),
         value.count("/") + value.count("-") + value.count("_"),
         float("/" in attached or "\\" in attached or re.match(r"\.\w{2,5}\b", after) is not None),
@@ -66,6 +74,9 @@ def features(before: str, value: str, after: str) -> list[float]:
         float(re.search(r"[=:]\s*[\"'`]?$", before) is not None),
         kinds.count("0") / len(value),
         float(kinds.count("A") > 0) + float(kinds.count("a") > 0),
+        float(_PASSWORD.search(before) is not None),
+        float(before[-1:] in ("\"", "'", "`")) + 2 * float(before[-1:] == "="),
+        sum(value.count(c) for c in " ()[]{}<>.") / len(value),
     ]
 
 
@@ -136,7 +147,8 @@ def example_findings(count: int = 6000, seed: int = 11) -> list[tuple[str, str,
     words = lambda n, sep: sep.join(rng.choices(DICTIONARY, k=n))
     plain = lambda: " ".join(pick("aeinorst", 2, 9) for _ in range(rng.randint(0, 6))) + " "
     secrets = [
-        lambda: (rng.choice(["token", "secret", "api_key", "apikey", "password", "auth_token", "client_secret", "access_key"])
+        # Words such as "page" and "order" can stand before any assignment.
+        lambda: (rng.choice(["", "", "", "page order "]) + rng.choice(["token", "secret", "api_key", "apikey", "password", "auth_token", "client_secret", "access_key"])
                  + rng.choice([" = \"", "=", ": ", "=\"", "': '", " := '"]), rng.choice([pick(hexed, 32, 64), pick(mixed, 20, 64), coded(30)]), "\""),
         lambda: (rng.choice(["Authorization: Bearer ", "bearer ", "auth: "]), pick(mixed + "_-", 24, 120), "\n"),
         lambda: ("", rng.choice(["AKIA" + pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 16, 16), "ghp_" + pick(mixed, 36, 36)]), " "),
@@ -151,10 +163,28 @@ def example_findings(count: int = 6000, seed: int = 11) -> list[tuple[str, str,
         lambda: ("", pick("aeinorst", 12, 25) + str(rng.randint(1, 99)), " "),
         lambda: (words(1, "") + "/", words(3, "/") + str(rng.randint(1, 2030)), " "),
     ]
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    typed = lambda: pick(letters + letters.upper(), 2, 8) + pick("0123456789", 1, 4) + pick(letters + "0123456789!$%&*#@?^~", 1, 8)
+    password = lambda: rng.choice(["password", "passwd", "db_password", "PASSWORD", "pwd", "secret"])
+    code = lambda: rng.choice([
+        words(2, "_") + "()", words(2, "."), f"{words(1, '')}[{words(1, '')}]", "os.environ.get(", "None", "null", "true", "string", f"${{{words(1, '')}}}",
+        f"<{words(2, ' ')}>", str(rng.randint(0, 9999)),
+    ])
+    assigned_secrets = [
+        lambda: (password() + rng.choice([" = \"", "=\"", "\": \"", ": \""]), rng.choice([typed(), pick(letters, 6, 15), pick(mixed + "!$%&*#@?^~-", 6, 24)]), "\""),
+        lambda: (password() + rng.choice(["=", ": "]), rng.choice([typed(), pick(mixed + "!$%*#@?^~-", 8, 24)]), rng.choice([" ", "\n"])),
+        lambda: (rng.choice(["token", "api_key", "access_key"]) + rng.choice([" = \"", "=\"", "\": \"", "="]), pick(mixed + "!$%*#@?^~-", 10, 24), "\""),
+    ]
+    assigned_others = [
+        lambda: (rng.choice([password(), "token", "key"]) + rng.choice([" = ", "=", ": "]), code(), rng.choice([" ", "\n", ")"])),
+        lambda: (rng.choice([password(), "token", "key"]) + ": ", rng.choice([words(1, ""), pick("aeinorst", 2, 9)]), " "),
+        lambda: (rng.choice(["token", "key"]) + rng.choice(["=\"", "\": \"", " = '"]), rng.choice([words(1, ""), words(2, "_"), pick("aeinorst", 2, 9)]), "\""),
+    ]
     made = []
     for i in range(count):
-        before, value, after = rng.choice(secrets if i % 2 else others)()
-        if len(value) >= 16:
+        assigned = i % 6 < 2
+        before, value, after = rng.choice((assigned_secrets if i % 2 else assigned_others) if assigned else (secrets if i % 2 else others))()
+        if assigned or len(value) >= 16:
             made.append(((plain() + before)[-CONTEXT:], value, after + plain(), i % 2))
     return made
 
@@ -165,14 +195,22 @@ def train(findings: list[tuple[str, str, str, int]]) -> Forest:
     return grow(rows, np.array([f[3] for f in findings], dtype=float))
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of every string that can be a secret, in order; they can overlap."""
+    return sorted({m.span() for m in CANDIDATE.finditer(text)} | {m.span(m.lastgroup) for m in ASSIGNED.finditer(text)})
+
+
 def _search(texts: list[str | None], forest: Forest) -> list[list[tuple[int, int, float]]]:
-    found = [(i, m) for i, text in enumerate(texts) if text for m in CANDIDATE.finditer(text)]
+    found = [(i, start, end) for i, text in enumerate(texts) if text for start, end in candidates(text)]
     spans: list[list[tuple[int, int, float]]] = [[] for _ in texts]
     if found:
-        rows = [features(texts[i][max(0, m.start() - CONTEXT) : m.start()], m[0], texts[i][m.end() : m.end() + CONTEXT]) for i, m in found]
-        for (i, m), score in zip(found, forest.score(np.array(rows)).tolist()):
+        rows = [features(texts[i][max(0, start - CONTEXT) : start], texts[i][start:end], texts[i][end : end + CONTEXT]) for i, start, end in found]
+        for (i, start, end), score in zip(found, forest.score(np.array(rows)).tolist()):
             if score >= THRESHOLD:
-                spans[i].append((m.start(), m.end(), score))
+                if spans[i] and start < spans[i][-1][1]:  # parts of one secret
+                    first, last, other = spans[i].pop()
+                    start, end, score = first, max(last, end), max(other, score)
+                spans[i].append((start, end, score))
     return spans
 
 
