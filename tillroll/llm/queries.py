@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import (
     decontamination,
+    fill_in_middle,
     language_id,
+    license_scan,
     mixture,
     near_duplicates,
     page_text,
@@ -102,3 +104,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, perplexity and the quality rules' verdict for every document."""
     return quality_rules.apply_rules(documents(spark, folder))
+
+
+def document_infills(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its form, where it is cut, and digests both ways."""
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return fill_in_middle.fill_in_middle(documents(spark, folder)).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"), digest(fill_in_middle.restore()).alias("restored_sha256"),
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    return license_scan.scan_licenses(documents(spark, folder)).drop("notices")
