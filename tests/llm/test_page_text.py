@@ -1,5 +1,7 @@
 """Main texts: gradients, accuracy on made-up pages set aside, and whole pages with odd markup."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -48,6 +50,34 @@ def test_blocks_of_odd_markup():
     assert [b.text for b in page_text.read_blocks(page)] == ["One & two three", "4 < 5 and more", "a < b", "x", "y", "last"]
 
 
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        ('<p>a</p><svg class="i"/><p>b</p><p>c</p>', ["a", "b", "c"]),
+        ('<p>a <svg viewBox="0 > 1"><title>no</title><text>no</text></svg> b</p>', ["a b"]),
+        ("<p>a<svg><path d='M0'/><p>b</p>", ["a", "b"]),
+        ("<title-card><p>a</p>b</title-card><style-guide>c</style-guide> d<title>no</title>", ["a", "bc d"]),
+        ("<script-loader>a</script-loader><script>'</scripts>'</script ><p>b", ["a", "b"]),
+        ("</p></div>a</b><p>b</div>c</p>", ["a", "b", "c"]),
+    ],
+)
+def test_nothing_is_lost_around_drawings_and_custom_elements(page, blocks):
+    assert [b.text for b in page_text.read_blocks(page)] == blocks
+
+
+def test_time_grows_with_the_page_only():
+    def seconds(n):
+        page = "<div>a" * n + "</p>b" * n
+        best = []
+        for _ in range(3):
+            start = time.perf_counter()
+            assert len(page_text.read_blocks(page)) == 2 * n
+            best.append(time.perf_counter() - start)
+        return min(best)
+
+    assert seconds(24_000) < 8 * seconds(6_000)
+
+
 def test_pages(spark, model):
     ship_package(spark)
     paragraphs = [f"Sentence {i} of the story, which is told at some length here." for i in range(4000)]

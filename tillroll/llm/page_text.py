@@ -13,6 +13,7 @@ import html
 import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,7 +26,7 @@ from tillroll.llm.texts import PLAIN, slices, word_hashes
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|template|noscript|svg|title|textarea)\b.*?(?:</(?P=raw)\b[^>]*(?:>|\Z)|\Z)
+      | <(?P<raw>script|style|template|noscript|title|textarea)(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])[^>]*(?:>|\Z)|\Z)
       | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)
       | <[!?/][^>]*(?:>|\Z)
       | (?P<text>[^<]+|<)""",
@@ -64,8 +65,9 @@ def read_blocks(page: str) -> list[Block]:
     """The page's texts between block-level tags, decoded, with single spaces."""
     blocks: list[Block] = []
     stack: list[tuple[str, list[int]]] = []
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
-    linked, link = 0, False
+    linked, link, drawing = 0, False, False
 
     def close() -> None:
         nonlocal linked
@@ -80,6 +82,8 @@ def read_blocks(page: str) -> list[Block]:
     for match in _TOKEN.finditer(page):
         text = match["text"]
         if text:
+            if drawing:
+                continue
             text = html.unescape(text) if "&" in text else text
             pieces.append(text)
             linked += len(text) * link
@@ -89,17 +93,23 @@ def read_blocks(page: str) -> list[Block]:
             link = not match["end"]
         elif tag == "br":
             pieces.append(" ")
+        elif tag == "svg":
+            drawing = not match["end"] and not match["more"].endswith("/")
         if tag not in BLOCKS:
             continue
         close()
+        drawing = False  # a block cannot stand in a drawing, so it ends one that was left open
         if match["end"]:
-            if any(tag == name for name, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            while opened[tag]:
+                name = stack.pop()[0]
+                opened[name] -= 1
+                if name == tag:
+                    break
             continue
         while stack and stack[-1][0] in _ENDS.get(tag, ()):
-            stack.pop()
+            opened[stack.pop()[0]] -= 1
         if tag != "hr":
+            opened[tag] += 1
             names = [w.lower() for m in _NAMES.finditer(match["more"]) for w in _NAME_WORD.findall(m[1])[:6]]
             stack.append((tag, [_hash(tag), *(_hash(f".{name}") for name in names)]))
     close()
