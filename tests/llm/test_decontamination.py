@@ -1,6 +1,9 @@
 """Decontamination against a brute-force alignment, with changed words and odd rows."""
 
 import random
+from itertools import combinations, product
+
+import pyarrow as pa
 
 from tillroll.llm import decontamination
 
@@ -31,8 +34,9 @@ def test_finds_what_alignment_finds(spark, make_docs):
     assert len(want) > 30 and found == want
     blocks = decontamination.contaminated(make_docs(*rows), benchmark, block_chars=200)
     assert {(r["doc_id"], r["item_id"]) for r in blocks.collect()} == want
-    clean = {r["doc_id"] for r in decontamination.without_benchmark(make_docs(*rows), benchmark).collect()}
-    assert clean == {d for d, _ in rows} - {d for d, _ in want}
+    for size in (decontamination.BLOCK_CHARS, 200):
+        clean = {r["doc_id"] for r in decontamination.without_benchmark(make_docs(*rows), benchmark, block_chars=size).collect()}
+        assert clean == {d for d, _ in rows} - {d for d, _ in want}
 
 
 def test_added_and_missing_words_are_tolerated(spark, make_docs):
@@ -43,11 +47,37 @@ def test_added_and_missing_words_are_tolerated(spark, make_docs):
     assert {r["doc_id"]: round(r["overlap"], 2) for r in found.collect()} == {1: 1.0, 2: 0.93}
 
 
+def test_no_pattern_of_changes_hides_an_item():
+    for size in range(5, 22):
+        item = [f"w{i}" for i in range(size)]
+        index = decontamination.seeds([0], [" ".join(item)])
+        # Up to sixteen words all patterns; beyond that, those with a change in every five words.
+        patterns = combinations(range(size), size // 5) if size < 17 else product(*(range(k, k + 5) for k in range(0, size - 4, 5)))
+        texts = [" ".join(["a", *("x" if i in changed else w for i, w in enumerate(item)), "b"]) for changed in patterns]
+        text, _, share = decontamination.overlaps(pa.array(texts), index)
+        assert text.tolist() == list(range(len(texts))) and (share == (size - size // 5) / size).all()
+
+
+def test_shortest_items_count_on_a_line_of_their_own(spark, make_docs):
+    benchmark = spark.createDataFrame([(n, " ".join("abcd"[:n])) for n in range(1, 5)], "item_id long, text string")
+    docs = make_docs((1, "x\n A, b!\nc"), (2, "a b c d"), (3, "a b c d e"), (4, "a\n\na"), (5, None))
+    found = decontamination.contaminated(docs.withColumnRenamed("lang", "found"), benchmark).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 2, 1.0), (2, 4, 1.0), (4, 1, 1.0)]
+    assert {r["doc_id"] for r in decontamination.without_benchmark(docs, benchmark).collect()} == {3, 5}
+
+
+def test_very_long_text(spark, make_docs):
+    item = " ".join(f"w{i}" for i in range(20))
+    docs = make_docs((1, "word " * 400_000 + item), (2, "word " * 400_000))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.contaminated(docs, benchmark).collect()] == [(1, 1, 1.0)]
+
+
 def test_odd_rows(spark, make_docs):
     text = "Él vio la CASA, y luego el río"
     docs = make_docs((1, None), (2, ""), (3, f"Dijo: {text.lower()}!"), (3, text.upper()), (4, "la casa"))
     benchmark = spark.createDataFrame([("a", text), ("a", text), ("b", None), ("c", "la casa"), (None, "")], "item_id string, text string")
-    assert [tuple(r) for r in decontamination.contaminated(docs, benchmark).collect()] == [(3, "a", 1.0)] * 2
-    assert decontamination.without_benchmark(docs, benchmark).count() == 3
+    assert sorted(tuple(r) for r in decontamination.contaminated(docs, benchmark).collect()) == [(3, "a", 1.0)] * 2 + [(4, "c", 1.0)]
+    assert decontamination.without_benchmark(docs, benchmark).count() == 2
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
     assert decontamination.without_benchmark(docs.limit(0), benchmark).count() == 0
