@@ -1,162 +1,270 @@
 """Quality rules: repetition and length limits, and n-gram perplexity within each language's usual range.
 
-Every language has a modified Kneser-Ney model over characters. Spark counts the
-n-grams of all documents; the model keeps them in sorted arrays. Case is folded
-and characters fall into 64 classes, so a language has at most 64**4 n-grams
-(usually a few hundred thousand) and its model is small enough for every task.
+Every language has a modified Kneser-Ney model over pairs of words, counted from
+all documents. The most frequent words are known by their hashes; all others of a
+language are equally likely where one of them stands. The pairs' counts are kept in sorted arrays of hashes, one for each range of hashes, and are never in
+one place: documents send their pairs to the ranges and get back the sum of the
+logarithms. Only the most frequent pairs, a fixed number, go out to all tasks.
 Texts whose perplexity lies far outside the range of their language are rejected:
-below it stand repeated phrases, above it noise.
+above it stands noise, below it boilerplate that repeats itself.
 """
 
 from __future__ import annotations
 
+import string
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import slices, utf8, windows, word_hashes
+from tillroll.llm.texts import mix, slices, utf8, windows, word_hashes
 from tillroll.session import work_folder
 
-ORDER, BITS = 4, 6
 MIN_WORDS, MAX_REPEATED = 50, 50
-#: The band reaches this many times the distance between the quartiles beyond them, and farther for
-#: short texts, whose means vary more: by SHORT divided by the root of their length.
-REACH, SHORT = 3.0, 1.0
-#: From this much above a language's mean log perplexity on, the other languages are tried too.
-FOREIGN = 0.25
-
-#: Character classes: 1 space, 2-27 letters, 28 digits, 29 sentence marks, 30 other marks, 32-63 all other scripts' bytes.
-_CLASS = np.zeros(256, dtype=np.uint32)
-_CLASS[[9, 10, 11, 12, 13, 32]] = 1
-_CLASS[33:127] = 30
-_CLASS[[ord(c) for c in ".,;:!?'\"-()"]] = 29
-_CLASS[48:58] = 28
-_CLASS[65:91] = _CLASS[97:123] = np.arange(2, 28)
-_CLASS[128:] = 32 + (np.arange(128, 256) & 31)
+#: So many (language, word) pairs are known by themselves, and so many word pairs are scored without a look-up.
+VOCABULARY, COMMON = 1 << 15, 1 << 18
+#: Words seen less often than this are never known by themselves.
+LEAST = 3
+#: Other languages are tried for a text of which less than this share are known words.
+FOREIGN = 0.5
+#: The band reaches this many times the distance from the median to the quartile beyond each quartile, and farther
+#: for short texts, whose means vary more: by SHORT divided by the root of their number of words.
+REACH, SHORT = 4.0, 2.0
+#: Below the band, texts are rejected if at least this share of their words stands in repeated windows.
+REPEATS = 0.1
+#: Text bytes whose pairs are counted together, and words of a range of hashes.
+SLICE, RANGE_WORDS = 16 << 20, 4 << 20
+
+#: Words are numbers: so many bits of the hash, or one of two marks, for rare words and for the beginning of a text.
+_BITS = 24
+_RARE, _START = 1 << _BITS, (1 << _BITS) + 1
+_WORD = _BITS + 1
+_MASK = (1 << _WORD) - 1
+_SPACE = np.zeros(256, dtype=bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
-_SCORES = (
-    "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "model string, log_perplexity double"
-)
+_ALONE = word_hashes(pa.array([a + b for a in string.punctuation for b in ("", *string.punctuation)]))[0]
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of all texts as numbers, and each text's first one plus their number."""
-    data, at = utf8(texts)
-    codes = _CLASS[data]
-    if len(codes) < ORDER:
-        return np.zeros(0, np.uint32), np.zeros(len(at), np.int64)
-    count = len(codes) - ORDER + 1
-    grams = np.zeros(count, dtype=np.uint32)
-    for i in range(ORDER):
-        grams = (grams << np.uint32(BITS)) | codes[i : i + count]
-    own = np.ones(count, dtype=bool)  # n-grams that reach into the next text are left out
-    for back in range(1, ORDER):
-        edge = at[1:-1] - back
-        own[edge[(edge >= 0) & (edge < count)]] = False
-    return grams[own], np.append(0, np.cumsum(own))[np.minimum(at, count)]
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """This task's n-gram counts by language."""
-    totals: dict[str | None, tuple[np.ndarray, np.ndarray]] = {}
-    for part in slices(batches, "text"):
-        grams, at = ngrams(part.column("text"))
-        langs = part.column("lang").to_pylist()
-        lang_of = {lang: i for i, lang in enumerate(dict.fromkeys(langs))}
-        lang = np.repeat([lang_of[x] for x in langs], np.diff(at))
-        for name, i in lang_of.items():
-            found, counts = np.unique(grams[lang == i], return_counts=True)
-            if name in totals:
-                found, place = np.unique(np.concatenate((totals[name][0], found)), return_inverse=True)
-                counts = np.bincount(place, weights=np.concatenate((totals[name][1], counts))).astype(np.int64)
-            totals[name] = found, counts
-    for name, (found, counts) in totals.items():
+class Words(NamedTuple):
+    """Languages with numbers from 1 on (0 for none and for rare ones), and which word numbers are frequent.
+
+    ``rare`` counts the different other words of each language.
+    """
+
+    languages: dict[str, int]
+    frequent: np.ndarray
+    rare: np.ndarray
+
+
+def _spoken(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``word_hashes`` without marks that stand alone, which would make tables look like easy prose."""
+    words, at = word_hashes(texts)
+    kept = ~np.isin(words, _ALONE)
+    return words[kept], np.append(0, np.cumsum(kept))[at]
+
+
+def _numbers(hashes: np.ndarray, language: np.ndarray) -> np.ndarray:
+    return (mix(hashes + language.astype(np.uint64)) >> np.uint64(64 - _BITS)).astype(np.int64)
+
+
+def _labels(part: pa.RecordBatch, languages: dict[str, int]) -> np.ndarray:
+    return np.array([languages.get(name, 0) for name in part.column("lang").to_pylist()], dtype=np.int64)
+
+
+def _cutoff(histogram: dict[int, int], most: int) -> int:
+    """The smallest count that at most ``most`` things reach."""
+    reached, last = 0, max(histogram, default=0) + 1
+    for count in sorted(histogram, reverse=True):
+        reached += histogram[count]
+        if reached > most:
+            break
+        last = count
+    return last
+
+
+def frequent_words(docs: DataFrame) -> tuple[Words, int]:
+    """The most frequent words of all documents, and the number of all words."""
+    # A number for a language fits into a byte; rarer languages share a model.
+    top = docs.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(255).collect()
+    languages = {row["lang"]: i + 1 for i, row in enumerate(top)}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, spoken = np.zeros(1 << _BITS, dtype=np.int32), np.zeros(1 << _BITS, dtype=np.uint8)
+        for part in slices(batches, "text"):
+            words, at = _spoken(part.column("text"))
+            language = np.repeat(_labels(part, languages), np.diff(at))
+            found, first, counts = np.unique(_numbers(words, language), return_index=True, return_counts=True)
+            total[found] += counts.astype(np.int32)
+            spoken[found] = np.maximum(spoken[found], language[first].astype(np.uint8))
+        found = np.flatnonzero(total)
         for i in range(0, len(found), 100_000):
-            grams = pa.array(found[i : i + 100_000].astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * len(grams), pa.string()), grams, pa.array(counts[i : i + 100_000])], ["lang", "gram", "count"]
-            )
+            some = found[i : i + 100_000]
+            columns = [some.astype(np.int32), total[some].astype(np.int64), spoken[some].astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["word", "count", "language"])
+
+    counted = docs.select("text", "lang").mapInArrow(count, "word int, count long, language int")
+    counted = counted.groupBy("word").agg(F.sum("count").alias("count"), F.max("language").alias("language")).checkpoint()
+    histogram = {row["count"]: row["words"] for row in counted.groupBy("count").agg(F.count("*").alias("words")).collect()}
+    known = F.col("count") >= max(LEAST, _cutoff(histogram, VOCABULARY))
+    frequent, rare = np.zeros(1 << _BITS, dtype=bool), np.ones(256)
+    frequent[counted.where(known).select("word").toArrow()["word"].to_numpy()] = True
+    for row in counted.where(~known).groupBy("language").agg(F.count("*").alias("words")).collect():
+        rare[row["language"]] = row["words"]
+    return Words(languages, np.packbits(frequent), rare), sum(count * words for count, words in histogram.items())
+
+
+def pairs(part: pa.RecordBatch, words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A number for each word with the one before it, the text of each, and the texts' languages.
+
+    The number holds language, earlier word and word. ``frequent`` is the
+    unpacked form of ``words.frequent``.
+    """
+    texts = part.column("text")
+    hashes, at = _spoken(texts)
+    sizes, language = np.diff(at), _labels(part, words.languages)
+    text = np.repeat(np.arange(len(texts)), sizes)
+    number = _numbers(hashes, language[text])
+    known = frequent[number]
+    share = np.bincount(text, weights=known, minlength=len(texts)) / np.maximum(sizes, 1)
+    odd = np.flatnonzero(share < FOREIGN)
+    own = np.isin(text, odd)
+    if own.any():  # a wrong label must not make a text look like noise
+        for other in range(len(words.languages) + 1):
+            tried = np.bincount(text[own], weights=frequent[_numbers(hashes[own], np.full(own.sum(), other))], minlength=len(texts))
+            better = tried / np.maximum(sizes, 1) > share
+            share, language = np.where(better, tried / np.maximum(sizes, 1), share), np.where(better, other, language)
+        number = _numbers(hashes, language[text])
+        known = frequent[number]
+    number = np.where(known, number, _RARE)
+    before = np.append(_START, number[:-1])[: len(number)]
+    before[at[:-1][sizes > 0]] = _START
+    return (language[text] << 2 * _WORD) | (before << _WORD) | number, text, language
+
+
+def _ranges(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the ``keys`` by range, and where each range begins in it."""
+    own = (mix(keys.astype(np.uint64)) % np.uint64(ranges)).astype(np.int64)
+    order = np.argsort(own, kind="stable")
+    return order, np.searchsorted(own[order], np.arange(ranges + 1))
+
+
+def count_pairs(docs: DataFrame, words: Words, ranges: int) -> DataFrame:
+    """One row for each range of hashes: ``keys``, its sorted different pairs, and their ``counts``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = np.unpackbits(words.frequent).astype(bool)
+        kept: list[np.ndarray] = []
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            keys, counts = np.unique(np.concatenate(kept), return_counts=True)
+            order, at = _ranges(keys, ranges)
+            own = [(i, order[at[i] : at[i + 1]]) for i in range(ranges) if at[i] < at[i + 1]]
+            columns = [pa.array([i for i, _ in own], pa.int32()), pa.array([keys[o].tobytes() for _, o in own], pa.binary()), pa.array([counts[o].astype(np.int64).tobytes() for _, o in own], pa.binary())]
+            kept.clear()
+            yield pa.RecordBatch.from_arrays(columns, ["range", "keys", "counts"])
+
+        size = 0
+        for part in slices(batches, "text"):
+            kept.append(pairs(part, words, frequent)[0])
+            size += part.column("text").nbytes
+            if size >= SLICE:
+                yield from packed()
+                size = 0
+        if kept:
+            yield from packed()
 
+    def merge(table: pa.Table) -> pa.Table:
+        keys, counts = (np.concatenate([np.frombuffer(b, np.int64) for b in table[c].to_pylist()]) for c in ("keys", "counts"))
+        keys, place = np.unique(keys, return_inverse=True)
+        totals = np.bincount(place, weights=counts).astype(np.int64)
+        return pa.table({"range": table["range"][:1], "keys": pa.array([keys.tobytes()], pa.binary()), "counts": pa.array([totals.tobytes()], pa.binary())})
 
-class Level(NamedTuple):
-    """N-grams of one length with their log probabilities, and contexts with their log back-off weights."""
+    schema = "range int, keys binary, counts binary"
+    return docs.select("text", "lang").mapInArrow(count, schema).groupBy("range").applyInArrow(merge, schema)
 
-    grams: np.ndarray
-    chances: np.ndarray
+
+class Model(NamedTuple):
+    """Modified Kneser-Ney: what is known of a pair's two words, and the counts of the most frequent pairs."""
+
+    discounts: np.ndarray  # for each language, what counts of 0, 1, 2 and more are lowered by
     contexts: np.ndarray
-    weights: np.ndarray
+    totals: np.ndarray
+    freed: np.ndarray
+    endings: np.ndarray
+    chances: np.ndarray
+    rare: np.ndarray
+    common: np.ndarray
+    counts: np.ndarray
 
+    def log_chances(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Log probability of each pair's word after the one before it; ``counts`` are the pairs' own.
 
-def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """Modified Kneser-Ney levels, shortest n-grams first, from the sorted longest ones with counts.
+        All rare words of a language are equally likely where one of them stands.
+        """
+        context = np.searchsorted(self.contexts, keys >> _WORD)
+        ending = np.searchsorted(self.endings, _ending(keys))
+        cut = self.discounts[keys >> 2 * _WORD, np.minimum(counts, 3)]
+        chances = np.log((counts - cut + self.freed[context] * self.chances[ending]) / self.totals[context])
+        rare = (keys & _MASK) == _RARE
+        chances[rare] -= np.log(self.rare[keys[rare] >> 2 * _WORD])
+        return chances
 
-    Shorter n-grams count in how many different ones they end. Counts of one,
-    two and more are lowered by discounts of their own, and what that frees goes
-    to the next shorter n-gram, at last to all character classes alike.
-    """
-    levels = [(grams.astype(np.uint32), counts.astype(np.float64))]
-    for length in range(ORDER - 1, 0, -1):
-        shorter, seen = np.unique(levels[0][0] & np.uint32((1 << BITS * length) - 1), return_counts=True)
-        levels.insert(0, (shorter, seen.astype(np.float64)))
-    made: list[Level] = []
-    for grams, counts in levels:
-        times = [max(1, int((counts == k).sum())) for k in (1, 2, 3, 4)]
-        y = times[0] / (times[0] + 2 * times[1])
-        cuts = np.clip([k - (k + 1) * y * times[k] / times[k - 1] for k in (1, 2, 3)], 0.1, [0.9, 1.8, 2.7])
-        cut = cuts[np.minimum(counts, 3).astype(int) - 1]
-        contexts, first = np.unique(grams >> np.uint32(BITS), return_index=True)
-        total, freed = np.add.reduceat(counts, first), np.add.reduceat(cut, first)
-        each = np.repeat(np.arange(len(contexts)), np.diff(np.append(first, len(grams))))
-        if made:
-            below = made[-1]
-            lower = np.exp(below.chances[np.searchsorted(below.grams, grams & np.uint32((1 << BITS * len(made)) - 1))])
-        else:
-            lower = 1 / (1 << BITS)
-        chances = (counts - cut) / total[each] + (freed / total)[each] * lower
-        made.append(Level(grams, np.log(chances), contexts, np.log(freed / total)))
-    return made
-
-
-def log_chances(levels: list[Level], grams: np.ndarray) -> np.ndarray:
-    """Log probability of each n-gram's last character after the ones before it."""
-    if not levels:
-        return np.full(len(grams), -BITS * np.log(2))
-    level, rest = levels[-1], levels[:-1]
-    at = np.minimum(np.searchsorted(level.grams, grams), len(level.grams) - 1)
-    found = level.grams[at] == grams
-    chances = level.chances[at]
-    if not found.all():
-        new = grams[~found]
-        context = new >> np.uint32(BITS)
-        at = np.minimum(np.searchsorted(level.contexts, context), len(level.contexts) - 1)
-        weight = np.where(level.contexts[at] == context, level.weights[at], 0.0)
-        chances[~found] = weight + log_chances(rest, new & np.uint32((1 << BITS * len(rest)) - 1))
-    return chances
-
-
-def learn(docs: DataFrame) -> dict[str, tuple[list[Level], float]]:
-    """A model for each ``lang`` from the n-grams of all documents, with its mean log perplexity.
-
-    Documents without a language share a model under the name ``""``.
+
+def _ending(keys: np.ndarray) -> np.ndarray:
+    return (keys >> 2 * _WORD << _WORD) | (keys & _MASK)
+
+
+def learn(grams: DataFrame, rare: np.ndarray) -> Model:
+    """The model of all counted pairs.
+
+    A word's chance without context is in how many different pairs it is the
+    second. Counts of one, two and more are lowered by discounts of their own for
+    each language, and what that frees goes to these chances.
     """
-    counted = docs.select("text", "lang").mapInArrow(_count, "lang string, gram int, count long")
-    counted = counted.groupBy(F.coalesce("lang", F.lit("")).alias("lang"), "gram").agg(F.sum("count").alias("count"))
-    table = counted.toArrow().sort_by([("lang", "ascending"), ("gram", "ascending")])
-    models = {}
-    names = np.array(table["lang"].to_pylist(), dtype=object)
-    for name in dict.fromkeys(names):
-        own = np.flatnonzero(names == name)
-        grams = table["gram"].to_numpy()[own].astype(np.uint32)
-        counts = table["count"].to_numpy()[own]
-        levels = kneser_ney(grams, counts)
-        models[name] = levels, -float(np.average(levels[-1].chances, weights=counts))
-    return models
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, counts in zip(*(([np.frombuffer(b, np.int64) for b in batch.column(c).to_pylist()]) for c in ("keys", "counts"))):
+                for kind, ids in (("context", keys >> _WORD), ("ending", _ending(keys)), ("count", counts)):
+                    found, place = np.unique(ids, return_inverse=True)
+                    sums = [np.bincount(place, weights=w, minlength=len(found)).astype(np.int64) for w in (counts, *(counts == k for k in (1, 2, 3, 4)), counts > 0)]
+                    columns = [pa.array([kind] * len(found), pa.string()), pa.array(found), *map(pa.array, sums)]
+                    yield pa.RecordBatch.from_arrays(columns, ["kind", "id", "total", "n1", "n2", "n3", "n4", "pairs"])
+
+    sums = ["total", "n1", "n2", "n3", "n4", "pairs"]
+    described = grams.mapInArrow(describe, f"kind string, id long, {', '.join(s + ' long' for s in sums)}")
+    # At most one context and one ending for each frequent word and each class of words in a language.
+    table = described.groupBy("kind", "id").agg(*(F.sum(s).alias(s) for s in sums)).toArrow().sort_by("id")
+    own = lambda kind: {c: table.filter(pc.equal(table["kind"], kind))[c].to_numpy() for c in ("id", *sums)}
+    context, ending, count = own("context"), own("ending"), own("count")
+
+    language = context["id"] >> _WORD
+    times = np.stack([np.bincount(language, weights=context[f"n{k}"], minlength=256) for k in (1, 2, 3, 4)]).clip(1)
+    y = times[0] / (times[0] + 2 * times[1])
+    cuts = np.stack([np.zeros(256), *(k - (k + 1) * y * times[k] / times[k - 1] for k in (1, 2, 3))], axis=1)
+    cuts = np.clip(cuts, [0, 0.1, 0.1, 0.1], [0, 0.9, 1.8, 2.7])
+    more = context["pairs"] - context["n1"] - context["n2"]
+    freed = (np.stack((context["n1"], context["n2"], more), axis=1) * cuts[language, 1:]).sum(axis=1)
+    different = np.bincount(ending["id"] >> _WORD, weights=ending["pairs"], minlength=256)
+    chances = ending["pairs"] / different[ending["id"] >> _WORD]
+
+    least = _cutoff(dict(zip(count["id"].tolist(), count["pairs"].tolist())), COMMON)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, counts = (np.concatenate([np.frombuffer(b, np.int64) for b in batch.column(c).to_pylist()]) for c in ("keys", "counts"))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[counts >= least]), pa.array(counts[counts >= least])], ["key", "count"])
+
+    common = grams.mapInArrow(choose, "key long, count long").toArrow().sort_by("key")
+    return Model(cuts, context["id"], context["total"].astype(float), freed, ending["id"], chances, rare, common["key"].to_numpy(), common["count"].to_numpy())
 
 
 def _repeated_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -180,42 +288,80 @@ def _repeated_lines(text: str | None) -> int:
     return len(lines) - len(set(lines))
 
 
-def measure(docs: DataFrame, models: dict[str, tuple[list[Level], float]]) -> DataFrame:
-    """The counts of each document and its log perplexity under the model of its language.
+def _measures(texts: pa.Array) -> list[np.ndarray]:
+    """The columns of ``_COUNTS`` for each text."""
+    data, at = utf8(texts)
+    per_text = lambda flags: np.diff(np.append(0, np.cumsum(flags))[at])
+    words, repeated = _repeated_words(texts)
+    lines = np.array([_repeated_lines(t) for t in texts.to_pylist()], dtype=np.int64)
+    return [words, per_text(~_SPACE[data] & ((data & 0xC0) != 0x80)), per_text(_SYMBOL[data]), lines, repeated]
+
 
-    If that is unusually high and another language's model fits better, the
-    label is taken as wrong and the other model counts. A text of fewer than
-    four bytes has no perplexity.
-    """
+def measure(docs: DataFrame, folder: str) -> DataFrame:
+    """``doc_id``, the counts, the model's ``language`` and the mean ``log_perplexity`` of every document.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            texts = part.column("text")
-            data, at = utf8(texts)
-            per_text = lambda flags: np.diff(np.append(0, np.cumsum(flags))[at])
-            words, repeated = _repeated_words(texts)
-            grams, grams_at = ngrams(texts)
-            names, means = [lang or "" for lang in part.column("lang").to_pylist()], []
-            for i in range(len(names)):
-                own = grams[grams_at[i] : grams_at[i + 1]]
-                if not len(own):
-                    means.append(None)
-                    continue
-                levels, usual = models[names[i]]
-                mean = -log_chances(levels, own).mean()
-                if mean > usual + FOREIGN:
-                    mean, names[i] = min((-log_chances(m, own).mean(), name) for name, (m, _) in models.items())
-                means.append(float(mean))
-            columns = [
-                words, per_text((_CLASS[data] != 1) & ((data & 0xC0) != 0x80)), per_text(_SYMBOL[data]),
-                np.array([_repeated_lines(t) for t in texts.to_pylist()]), repeated,
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns), pa.array(names, pa.string()), pa.array(means, pa.float64())],
-                [column.split()[0] for column in _SCORES.split(", ")],
-            )
-
-    return docs.select("doc_id", "text", "lang").mapInArrow(run, _SCORES)
+    A text without words has no perplexity. Intermediate tables go to ``folder``.
+    """
+    spark, doc_id = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
+    words, total = frequent_words(docs)
+    ranges = 1 + total // RANGE_WORDS
+    count_pairs(docs, words, ranges).write.parquet(f"{folder}/pairs")
+    grams = spark.read.parquet(f"{folder}/pairs")
+    model = learn(grams, words.rare)
+    counts = ", ".join(f"{c} long" for c in _COUNTS)
+    schema = f"slice long, place int, doc_id {doc_id}, {counts}, language int, scored long, known double, range int, keys binary, places binary"
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each document with the sum over common pairs, and for each slice and range the other pairs."""
+        frequent = np.unpackbits(words.frequent).astype(bool)
+        names = [column.strip().split()[0] for column in schema.split(", ")]
+        for part in slices(batches, "text", SLICE // 2):
+            own = uuid.uuid4().int >> 65
+            keys, text, language = pairs(part, words, frequent)
+            at = np.minimum(np.searchsorted(model.common, keys), max(0, len(model.common) - 1))
+            known = model.common[at] == keys if len(model.common) else np.zeros(len(keys), bool)
+            sums = np.bincount(text[known], weights=model.log_chances(keys[known], model.counts[at[known]]), minlength=len(part))
+            n, scored = len(part), np.bincount(text, minlength=len(part))
+            nulls = [pa.nulls(n, t) for t in (pa.int32(), pa.binary(), pa.binary())]
+            columns = [pa.array(np.full(n, own)), pa.array(np.arange(n, dtype=np.int32)), part.column("doc_id"), *map(pa.array, _measures(part.column("text")))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(language.astype(np.int32)), pa.array(scored), pa.array(sums), *nulls], names)
+            keys, text = keys[~known], text[~known].astype(np.int32)
+            order = np.lexsort((text, keys))
+            keys, text = keys[order], text[order]
+            order, at = _ranges(keys, ranges)
+            rest = [(i, order[at[i] : at[i + 1]]) for i in range(ranges) if at[i] < at[i + 1]]
+            n = len(rest)
+            nulls = [pa.nulls(n, t) for t in (pa.int32(), part.schema.field("doc_id").type, *[pa.int64()] * len(_COUNTS), pa.int32(), pa.int64(), pa.float64())]
+            columns = [pa.array([i for i, _ in rest], pa.int32()), *(pa.array([x[o].tobytes() for _, o in rest], pa.binary()) for x in (keys, text))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(n, own)), *nulls, *columns], names)
+
+    docs.select("doc_id", "text", "lang").mapInArrow(look, schema).write.parquet(f"{folder}/looked")
+    looked = spark.read.parquet(f"{folder}/looked")
+
+    def score(asked: pa.Table, counted: pa.Table) -> pa.Table:
+        """The sums of each slice's documents over the pairs of one range."""
+        known, counts = (np.frombuffer(counted[c][0].as_py(), np.int64) for c in ("keys", "counts"))
+        chances = model.log_chances(known, counts)
+        places, sums = [], []
+        for keys, text in zip(asked["keys"], asked["places"]):
+            text, keys = np.frombuffer(text.as_py(), np.int32), np.frombuffer(keys.as_py(), np.int64)
+            found, place = np.unique(text, return_inverse=True)
+            places.append(found.tobytes())
+            sums.append(np.bincount(place, weights=chances[np.searchsorted(known, keys)]).astype(np.float32).tobytes())
+        return pa.table({"slice": asked["slice"], "places": pa.array(places, pa.binary()), "sums": pa.array(sums, pa.binary())})
+
+    def add(table: pa.Table) -> pa.Table:
+        """The sums of one slice's documents over all ranges."""
+        places = np.concatenate([np.frombuffer(b.as_py(), np.int32) for b in table["places"]])
+        sums = np.bincount(places, weights=np.concatenate([np.frombuffer(b.as_py(), np.float32) for b in table["sums"]]))
+        return pa.table({"slice": pa.array(np.full(len(sums), table["slice"][0].as_py())), "place": pa.array(np.arange(len(sums), dtype=np.int32)), "others": pa.array(sums)})
+
+    asked = looked.where("range is not null").select("slice", "range", "keys", "places")
+    scored = asked.groupBy("range").cogroup(grams.join(asked.select("range").distinct(), "range", "left_semi").groupBy("range")).applyInArrow(score, "slice long, places binary, sums binary")
+    others = scored.groupBy("slice").applyInArrow(add, "slice long, place int, others double")
+    mean = -(F.col("known") + F.coalesce("others", F.lit(0.0))) / F.col("scored")
+    rows = looked.where("range is null").join(others, ["slice", "place"], "left")
+    return rows.select("doc_id", *_COUNTS, "language", F.when(F.col("scored") > 0, mean).alias("log_perplexity"))
 
 
 def apply_rules(docs: DataFrame) -> DataFrame:
@@ -228,18 +374,21 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     columns are ignored.
     """
     folder = work_folder(docs.sparkSession, "quality_rules")
-    measure(docs, learn(docs)).write.parquet(f"{folder}/measured")
+    measure(docs, folder).write.parquet(f"{folder}/measured")
     measured = docs.sparkSession.read.parquet(f"{folder}/measured").withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     )
-    quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000)
-    bands = measured.where(~F.col("base_failed")).groupBy("model").agg(quartiles.alias("q"))
-    spread = F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.02)) * REACH
-    bands = bands.select("model", (F.col("q")[0] - spread).alias("low"), (F.col("q")[1] + spread).alias("high"))
-    slack = SHORT / F.sqrt(F.greatest("word_chars", F.lit(1)))
-    usual = F.col("log_perplexity").between(F.col("low") - slack, F.col("high") + slack)
-    # One row for each language.
-    return measured.join(F.broadcast(bands), "model", "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & F.coalesce(usual, F.lit(False))).alias("kept"), F.exp("log_perplexity").alias("perplexity"),
+    quartiles = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000)
+    bands = measured.where(~F.col("base_failed")).groupBy("language").agg(quartiles.alias("q"))
+    reach = lambda distance: REACH * F.greatest(distance, F.lit(0.02))
+    low = F.col("q")[0] - reach(F.col("q")[1] - F.col("q")[0])
+    high = F.col("q")[2] + reach(F.col("q")[2] - F.col("q")[1])
+    bands = bands.select("language", low.alias("low"), high.alias("high"))
+    slack = SHORT / F.sqrt(F.greatest("n_words", F.lit(1)))
+    # A document with copies is likely too, which is no fault of its own.
+    boilerplate = (F.col("log_perplexity") < F.col("low") - slack) & (F.col("n_repeat_words") >= REPEATS * F.col("n_words"))
+    usual: Column = ~boilerplate & (F.col("log_perplexity") <= F.col("high") + slack)
+    # One row for each of at most 256 languages.
+    return measured.join(F.broadcast(bands), "language", "left").select(
+        "doc_id", *_COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(usual, F.lit(False))).alias("kept"), F.exp("log_perplexity").alias("perplexity"),
     )
