@@ -40,16 +40,17 @@ REPEATS = 0.1
 #: Text bytes whose pairs are counted together, and words of a range of hashes.
 SLICE, RANGE_WORDS = 16 << 20, 4 << 20
 
-#: Words are numbers: so many bits of the hash, or one of two marks, for rare words and for the beginning of a text.
-_BITS = 24
-_RARE, _START = 1 << _BITS, (1 << _BITS) + 1
-_WORD = _BITS + 1
+#: Words are counted by so many bits of their hashes, in so many groups.
+_BITS, _GROUPS = 24, 64
+#: In pairs, frequent words are numbers from 1 on, and two marks stand for rare words and for the beginning of a text.
+_WORD = 16
+_RARE, _START = 0, (1 << _WORD) - 1
 _MASK = (1 << _WORD) - 1
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
-_ALONE = word_hashes(pa.array([a + b for a in string.punctuation for b in ("", *string.punctuation)]))[0]
+_ALONE = np.sort(word_hashes(pa.array([a + b for a in string.punctuation for b in ("", *string.punctuation)]))[0])
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -64,10 +65,21 @@ class Words(NamedTuple):
     rare: np.ndarray
 
 
+def _pack(values: np.ndarray, rising: bool = False) -> bytes:
+    """Numbers as bytes that compress well: first all highest bytes, at last all lowest ones, of ``rising`` numbers' steps."""
+    values = np.diff(values, prepend=0) if rising else values
+    return values.astype(">i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes, rising: bool = False) -> np.ndarray:
+    values = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(">i8").ravel().astype(np.int64)
+    return np.cumsum(values) if rising else values
+
+
 def _spoken(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """``word_hashes`` without marks that stand alone, which would make tables look like easy prose."""
     words, at = word_hashes(texts)
-    kept = ~np.isin(words, _ALONE)
+    kept = _ALONE[np.minimum(np.searchsorted(_ALONE, words), len(_ALONE) - 1)] != words
     return words[kept], np.append(0, np.cumsum(kept))[at]
 
 
@@ -105,45 +117,59 @@ def frequent_words(docs: DataFrame) -> tuple[Words, int]:
             total[found] += counts.astype(np.int32)
             spoken[found] = np.maximum(spoken[found], language[first].astype(np.uint8))
         found = np.flatnonzero(total)
-        for i in range(0, len(found), 100_000):
-            some = found[i : i + 100_000]
-            columns = [some.astype(np.int32), total[some].astype(np.int64), spoken[some].astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["word", "count", "language"])
-
-    counted = docs.select("text", "lang").mapInArrow(count, "word int, count long, language int")
-    counted = counted.groupBy("word").agg(F.sum("count").alias("count"), F.max("language").alias("language")).checkpoint()
-    histogram = {row["count"]: row["words"] for row in counted.groupBy("count").agg(F.count("*").alias("words")).collect()}
+        at = np.searchsorted(found, np.arange(_GROUPS + 1) * ((1 << _BITS) // _GROUPS))
+        own = [(i, found[at[i] : at[i + 1]]) for i in range(_GROUPS) if at[i] < at[i + 1]]
+        columns = [[_pack(o, True) for _, o in own], [_pack(total[o]) for _, o in own], [_pack(spoken[o]) for _, o in own]]
+        yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in own], pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], ["group", "words", "counts", "languages"])
+
+    def add(table: pa.Table) -> pa.Table:
+        """The words of one group that can be frequent, and for each language and count the number of the others."""
+        words = np.concatenate([_unpack(b.as_py(), True) for b in table["words"]])
+        counts, language = (np.concatenate([_unpack(b.as_py()) for b in table[c]]) for c in ("counts", "languages"))
+        words, first, place = np.unique(words, return_index=True, return_inverse=True)
+        totals, language = np.bincount(place, weights=counts).astype(np.int64), language[first]
+        often = totals >= LEAST
+        rest, times = np.unique(totals[~often] << 8 | language[~often], return_counts=True)
+        columns = [np.append(words[often], np.full(len(rest), -1)), np.append(totals[often], rest >> 8), np.append(language[often], rest & 255), np.append(np.ones(often.sum(), np.int64), times)]
+        return pa.table(dict(zip(("word", "count", "language", "words"), map(pa.array, columns))))
+
+    packed = docs.select("text", "lang").mapInArrow(count, "group int, words binary, counts binary, languages binary")
+    counted = packed.groupBy("group").applyInArrow(add, "word long, count long, language long, words long").checkpoint()
+    histogram = {row["count"]: row["words"] for row in counted.groupBy("count").agg(F.sum("words").alias("words")).collect()}
     known = F.col("count") >= max(LEAST, _cutoff(histogram, VOCABULARY))
     frequent, rare = np.zeros(1 << _BITS, dtype=bool), np.ones(256)
     frequent[counted.where(known).select("word").toArrow()["word"].to_numpy()] = True
-    for row in counted.where(~known).groupBy("language").agg(F.count("*").alias("words")).collect():
+    for row in counted.where(~known).groupBy("language").agg(F.sum("words").alias("words")).collect():
         rare[row["language"]] = row["words"]
     return Words(languages, np.packbits(frequent), rare), sum(count * words for count, words in histogram.items())
 
 
-def pairs(part: pa.RecordBatch, words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _known(words: Words) -> np.ndarray:
+    """For each word number its place among the frequent ones from 1 on, or 0."""
+    frequent = np.unpackbits(words.frequent)
+    return np.cumsum(frequent, dtype=np.uint16) * frequent
+
+
+def pairs(part: pa.RecordBatch, words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A number for each word with the one before it, the text of each, and the texts' languages.
 
-    The number holds language, earlier word and word. ``frequent`` is the
-    unpacked form of ``words.frequent``.
+    The number holds language, earlier word and word. ``known`` is what
+    ``_known`` gives for the ``words``.
     """
     texts = part.column("text")
     hashes, at = _spoken(texts)
     sizes, language = np.diff(at), _labels(part, words.languages)
     text = np.repeat(np.arange(len(texts)), sizes)
-    number = _numbers(hashes, language[text])
-    known = frequent[number]
-    share = np.bincount(text, weights=known, minlength=len(texts)) / np.maximum(sizes, 1)
-    odd = np.flatnonzero(share < FOREIGN)
-    own = np.isin(text, odd)
+    number = known[_numbers(hashes, language[text])]
+    share = np.bincount(text, weights=number > 0, minlength=len(texts)) / np.maximum(sizes, 1)
+    own = np.isin(text, np.flatnonzero(share < FOREIGN))
     if own.any():  # a wrong label must not make a text look like noise
         for other in range(len(words.languages) + 1):
-            tried = np.bincount(text[own], weights=frequent[_numbers(hashes[own], np.full(own.sum(), other))], minlength=len(texts))
+            tried = np.bincount(text[own], weights=known[_numbers(hashes[own], np.full(own.sum(), other))] > 0, minlength=len(texts))
             better = tried / np.maximum(sizes, 1) > share
             share, language = np.where(better, tried / np.maximum(sizes, 1), share), np.where(better, other, language)
-        number = _numbers(hashes, language[text])
-        known = frequent[number]
-    number = np.where(known, number, _RARE)
+        number = known[_numbers(hashes, language[text])]
+    number = number.astype(np.int64)
     before = np.append(_START, number[:-1])[: len(number)]
     before[at[:-1][sizes > 0]] = _START
     return (language[text] << 2 * _WORD) | (before << _WORD) | number, text, language
@@ -160,20 +186,20 @@ def count_pairs(docs: DataFrame, words: Words, ranges: int) -> DataFrame:
     """One row for each range of hashes: ``keys``, its sorted different pairs, and their ``counts``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = np.unpackbits(words.frequent).astype(bool)
+        known = _known(words)
         kept: list[np.ndarray] = []
 
         def packed() -> Iterator[pa.RecordBatch]:
             keys, counts = np.unique(np.concatenate(kept), return_counts=True)
             order, at = _ranges(keys, ranges)
             own = [(i, order[at[i] : at[i + 1]]) for i in range(ranges) if at[i] < at[i + 1]]
-            columns = [pa.array([i for i, _ in own], pa.int32()), pa.array([keys[o].tobytes() for _, o in own], pa.binary()), pa.array([counts[o].astype(np.int64).tobytes() for _, o in own], pa.binary())]
+            columns = [pa.array([i for i, _ in own], pa.int32()), pa.array([_pack(keys[o], True) for _, o in own], pa.binary()), pa.array([_pack(counts[o]) for _, o in own], pa.binary())]
             kept.clear()
             yield pa.RecordBatch.from_arrays(columns, ["range", "keys", "counts"])
 
         size = 0
         for part in slices(batches, "text"):
-            kept.append(pairs(part, words, frequent)[0])
+            kept.append(pairs(part, words, known)[0])
             size += part.column("text").nbytes
             if size >= SLICE:
                 yield from packed()
@@ -182,10 +208,10 @@ def count_pairs(docs: DataFrame, words: Words, ranges: int) -> DataFrame:
             yield from packed()
 
     def merge(table: pa.Table) -> pa.Table:
-        keys, counts = (np.concatenate([np.frombuffer(b, np.int64) for b in table[c].to_pylist()]) for c in ("keys", "counts"))
+        keys, counts = (np.concatenate([_unpack(b, c == "keys") for b in table[c].to_pylist()]) for c in ("keys", "counts"))
         keys, place = np.unique(keys, return_inverse=True)
         totals = np.bincount(place, weights=counts).astype(np.int64)
-        return pa.table({"range": table["range"][:1], "keys": pa.array([keys.tobytes()], pa.binary()), "counts": pa.array([totals.tobytes()], pa.binary())})
+        return pa.table({"range": table["range"][:1], "keys": pa.array([_pack(keys, True)], pa.binary()), "counts": pa.array([_pack(totals)], pa.binary())})
 
     schema = "range int, keys binary, counts binary"
     return docs.select("text", "lang").mapInArrow(count, schema).groupBy("range").applyInArrow(merge, schema)
@@ -232,7 +258,7 @@ def learn(grams: DataFrame, rare: np.ndarray) -> Model:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, counts in zip(*(([np.frombuffer(b, np.int64) for b in batch.column(c).to_pylist()]) for c in ("keys", "counts"))):
+            for keys, counts in zip(*([_unpack(b, c == "keys") for b in batch.column(c).to_pylist()] for c in ("keys", "counts"))):
                 for kind, ids in (("context", keys >> _WORD), ("ending", _ending(keys)), ("count", counts)):
                     found, place = np.unique(ids, return_inverse=True)
                     sums = [np.bincount(place, weights=w, minlength=len(found)).astype(np.int64) for w in (counts, *(counts == k for k in (1, 2, 3, 4)), counts > 0)]
@@ -260,7 +286,7 @@ def learn(grams: DataFrame, rare: np.ndarray) -> Model:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts = (np.concatenate([np.frombuffer(b, np.int64) for b in batch.column(c).to_pylist()]) for c in ("keys", "counts"))
+            keys, counts = (np.concatenate([_unpack(b, c == "keys") for b in batch.column(c).to_pylist()]) for c in ("keys", "counts"))
             yield pa.RecordBatch.from_arrays([pa.array(keys[counts >= least]), pa.array(counts[counts >= least])], ["key", "count"])
 
     common = grams.mapInArrow(choose, "key long, count long").toArrow().sort_by("key")
@@ -313,11 +339,11 @@ def measure(docs: DataFrame, folder: str) -> DataFrame:
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each document with the sum over common pairs, and for each slice and range the other pairs."""
-        frequent = np.unpackbits(words.frequent).astype(bool)
+        numbers = _known(words)
         names = [column.strip().split()[0] for column in schema.split(", ")]
         for part in slices(batches, "text", SLICE // 2):
             own = uuid.uuid4().int >> 65
-            keys, text, language = pairs(part, words, frequent)
+            keys, text, language = pairs(part, words, numbers)
             at = np.minimum(np.searchsorted(model.common, keys), max(0, len(model.common) - 1))
             known = model.common[at] == keys if len(model.common) else np.zeros(len(keys), bool)
             sums = np.bincount(text[known], weights=model.log_chances(keys[known], model.counts[at[known]]), minlength=len(part))
@@ -325,14 +351,14 @@ def measure(docs: DataFrame, folder: str) -> DataFrame:
             nulls = [pa.nulls(n, t) for t in (pa.int32(), pa.binary(), pa.binary())]
             columns = [pa.array(np.full(n, own)), pa.array(np.arange(n, dtype=np.int32)), part.column("doc_id"), *map(pa.array, _measures(part.column("text")))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(language.astype(np.int32)), pa.array(scored), pa.array(sums), *nulls], names)
-            keys, text = keys[~known], text[~known].astype(np.int32)
+            keys, text = keys[~known], text[~known]
             order = np.lexsort((text, keys))
             keys, text = keys[order], text[order]
             order, at = _ranges(keys, ranges)
             rest = [(i, order[at[i] : at[i + 1]]) for i in range(ranges) if at[i] < at[i + 1]]
             n = len(rest)
             nulls = [pa.nulls(n, t) for t in (pa.int32(), part.schema.field("doc_id").type, *[pa.int64()] * len(_COUNTS), pa.int32(), pa.int64(), pa.float64())]
-            columns = [pa.array([i for i, _ in rest], pa.int32()), *(pa.array([x[o].tobytes() for _, o in rest], pa.binary()) for x in (keys, text))]
+            columns = [pa.array([i for i, _ in rest], pa.int32()), *(pa.array([_pack(x[o], x is keys) for _, o in rest], pa.binary()) for x in (keys, text))]
             yield pa.RecordBatch.from_arrays([pa.array(np.full(n, own)), *nulls, *columns], names)
 
     docs.select("doc_id", "text", "lang").mapInArrow(look, schema).write.parquet(f"{folder}/looked")
@@ -340,19 +366,19 @@ def measure(docs: DataFrame, folder: str) -> DataFrame:
 
     def score(asked: pa.Table, counted: pa.Table) -> pa.Table:
         """The sums of each slice's documents over the pairs of one range."""
-        known, counts = (np.frombuffer(counted[c][0].as_py(), np.int64) for c in ("keys", "counts"))
+        known, counts = (_unpack(counted[c][0].as_py(), c == "keys") for c in ("keys", "counts"))
         chances = model.log_chances(known, counts)
         places, sums = [], []
         for keys, text in zip(asked["keys"], asked["places"]):
-            text, keys = np.frombuffer(text.as_py(), np.int32), np.frombuffer(keys.as_py(), np.int64)
+            text, keys = _unpack(text.as_py()), _unpack(keys.as_py(), True)
             found, place = np.unique(text, return_inverse=True)
-            places.append(found.tobytes())
+            places.append(_pack(found, True))
             sums.append(np.bincount(place, weights=chances[np.searchsorted(known, keys)]).astype(np.float32).tobytes())
         return pa.table({"slice": asked["slice"], "places": pa.array(places, pa.binary()), "sums": pa.array(sums, pa.binary())})
 
     def add(table: pa.Table) -> pa.Table:
         """The sums of one slice's documents over all ranges."""
-        places = np.concatenate([np.frombuffer(b.as_py(), np.int32) for b in table["places"]])
+        places = np.concatenate([_unpack(b.as_py(), True) for b in table["places"]])
         sums = np.bincount(places, weights=np.concatenate([np.frombuffer(b.as_py(), np.float32) for b in table["sums"]]))
         return pa.table({"slice": pa.array(np.full(len(sums), table["slice"][0].as_py())), "place": pa.array(np.arange(len(sums), dtype=np.int32)), "others": pa.array(sums)})
 
