@@ -38,7 +38,7 @@ REACH, SHORT = 4.0, 2.0
 #: Below the band, texts are rejected if at least this share of their words stands in repeated windows.
 REPEATS = 0.1
 #: Text bytes whose pairs are counted together, and words of a range of hashes.
-SLICE, RANGE_WORDS = 16 << 20, 4 << 20
+SLICE, RANGE_WORDS = 8 << 20, 4 << 20
 
 #: Words are counted by so many bits of their hashes, in so many groups.
 _BITS, _GROUPS = 24, 64
@@ -341,25 +341,36 @@ def measure(docs: DataFrame, folder: str) -> DataFrame:
         """A row for each document with the sum over common pairs, and for each slice and range the other pairs."""
         numbers = _known(words)
         names = [column.strip().split()[0] for column in schema.split(", ")]
-        for part in slices(batches, "text", SLICE // 2):
-            own = uuid.uuid4().int >> 65
+        own, begun, size = uuid.uuid4().int >> 65, 0, 0
+        kept: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def others(doc_id: pa.DataType) -> pa.RecordBatch:
+            keys, text = (np.concatenate(column) for column in zip(*kept))
+            order = np.lexsort((text, keys))
+            keys, text = keys[order], text[order]
+            order, at = _ranges(keys, ranges)
+            rest = [(i, order[at[i] : at[i + 1]]) for i in range(ranges) if at[i] < at[i + 1]]
+            nulls = [pa.nulls(len(rest), t) for t in (pa.int32(), doc_id, *[pa.int64()] * len(_COUNTS), pa.int32(), pa.int64(), pa.float64())]
+            columns = [pa.array([i for i, _ in rest], pa.int32()), *(pa.array([_pack(x[o], x is keys) for _, o in rest], pa.binary()) for x in (keys, text))]
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(rest), own)), *nulls, *columns], names)
+
+        for part in slices(batches, "text"):
             keys, text, language = pairs(part, words, numbers)
             at = np.minimum(np.searchsorted(model.common, keys), max(0, len(model.common) - 1))
             known = model.common[at] == keys if len(model.common) else np.zeros(len(keys), bool)
             sums = np.bincount(text[known], weights=model.log_chances(keys[known], model.counts[at[known]]), minlength=len(part))
             n, scored = len(part), np.bincount(text, minlength=len(part))
             nulls = [pa.nulls(n, t) for t in (pa.int32(), pa.binary(), pa.binary())]
-            columns = [pa.array(np.full(n, own)), pa.array(np.arange(n, dtype=np.int32)), part.column("doc_id"), *map(pa.array, _measures(part.column("text")))]
+            columns = [pa.array(np.full(n, own)), pa.array(np.arange(begun, begun + n, dtype=np.int32)), part.column("doc_id"), *map(pa.array, _measures(part.column("text")))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(language.astype(np.int32)), pa.array(scored), pa.array(sums), *nulls], names)
-            keys, text = keys[~known], text[~known]
-            order = np.lexsort((text, keys))
-            keys, text = keys[order], text[order]
-            order, at = _ranges(keys, ranges)
-            rest = [(i, order[at[i] : at[i + 1]]) for i in range(ranges) if at[i] < at[i + 1]]
-            n = len(rest)
-            nulls = [pa.nulls(n, t) for t in (pa.int32(), part.schema.field("doc_id").type, *[pa.int64()] * len(_COUNTS), pa.int32(), pa.int64(), pa.float64())]
-            columns = [pa.array([i for i, _ in rest], pa.int32()), *(pa.array([_pack(x[o], x is keys) for _, o in rest], pa.binary()) for x in (keys, text))]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(n, own)), *nulls, *columns], names)
+            kept.append((keys[~known], text[~known] + begun))
+            begun, size = begun + n, size + part.column("text").nbytes
+            if size >= SLICE:
+                yield others(part.schema.field("doc_id").type)
+                own, begun, size = uuid.uuid4().int >> 65, 0, 0
+                kept.clear()
+        if kept:
+            yield others(part.schema.field("doc_id").type)
 
     docs.select("doc_id", "text", "lang").mapInArrow(look, schema).write.parquet(f"{folder}/looked")
     looked = spark.read.parquet(f"{folder}/looked")
