@@ -77,7 +77,7 @@ def test_blocks_follow_the_table_size(spark):
     sales = spark.range(0, 1000, 2).withColumnRenamed("id", "saleId")
     assert merge.block_bits(sales, rows=125) == 8  # 250 ids hold 125 sales
     assert merge.block_bits(sales, rows=500) == 10
-    assert merge.block_bits(sales.limit(0)) == 1
+    assert merge.block_bits(sales.limit(0), rows=500) == 9  # as if ids had no gaps
 
 
 def test_sales_without_an_id_are_shared_by_tasks(spark, scratch):

@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from tillroll.operators.matching import PRODUCT_ATTRS, kept_days_all_years, matched_sales
 from tillroll.sources.tables import StarTables
 
+RESULT = (
+    "division STRING, gender STRING, category STRING, channel STRING, testRows BIGINT, "
+    "observedReturnRate DOUBLE, predictedReturnRate DOUBLE, auc DOUBLE"
+)
 CATEGORICAL = PRODUCT_ATTRS + ["channel", "weekday", "month"]
 
 
@@ -50,8 +54,14 @@ def labeled_groups(tables: StarTables, seed: int, test_share: float) -> DataFram
 
 
 def return_propensity(tables: StarTables, seed: int = 7, test_share: float = 0.2) -> DataFrame:
-    """Held-out calibration of a return-propensity model, per attribute triple and channel."""
+    """Held-out calibration of a return-propensity model, per attribute triple and channel.
+
+    Without sales to learn from and to test on there are no rows.
+    """
     groups = labeled_groups(tables, seed, test_share).checkpoint()
+    known = groups.agg(F.sum("trainLines").alias("train"), F.sum("testLines").alias("test")).first()
+    if not (known["train"] and known["test"]):
+        return groups.sparkSession.createDataFrame([], RESULT)
     indexer = StringIndexer(
         inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
     )

@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import maybe_broadcast
 from tillroll.functions.measures import double_or_zero, int_or_zero
 from tillroll.operators.matching import DAY_KEYS, REPORT_KEYS, counted_totals, kept_days
-from tillroll.operators.report import REPORT_COLUMNS, weekly_sales, weekly_sales_for_days
+from tillroll.operators.report import REPORT_COLUMNS, REPORT_SCHEMA, weekly_sales, weekly_sales_for_days
 from tillroll.sources.drops import SALE_COLUMNS, well_formed_sales
-from tillroll.sources.tables import StarTables
+from tillroll.sources.tables import SALES, SCHEMAS, StarTables, read_output
 
 #: The partition column's name, followed by the number of bits.
 BLOCK = "sale_block_"
@@ -61,7 +61,8 @@ def merge_sales(sales: DataFrame, winners: DataFrame) -> DataFrame:
 def block_bits(sales: DataFrame, rows: int = BLOCK_ROWS) -> int:
     """Bits of a sale id within a block, so that a block holds about ``rows`` sales."""
     low, high, count = sales.agg(F.min("saleId"), F.max("saleId"), F.count("saleId")).first()
-    return max(1, round(math.log2(max(1, high - low) * rows / count))) if count else 1
+    spread = max(1, high - low) / count if count else 1
+    return max(1, round(math.log2(spread * rows)))
 
 
 def with_block(df: DataFrame, bits: int) -> DataFrame:
@@ -88,7 +89,7 @@ def write_sales_table(sales: DataFrame, path: str, bits: int | None = None) -> N
 
 
 def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*SALE_COLUMNS)
+    return read_output(spark, path, SCHEMAS[SALES]).select(*SALE_COLUMNS)
 
 
 def touched_blocks(spark: SparkSession, path: str, winners: DataFrame) -> tuple[DataFrame, int]:
@@ -97,8 +98,10 @@ def touched_blocks(spark: SparkSession, path: str, winners: DataFrame) -> tuple[
     The blocks' numbers (one for each gigabyte touched) are a literal filter on
     the partition column, so no other file is opened.
     """
-    table = spark.read.parquet(path)
-    column = next(c for c in table.columns if c.startswith(BLOCK))
+    table = read_output(spark, path, SCHEMAS[SALES])
+    column = next((c for c in table.columns if c.startswith(BLOCK)), None)
+    if column is None:  # a table without sales has no blocks yet
+        return table, block_bits(table)
     bits = int(column.removeprefix(BLOCK))
     blocks = [r[0] for r in with_block(winners.select("saleId"), bits).select(column).distinct().collect()]
     return table.where(F.col(column).isin(blocks)), bits
@@ -147,13 +150,7 @@ def write_report(report: DataFrame, path: str) -> None:
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Report rows read back from a partitioned folder, in report column order."""
-    df = spark.read.parquet(path)
-    return df.select(
-        *[
-            F.col(c).cast("int").alias(c) if c in DAY_KEYS else F.col(c)
-            for c in REPORT_COLUMNS
-        ]
-    )
+    return read_output(spark, path, REPORT_SCHEMA).select(*REPORT_COLUMNS)
 
 
 def refresh_weekly_report(

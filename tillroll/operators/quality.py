@@ -17,7 +17,7 @@ from tillroll.functions.measures import double_or_zero, usable_double
 from tillroll.operators.calendar import rename_calendar_key
 from tillroll.operators.joins import broadcast_small, maybe_broadcast
 from tillroll.operators.matching import kept_days, product_dim, store_dim
-from tillroll.sources.tables import StarTables
+from tillroll.sources.tables import SALES, SCHEMAS, StarTables, read_output
 
 SALE_COLUMNS = ["saleId", "netSales", "salesUnits", "storeId", "dateId", "productId"]
 
@@ -87,7 +87,7 @@ def quarantine_sales(tables: StarTables, path: str) -> DataFrame:
 
 def read_checked_sales(spark: SparkSession, path: str, checked: str) -> DataFrame:
     """The ``clean`` or ``rejected`` sales that ``quarantine_sales`` wrote."""
-    sales = spark.read.parquet(path).where(F.col("checked") == checked)
+    sales = read_output(spark, path, f"{SCHEMAS[SALES]}, reason STRING, checked STRING").where(F.col("checked") == checked)
     return sales.select(*SALE_COLUMNS, *["reason"] * (checked == "rejected"))
 
 

@@ -40,6 +40,10 @@ from tillroll.operators.matching import (
 from tillroll.sources.tables import StarTables
 
 REPORT_COLUMNS = REPORT_KEYS + ["totalNetSales", "totalSalesUnits"]
+REPORT_SCHEMA = (
+    "division STRING, gender STRING, category STRING, channel STRING, datecalendaryear INT, weekNumber INT, "
+    "totalNetSales DOUBLE, totalSalesUnits BIGINT"
+)
 
 
 def grouped_sums(tables: StarTables, year: int, week: int | None = None) -> DataFrame:

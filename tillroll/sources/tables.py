@@ -36,6 +36,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a job wrote, also if it wrote no rows: then no file tells the columns, or there is no folder."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class StarTables:
     """The four report inputs in their stored spelling.

@@ -21,8 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.measures import double_or_zero
 from tillroll.sources.drops import LINEAGE, PARSED_COLUMNS, parse_lines, with_reason
+from tillroll.sources.tables import SALES, SCHEMAS, read_output
 
 DROP_SCHEMA = "file_name STRING, line_no INT, arrived_at TIMESTAMP_NTZ, line STRING"
+PARSED_SCHEMA = f"file_name STRING, line_no INT, arrived_at TIMESTAMP_NTZ, {SCHEMAS[SALES]}"
+#: The fields of a delivery in the order in which deliveries are compared.
+FIRST_FIELDS = f"arrived_at TIMESTAMP_NTZ, file_name STRING, line_no INT, {SCHEMAS[SALES]}"
 BATCH = "batch_id"
 #: Drop files of one micro-batch at most.
 FILES_PER_BATCH = 1000
@@ -85,7 +89,7 @@ def ingest_drops(
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     """The ingested sales table without its batch column."""
-    return spark.read.parquet(target).select(*PARSED_COLUMNS)
+    return read_output(spark, target, PARSED_SCHEMA).select(*PARSED_COLUMNS)
 
 
 def dedup_drops(
@@ -117,7 +121,7 @@ def dedup_drops(
 
 def read_first_deliveries(spark: SparkSession, output: str) -> DataFrame:
     """The first delivery of every sale id, from the change log."""
-    log = spark.read.parquet(output)
+    log = read_output(spark, output, f"saleId BIGINT, _first STRUCT<{FIRST_FIELDS}>")
     best = log.groupBy("saleId").agg(F.min("_first").alias("_first"))
     return best.select(
         *[F.col(f"_first.{c}").alias(c) for c in LINEAGE],
@@ -190,7 +194,7 @@ def _largest_day_before(spark: SparkSession, path: str, batch_id: int) -> int |
 
 def read_daily_totals(spark: SparkSession, output: str) -> DataFrame:
     """Accepted lines per day key: rows and net sales (NULL and NaN as 0)."""
-    acc = spark.read.parquet(f"{output}/accepted")
+    acc = read_output(spark, f"{output}/accepted", "dateId BIGINT, rows BIGINT, netSales DOUBLE")
     return acc.groupBy("dateId").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.sum("netSales").alias("netSales")
     )
@@ -198,4 +202,4 @@ def read_daily_totals(spark: SparkSession, output: str) -> DataFrame:
 
 def read_late_lines(spark: SparkSession, output: str) -> DataFrame:
     """The side output: lines dropped as late, with their lineage."""
-    return spark.read.parquet(f"{output}/late")
+    return read_output(spark, f"{output}/late", PARSED_SCHEMA).select(*PARSED_COLUMNS)

@@ -30,9 +30,9 @@ from tillroll.operators.matching import (
     product_dim,
     store_dim,
 )
-from tillroll.operators.report import REPORT_COLUMNS
+from tillroll.operators.report import REPORT_COLUMNS, REPORT_SCHEMA
 from tillroll.sources.csv_feeds import SALES_SCHEMA
-from tillroll.sources.tables import StarTables
+from tillroll.sources.tables import StarTables, read_output
 
 BATCH = "batch_id"
 SLOT = "slot"
@@ -100,7 +100,7 @@ def maintain_weekly_sales(
 
 def current_weekly_sales(spark: SparkSession, dims: StarTables, output: str, year: int) -> DataFrame:
     """The dense report as maintained so far: zero rows plus the newest snapshot's totals."""
-    snapshots = spark.read.parquet(output)
+    snapshots = read_output(spark, output, f"{REPORT_SCHEMA}, {BATCH} BIGINT, {SLOT} INT")
     newest = snapshots.select(F.max(BATCH)).scalar()
     facts = snapshots.where(F.col(BATCH) == newest).select(*REPORT_COLUMNS)
     days = kept_days(dims.calendar, year)
