@@ -2,6 +2,9 @@
 
 import random
 import re
+import time
+
+from pyspark.sql import functions as F
 
 from tillroll.llm import personal_data as pd
 
@@ -50,3 +53,18 @@ def test_learned_spans(make_docs):
 
 def test_no_documents(make_docs):
     assert pd.find_personal_data(make_docs((1, "a")).limit(0)).count() == 0
+
+
+def test_time_follows_the_number_of_matches(spark):
+    def seconds(count):
+        text = " ".join(f"name{i}@host{i % 7}.example" for i in range(count))
+        best = []
+        for _ in range(3):
+            start = time.perf_counter()
+            found = spark.createDataFrame([(text,)], "text string").select(pd.matches(F.col("text"), pd.FIXED["email"]).alias("m")).first()["m"]
+            best.append(time.perf_counter() - start)
+            assert len(found) == count and all(text[m["start"] : m["end"]] == m["value"] for m in found[::997])
+        return min(best)
+
+    seconds(1000)
+    assert seconds(32_000) < 4 * seconds(8_000) + 1

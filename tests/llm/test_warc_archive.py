@@ -3,6 +3,11 @@
 import base64
 import gzip
 import hashlib
+import random
+import re
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from tillroll.llm import warc_archive
 from tillroll.session import ship_package
@@ -41,3 +46,19 @@ def test_small_payloads_are_stored_each(spark, scratch):
     assert {r["page_id"]: r["refers_to"] for r in index.collect()} == {1: None, 2: None, 3: 4, 4: None}
     none = warc_archive.write_archive(pages.limit(0), f"{scratch}/empty")
     assert warc_archive.read_records(none, f"{scratch}/empty").count() == 0
+
+
+def test_reading_is_shared_by_tasks_and_record_ids_are_unique(spark, scratch):
+    ship_package(spark)
+    rng = random.Random(1)
+    rows = [(None if i % 9 == 0 else i // 2, "u", "".join(rng.choices("abcdefghij", k=5000)) if i % 3 else "same") for i in range(1200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    index = warc_archive.write_archive(pages, scratch + "/warc")
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    read = warc_archive.read_records(index, scratch + "/warc", task_bytes=200_000)
+    sizes = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1200 and len(sizes) > 1
+    ids = []
+    for file in Path(scratch, "warc").glob("*.warc.gz"):
+        ids += re.findall(rb"WARC-Record-ID: (\S+)", gzip.decompress(file.read_bytes()))
+    assert len(ids) == len(set(ids)) == 1200

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +62,8 @@ FOR = {
 }
 AGAINST = r"(?i)version|release|order|invoice|isbn|issn|article|section|page|part|serial|model|ticket|\bno\b|\bid\b|lines?|years?"
 CONTEXT = 40
+#: Matches whose places are added up together.
+BLOCK = 64
 #: A loose candidate is reported from this probability on.
 CERTAIN = 0.6
 #: How likely a candidate is personal data before anyone votes, and the weight of the trust in voters.
@@ -71,11 +74,17 @@ TRAITS = ("kind", "length", "before", "after", "names", "words")
 _MATCH = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All leftmost matches with their places in code points and the text on both sides.
 
     A regular expression function returns matches or what lies between them, so
-    the places are running sums over both.
+    the places are running sums over both. Adding to an array copies it, so the
+    sums run over blocks of matches first and then inside each block.
     """
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     count = F.size(found)
@@ -92,8 +101,19 @@ def matches(text: Column, pattern: str) -> Column:
         )
         return F.struct(end.alias("at"), F.concat(done["matches"], F.array(one)).alias("matches"))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(_MATCH).alias("matches"))
-    return F.when(count > 0, F.aggregate(pieces, empty, add)["matches"]).otherwise(F.array().cast(_MATCH))
+    def placed(block: Column, start: Column) -> Column:
+        return F.aggregate(block, F.struct(start.alias("at"), F.array().cast(_MATCH).alias("matches")), add)["matches"]
+
+    def in_blocks(pieces: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / BLOCK).cast("int"))
+        return F.transform(numbers, lambda i: F.slice(pieces, i * BLOCK + 1, BLOCK))
+
+    def all_placed(blocks: Column) -> Column:
+        length = lambda block: F.aggregate(block, F.lit(0), lambda n, p: n + F.length(p["before"]) + F.length(p["value"]))
+        starts = F.aggregate(blocks, F.array(F.lit(0)), lambda done, block: F.concat(done, F.array(F.element_at(done, -1) + length(block))))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), placed))
+
+    return F.when(count > 0, _once(_once(pieces, in_blocks), all_placed)).otherwise(F.array().cast(_MATCH))
 
 
 def _digits(value: Column) -> Column:

@@ -31,25 +31,30 @@ RECORDS = "page_id long, url string, payload_bytes long, payload_digest string,
 FILE_BYTES = 256 << 20
 #: Records with at most this many bytes between them are fetched by one read of at most READ_BYTES.
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
+#: A stretch of records stays together, and a task reads about so many bytes.
+STRETCH_BYTES, TASK_BYTES = 1 << 20, 4 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def _record_id(page_id: int | None) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}')}>"
+def _one_line(url: str | None) -> str | None:
+    return re.sub(r"[\r\n]+", " ", url) if url is not None else None
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC record as a gzip member; a revisit keeps the HTTP headers and leaves the payload out."""
+def _record(place: str, page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, other_url: str | None) -> bytes:
+    """One WARC record as a gzip member; a revisit keeps the HTTP headers and leaves the payload out.
+
+    ``place`` is the record's file and offset: pages can be repeated or lack an id, places can't.
+    """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     revisit = refers_to is not None
     block = http if revisit else http + payload
     head = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": _record_id(page_id),
+        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, place)}>",
         "WARC-Date": "1970-01-01T00:00:00Z",
-        "WARC-Target-URI": re.sub(r"[\r\n]+", " ", url) if url is not None else None,
+        "WARC-Target-URI": _one_line(url),
         "WARC-Payload-Digest": f"sha1:{digest}",
-        "WARC-Refers-To": _record_id(refers_to) if revisit else None,
+        "WARC-Refers-To-Target-URI": _one_line(other_url) if revisit else None,
         "WARC-Profile": _PROFILE if revisit else None,
         "X-Page": page_id,
         "X-Refers-To-Page": refers_to,
@@ -107,10 +112,10 @@ def write_archive(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFram
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("_sha1"))
-    stored = pages.groupBy("_sha1").agg(F.max("page_id").alias("_stored"))
+    stored = pages.groupBy("_sha1").agg(F.max("page_id").alias("_stored"), F.max_by("url", "page_id").alias("_url"))
     other = (F.octet_length("html") >= min_bytes) & (F.col("page_id") < F.col("_stored"))
     records = pages.join(stored, "_sha1").select(
-        "page_id", "url", "html", F.when(other, F.col("_stored")).alias("refers_to")
+        "page_id", "url", "html", F.when(other, F.col("_stored")).alias("refers_to"), F.when(other, F.col("_url")).alias("other_url")
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +124,7 @@ def write_archive(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFram
         name, out, offset = "", None, 0
         for batch in batches:
             rows = []
-            for page_id, url, text, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
+            for page_id, url, text, refers_to, other_url in zip(*(c.to_pylist() for c in batch.columns)):
                 if out is None or offset >= FILE_BYTES:
                     if out:
                         out.close()
@@ -127,7 +132,7 @@ def write_archive(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFram
                     out = storage.open_output_stream(f"{at}/{name}", compression=None)
                 payload = text.encode()
                 digest = _digest(payload)
-                record = _record(page_id, url, payload, digest, refers_to)
+                record = _record(f"{name}:{offset}", page_id, url, payload, digest, refers_to, other_url)
                 out.write(record)
                 kind = "response" if refers_to is None else "revisit"
                 rows.append((page_id, url, digest, kind, refers_to, name, offset, len(record)))
@@ -143,17 +148,19 @@ def write_archive(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFram
     return pages.sparkSession.read.parquet(f"{folder}/index")
 
 
-def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
+def read_records(index: DataFrame, folder: str, payloads: bool = True, task_bytes: int = TASK_BYTES) -> DataFrame:
     """The records that the rows of ``index`` point to, parsed from the archives in ``folder``.
 
     Returns page, URL, size and digest of the full payload, record type, the page
     that a revisit refers to, and the payload (null for revisits, and with
-    ``payloads=False``). A response whose payload does not match its digest raises an error.
+    ``payloads=False``). A task reads about ``task_bytes``. A response whose payload does not match its digest raises an error.
     """
-    # A file's records can be many, so its parts go to different tasks.
-    stretch = F.floor(F.col("offset") / F.lit(READ_BYTES))
+    # A file's records can be many, so its parts go to different tasks. Their number follows the archives' bytes;
+    # left to itself, Spark would go by the few bytes of the index and read everything in one task.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // task_bytes
+    stretch = F.floor(F.col("offset") / F.lit(STRETCH_BYTES))
     chosen = index.select("file", "offset", "length").withColumn("stretch", stretch)
-    chosen = chosen.repartition("file", "stretch").sortWithinPartitions("file", "offset").drop("stretch")
+    chosen = chosen.repartition(tasks, "file", "stretch").sortWithinPartitions("file", "offset").drop("stretch")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, at = _storage(folder)
