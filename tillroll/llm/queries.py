@@ -41,7 +41,10 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted language of every document; a third of the documents is held out from learning."""
+    """Predicted language of every document; a third of the documents is held out from learning.
+
+    A row without ``doc_id`` is not learned from, and its ``held_out`` is null.
+    """
     docs = documents(spark, folder)
     held_out = language_id.remainder("doc_id") == 1
     model = language_id.learn(docs.where(~held_out))
