@@ -6,11 +6,13 @@ similarity. Documents that agree in all registers of a band are candidates;
 their real overlap is computed before they are linked, and linked documents
 form a class.
 
-No step puts a whole group into one task or pairs all its members: exact copies
-are one node from the start, and in each bucket the members are compared with
-two leaders, one of them the member that most others resemble. Where that
-leaves a bucket in several classes, an exact similarity join over rare shingles
-finds the links between them.
+No step puts a whole group into one task: exact copies are one node from the
+start, and in each bucket the members are compared with two leaders, one of them
+the member that most others resemble. Where that leaves a bucket in several
+classes, an exact similarity join over rare shingles finds the links between
+them. Texts that are put together from the same common passages and are all just
+not similar enough share no rare shingles; that join compares those each with
+each.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import mix, slices, windows, word_hashes
+from tillroll.llm.texts import SLICE_BYTES, mix, slices, windows, word_hashes
 from tillroll.session import work_folder
 
 WORDS = 5
@@ -103,7 +105,8 @@ def bag_minhash(text: np.ndarray, items: np.ndarray, weights: np.ndarray, texts:
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text"):
+    # Signatures take many times the memory of their texts.
+    for part in slices(batches, "text", SLICE_BYTES // 2):
         text, items, weights = weighted(*shingles(part.column("text")))
         times = bag_minhash(text, items, weights, len(part), BANDS * ROWS)
         keys = np.zeros((len(part), BANDS), dtype=np.uint64)

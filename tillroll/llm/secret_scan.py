@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.texts import slices
+
 #: At least 16 characters of a credential's alphabet with a letter and a digit.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])(?=[0-9_+/-]*[A-Za-z])[A-Za-z0-9_+/-]{16,}+={0,2}")
 #: The value after such a name and a sign of assignment: up to the closing quote, or without quotes up to a
@@ -245,11 +247,14 @@ def mask_secrets(docs: DataFrame, forest: Forest) -> DataFrame:
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = batch.to_pylist()
-            for i, spans in enumerate(_search(texts, forest)):
-                for start, end, _ in reversed(spans):
-                    texts[i] = texts[i][:start] + MASK + texts[i][end:]
-            yield pa.array(texts, pa.string())
+            masked = [pa.array([], pa.string())]
+            for part in slices(iter([pa.RecordBatch.from_arrays([batch], ["text"])]), "text"):
+                texts = part.column("text").to_pylist()
+                for i, spans in enumerate(_search(texts, forest)):
+                    for start, end, _ in reversed(spans):
+                        texts[i] = texts[i][:start] + MASK + texts[i][end:]
+                masked.append(pa.array(texts, pa.string()))
+            yield pa.concat_arrays(masked)
 
     masked = docs.withColumn("text", F.arrow_udf(run, "string")(F.col("text")))
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
