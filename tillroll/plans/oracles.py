@@ -4,8 +4,8 @@ Each statement is written for DuckDB over views named as the tables
 (``calendar_days``, ``products``, ``stores``, ``sale_records``,
 ``sales_drops``). Most share a prefix: ``reporting_days.sql`` (the reporting
 calendar, the kept days, the matched sales and the dense report of the
-reporting year) or ``drop_lines.sql`` (drop lines parsed, validated and
-merged into the sales). Queries whose
+reporting year), ``drop_lines.sql`` (drop lines parsed, validated and merged
+into the sales) or ``mart_rows.sql`` (the sales mart). Queries whose
 result is approximate or random have no statement.
 """
 
@@ -74,12 +74,16 @@ STATEMENTS = {
     "sales_drop_quarantine": ("sales_drop_quarantine.sql", "drop_lines.sql", {}),
     "drop_arrival_lag": ("drop_arrival_lag.sql", "drop_lines.sql", {}),
     "sales_drop_upsert": ("sales_drop_upsert.sql", "drop_lines.sql", {}),
-    "sales_mart": ("sales_mart.sql", None, {}),
+    "sales_mart": ("sales_mart.sql", "mart_rows.sql", {}),
     "sales_history": ("sales_history.sql", "drop_lines.sql", {}),
     "weekly_sales_restatements": ("weekly_sales_restatements.sql", "drop_lines.sql", {}),
     "orphan_product_matches": ("orphan_product_matches.sql", None, {}),
     "product_abc_classes": ("product_abc_classes.sql", "reporting_days.sql", {"year": 2018}),
     "price_elasticity": ("price_elasticity.sql", "reporting_days.sql", {"year": 2018}),
+    "return_matching": ("return_matching.sql", None, {}),
+    "sales_change_drivers": ("sales_change_drivers.sql", None, {"year": 2019}),
+    "markdown_cost": ("markdown_cost.sql", "reporting_days.sql", {"year": 2018}),
+    "unusual_sales_weeks": ("unusual_sales_weeks.sql", "mart_rows.sql", {}),
     "weekly_sales_incremental": ("weekly_sales_incremental.sql", "drop_lines.sql", {"year": 2018}),
 }
 

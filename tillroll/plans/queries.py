@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import zero_fill as zero_fill_columns
 from tillroll.operators import calendar as cal
-from tillroll.operators import assortment, history, mart, merge, quality, report, sale_metrics, trends
+from tillroll.operators import assortment, drivers, history, mart, merge, quality, report, sale_metrics, trends, weekly_series
 from tillroll.operators.densify import dense_grid as build_dense_grid
 from tillroll.operators.densify import left_join_sales as attach_sales
 from tillroll.operators.joins import maybe_broadcast
 from tillroll.operators.matching import kept_days_all_years
 from tillroll.operators.matching import rename_keys as rename_dimension_keys
-from tillroll.session import work_folder
+from tillroll.operators.returned_units import return_matching as match_returns
+from tillroll.session import ship_package, work_folder
 from tillroll.sources import drops
 from tillroll.sources.tables import CALENDAR, SALES, read_drops, read_star, read_table
 
@@ -456,6 +457,36 @@ def store_assortment_recommendations(spark: SparkSession, folder: str, year: int
     return assortment.store_assortment_recommendations(_star(spark, folder), year)
 
 
+# Why sales moved, and what stands out in them.
+
+
+def return_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned units with the day that had sold them."""
+    ship_package(spark)
+    return match_returns(read_table(spark, folder, SALES))
+
+
+def sales_change_drivers(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR + 1) -> DataFrame:
+    """The change of net sales since the year before, split by cause."""
+    return drivers.sales_change_drivers(_star(spark, folder), year)
+
+
+def markdown_cost(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """What sales below the regular price cost in each reported week."""
+    return drivers.markdown_cost(_star(spark, folder), year)
+
+
+def unusual_sales_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks whose net sales break the seasonal pattern of a division and channel."""
+    return weekly_series.unusual_sales_weeks(_star(spark, folder))
+
+
+def sales_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a store's part of all units kept its level."""
+    ship_package(spark)
+    return weekly_series.sales_level_shifts(_star(spark, folder))
+
+
 # Models.
 
 
