@@ -41,3 +41,14 @@ def test_drops_are_merged_into_an_empty_table(spark, folder_without):
 
 def test_no_products_give_an_empty_report(spark, folder_without):
     assert q.weekly_report_write(spark, folder_without(PRODUCTS)).count() == 0
+
+
+@pytest.mark.parametrize("empty", [SALES, PRODUCTS])
+@pytest.mark.parametrize("query", [q.sales_change_drivers, q.markdown_cost])
+def test_nothing_counted_gives_no_rows(spark, folder_without, query, empty):
+    assert query(spark, folder_without(empty)).count() == 0
+
+
+@pytest.mark.parametrize("query", [q.return_matching, q.unusual_sales_weeks, q.sales_level_shifts])
+def test_no_sales_stand_out_without_sales(spark, folder_without, query):
+    assert query(spark, folder_without(SALES)).count() == 0
