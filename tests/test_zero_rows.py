@@ -9,7 +9,7 @@ from tillroll.operators.densify import dense_totals
 from tillroll.sources.tables import read_star
 
 
-@pytest.mark.parametrize("query", [report.weekly_sales_per_product, report.daily_sales])
+@pytest.mark.parametrize("query", [report.weekly_sales_per_product, report.daily_sales, report.weekly_sales_all_years])
 def test_weeks_without_sales_are_added_after_the_shuffle(spark, data_dir, query):
     df = query(read_star(spark, f"{data_dir}/sf0.001"), *([] if query is report.weekly_sales_all_years else [2018]))
     plan = df._jdf.queryExecution().executedPlan().toString()
