@@ -135,3 +135,17 @@ def test_history_rebuilds_past_states_and_reruns_change_nothing(spark, data_dir,
         merged = merge.merge_sales(sales, merge.latest_versions(well_formed_sales(drops.where(F.col("arrived_at") <= time))))
         assert valid.count() == merged.count()
         assert valid.select(*merged.columns).exceptAll(merged).isEmpty()
+
+
+def test_one_block_is_shared_by_tasks(spark, scratch):
+    """Made-up sales that all lie in one block."""
+    sales = spark.range(20_000).selectExpr("id as saleId", "1.0D as netSales", "1 as salesUnits", "1L as storeId", "1L as dateId", "'p' as productId")
+    table = os.path.join(scratch, "sales")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        merge.write_sales_table(sales, table)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    per_file = merge.read_sales_table(spark, table).groupBy(F.input_file_name()).count()
+    assert per_file.agg(F.max("count")).first()[0] < 5_000
+    assert merge.read_sales_table(spark, table).count() == 20_000

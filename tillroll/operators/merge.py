@@ -6,7 +6,7 @@ block holds about a gigabyte, and is part of the partition column's name, where
 merges find it. Every version of a sale id lands in the same block, so a merge
 reads and replaces exactly the blocks holding a merged id (dynamic partition
 overwrite) and each of them gets its new versions back; every other block is
-left as it is. Sale ids increase with booking order, so new sales fill the
+left as it is. Many tasks share the writing of a block. Sale ids increase with booking order, so new sales fill the
 newest blocks and corrections of recent sales touch recent blocks. The winning
 version of a sale id is the line with
 the latest arrival, then the greatest file name, then the greatest line
@@ -35,8 +35,8 @@ from tillroll.sources.tables import SALES, SCHEMAS, StarTables, read_output
 BLOCK = "sale_block_"
 #: Sales of a block; a row takes about seven bytes in Parquet.
 BLOCK_ROWS = 1 << 27
-#: Tasks that share the sales without an id, which are all in one block.
-NULL_ID_TASKS = 64
+#: Parts of a block that different tasks can write.
+BLOCK_PARTS = 512
 
 
 def latest_versions(parsed: DataFrame) -> DataFrame:
@@ -71,8 +71,11 @@ def with_block(df: DataFrame, bits: int) -> DataFrame:
 
 
 def write_blocks(df: DataFrame, path: str, mode: str, bits: int) -> None:
-    """Write rows with a sale id partitioned by its block; ``overwrite`` replaces only blocks with rows in ``df``."""
-    share = F.when(F.col("saleId").isNull(), F.pmod(F.xxhash64(*SALE_COLUMNS[1:]), F.lit(NULL_ID_TASKS)))
+    """Write rows partitioned by their sale id's block; ``overwrite`` replaces only blocks with rows in ``df``.
+
+    Many tasks share a block, each with its own file, as a block may hold the whole table.
+    """
+    share = F.pmod(F.xxhash64(*SALE_COLUMNS), F.lit(BLOCK_PARTS))
     writer = (
         with_block(df, bits)
         .repartition(f"{BLOCK}{bits}", share)
