@@ -149,3 +149,13 @@ def test_one_block_is_shared_by_tasks(spark, scratch):
     per_file = merge.read_sales_table(spark, table).groupBy(F.input_file_name()).count()
     assert per_file.agg(F.max("count")).first()[0] < 5_000
     assert merge.read_sales_table(spark, table).count() == 20_000
+
+
+def test_restated_sales_are_found_without_shuffling_sales(spark):
+    """With many ids, only ids are shuffled; made-up sales with repeats and a NULL id."""
+    sales = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "saleId bigint, productId string")
+    ids = spark.createDataFrame([(1,), (7,), (8,)], "saleId bigint")
+    for most in (3, 2):
+        found = merge.restated_sales(sales, ids, most)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in found.collect()} == {(1, "a"), (1, "b")}

@@ -35,6 +35,8 @@ from tillroll.sources.tables import SALES, SCHEMAS, StarTables, read_output
 BLOCK = "sale_block_"
 #: Sales of a block; a row takes about seven bytes in Parquet.
 BLOCK_ROWS = 1 << 27
+#: Most sale ids that are sent to every executor; an id takes about 60 bytes there.
+SENT_IDS = 4_000_000
 #: Parts of a block that different tasks can write.
 BLOCK_PARTS = 512
 
@@ -58,6 +60,18 @@ def merge_sales(sales: DataFrame, winners: DataFrame) -> DataFrame:
     return kept.unionByName(winners.select(*SALE_COLUMNS))
 
 
+def restated_sales(sales: DataFrame, ids: DataFrame, most: int = SENT_IDS) -> DataFrame:
+    """Sales whose id is in ``ids`` (one column, ``saleId``), without shuffling the sales.
+
+    Most merged sales are new. If there are too many ids to send, those that the
+    sales have are found first, for which only ids are shuffled.
+    """
+    side, small = maybe_broadcast(ids, most)
+    if not small:
+        side, _ = maybe_broadcast(ids.join(sales.select("saleId"), "saleId", "left_semi").checkpoint(), most)
+    return sales.join(side, "saleId", "left_semi")
+
+
 def block_bits(sales: DataFrame, rows: int = BLOCK_ROWS) -> int:
     """Bits of a sale id within a block, so that a block holds about ``rows`` sales."""
     low, high, count = sales.agg(F.min("saleId"), F.max("saleId"), F.count("saleId")).first()
@@ -197,8 +211,7 @@ def changed_sales(sales: DataFrame, winners: DataFrame) -> DataFrame:
     A replaced sale counts negatively and its new version positively; a version
     that repeats the stored values changes nothing and is left out.
     """
-    ids, _ = maybe_broadcast(winners.select("saleId"))
-    old = sales.select(*SALE_COLUMNS).join(ids, "saleId", "left_semi")
+    old = restated_sales(sales.select(*SALE_COLUMNS), winners.select("saleId"))
     both = old.withColumn("_sign", F.lit(-1)).unionByName(winners.select(*SALE_COLUMNS).withColumn("_sign", F.lit(1)))
     moved = both.groupBy(*SALE_COLUMNS).agg(F.sum("_sign").cast("int").alias("_sign")).where("_sign <> 0")
     return moved.withColumns(
