@@ -11,35 +11,44 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.llm import decontamination, language_id, mixture, near_duplicates, secret_scan
 from tillroll.session import ship_package, work_folder
 
+#: Documents that a Python worker gets at once. A batch is held by Spark and by the worker, besides what is made from it.
+BATCH_ROWS = 1000
+
+
+def prepare(spark: SparkSession) -> None:
+    """Set the session up for long texts and send the package to its workers."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    ship_package(spark)
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language stays unclear; ``lang`` is kept as it is."""
-    ship_package(spark)
+    prepare(spark)
     found = language_id.identify(docs, language_id.learn(docs))
     return found.where("accepted").select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    ship_package(spark)
+    prepare(spark)
     return near_duplicates.keep_one_of_each(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark table."""
-    ship_package(spark)
+    prepare(spark)
     return decontamination.without_benchmark(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mask secrets inside the texts."""
-    ship_package(spark)
+    prepare(spark)
     return secret_scan.mask_secrets(docs, secret_scan.train(secret_scan.example_findings()))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or thin out each source's documents to its share of the mix; ``copy`` numbers the repeats."""
-    ship_package(spark)
+    prepare(spark)
     return mixture.repeat_documents(docs)
 
 

@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -83,3 +84,10 @@ def test_pipeline(spark, folder):
         docs = stage(spark, docs, folder)
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"], name
     assert {r["doc_id"] for r in docs.select("doc_id").collect()} >= set(range(300)) | {1003}
+
+
+def test_pipeline_gives_workers_small_batches(spark):
+    """A batch of long texts is held by Spark and by the worker."""
+    corpus_pipeline.prepare(spark)
+    sizes = spark.range(0, 2500, 1, 1).mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [len(b)]}) for b in batches), "n long")
+    assert [r["n"] for r in sizes.collect()] == [1000, 1000, 500]
