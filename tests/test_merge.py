@@ -159,3 +159,19 @@ def test_restated_sales_are_found_without_shuffling_sales(spark):
         found = merge.restated_sales(sales, ids, most)
         assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
         assert {tuple(r) for r in found.collect()} == {(1, "a"), (1, "b")}
+
+
+def test_sales_are_not_shuffled_to_merge_many_ids(spark):
+    """Of more ids than can be sent, those that the sales have are sent. The session would shuffle both sides."""
+    rows = [(i, 1.0, 1, 1, 1, "p") for i in [None, None, *range(20), 3]]
+    sales = spark.createDataFrame(rows, SCHEMAS["sale_records"])
+    winners = spark.createDataFrame([(i, 2.0, 1, 1, 1, "p") for i in range(18, 28)], SCHEMAS["sale_records"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = merge.merge_sales(sales, winners, most=5)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+        found = sorted((-1 if r["saleId"] is None else r["saleId"], r["netSales"]) for r in merged.collect())
+        assert found == sorted([(-1, 1.0)] * 2 + [(i, 1.0) for i in [*range(18), 3]] + [(i, 2.0) for i in range(18, 28)])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -28,6 +28,7 @@ from tillroll.operators.joins import maybe_broadcast
 from tillroll.functions.measures import double_or_zero, int_or_zero
 from tillroll.operators.matching import DAY_KEYS, REPORT_KEYS, counted_totals, kept_days
 from tillroll.operators.report import REPORT_COLUMNS, REPORT_SCHEMA, weekly_sales, weekly_sales_for_days
+from tillroll.session import work_folder
 from tillroll.sources.drops import SALE_COLUMNS, well_formed_sales
 from tillroll.sources.tables import SALES, SCHEMAS, StarTables, read_output
 
@@ -53,23 +54,28 @@ def latest_versions(parsed: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"_w.{c}").alias(c) for c in SALE_COLUMNS])
 
 
-def merge_sales(sales: DataFrame, winners: DataFrame) -> DataFrame:
+def restated_ids(sales: DataFrame, ids: DataFrame, most: int = SENT_IDS) -> DataFrame:
+    """``ids`` (one column, ``saleId``), made ready for a join with the sales that does not shuffle them.
+
+    Most merged sales are new. If there are too many ids to send, only those that
+    the sales have are returned, for which only ids are shuffled.
+    """
+    side, small = maybe_broadcast(ids, most)
+    if not small:
+        side, _ = maybe_broadcast(ids.join(sales.select("saleId"), "saleId", "left_semi").checkpoint(), most)
+    return side
+
+
+def merge_sales(sales: DataFrame, winners: DataFrame, most: int = SENT_IDS) -> DataFrame:
     """Sales rows without a new version, unchanged, plus one row per winning version."""
-    ids, _ = maybe_broadcast(winners.select("saleId"))
+    ids = restated_ids(sales, winners.select("saleId"), most)
     kept = sales.select(*SALE_COLUMNS).join(ids, "saleId", "left_anti")
     return kept.unionByName(winners.select(*SALE_COLUMNS))
 
 
 def restated_sales(sales: DataFrame, ids: DataFrame, most: int = SENT_IDS) -> DataFrame:
-    """Sales whose id is in ``ids`` (one column, ``saleId``), without shuffling the sales.
-
-    Most merged sales are new. If there are too many ids to send, those that the
-    sales have are found first, for which only ids are shuffled.
-    """
-    side, small = maybe_broadcast(ids, most)
-    if not small:
-        side, _ = maybe_broadcast(ids.join(sales.select("saleId"), "saleId", "left_semi").checkpoint(), most)
-    return sales.join(side, "saleId", "left_semi")
+    """Sales whose id is in ``ids`` (one column, ``saleId``), without shuffling the sales."""
+    return sales.join(restated_ids(sales, ids, most), "saleId", "left_semi")
 
 
 def block_bits(sales: DataFrame, rows: int = BLOCK_ROWS) -> int:
@@ -126,9 +132,8 @@ def touched_blocks(spark: SparkSession, path: str, winners: DataFrame) -> tuple[
 
 def replaced_versions(spark: SparkSession, path: str, winners: DataFrame) -> DataFrame:
     """Rows of the table that a winning version replaces, from the touched blocks only."""
-    ids, _ = maybe_broadcast(winners.select("saleId"))
     table, _ = touched_blocks(spark, path, winners)
-    return table.select(*SALE_COLUMNS).join(ids, "saleId", "left_semi")
+    return restated_sales(table.select(*SALE_COLUMNS), winners.select("saleId"))
 
 
 def upsert_sales_table(
@@ -137,15 +142,16 @@ def upsert_sales_table(
     """Merge the well-formed lines of ``drops`` into the sales table at ``path``, in place.
 
     Returns the winning versions (one row per merged sale id); pass them as
-    ``winners`` if already computed. The merged blocks are checkpointed to the
-    shared checkpoint folder before they are written back, since the write
-    replaces files the merge reads.
+    ``winners`` if already computed. The merged blocks are written to the shared
+    work folder before they are written back, since the write replaces files the
+    merge reads.
     """
     if winners is None:
         winners = latest_versions(well_formed_sales(drops)).checkpoint()
     current, bits = touched_blocks(spark, path, winners)
-    merged = merge_sales(current, winners).checkpoint()
-    write_blocks(merged, path, "overwrite", bits)
+    merged = work_folder(spark, "merged_sales")
+    merge_sales(current, winners).write.parquet(merged)
+    write_blocks(read_output(spark, merged, SCHEMAS[SALES]), path, "overwrite", bits)
     return winners
 
 
