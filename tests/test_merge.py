@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tillroll.operators import merge
 from tillroll.operators.history import write_sales_history
-from tillroll.operators.matching import kept_days
-from tillroll.operators.report import weekly_sales
+from tillroll.operators.matching import counted_totals, kept_days
+from tillroll.operators.report import weekly_sales, weekly_sales_for_days
 from tillroll.sources.drops import well_formed_sales
-from tillroll.sources.tables import SCHEMAS, read_drops, read_star, read_table
+from tillroll.sources.tables import CALENDAR, DROPS, PRODUCTS, SALES, SCHEMAS, STORES, StarTables, read_drops, read_star, read_table
 
 
 def _files(path: str) -> dict[str, float]:
@@ -175,3 +175,30 @@ def test_sales_are_not_shuffled_to_merge_many_ids(spark):
         assert found == sorted([(-1, 1.0)] * 2 + [(i, 1.0) for i in [*range(18), 3]] + [(i, 2.0) for i in range(18, 28)])
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_refresh_dates_days_and_not_sales(spark, scratch, monkeypatch):
+    """A filter on the touched weeks must not be repeated for every sale."""
+    tables = StarTables(
+        calendar=spark.createDataFrame([(k, 1, 2018, 1) for k in range(100, 130)], SCHEMAS[CALENDAR]),
+        products=spark.createDataFrame([("p", "d", "g", "c")], SCHEMAS[PRODUCTS]),
+        stores=spark.createDataFrame([(1, "Retail", "NL")], SCHEMAS[STORES]),
+        sales=spark.createDataFrame([(k, 2.0, 1, 1, 100 + k, "p") for k in range(30)], SCHEMAS[SALES]),
+    )
+    arrival = dt.datetime(2018, 3, 1)
+    lines = ["saleId,netSales,salesUnits,storeId,dateId,productId", "3,5.0,1,1,110,p", "40,7.0,1,1,125,p"]
+    drops = spark.createDataFrame([("a.csv", i + 1, arrival, line) for i, line in enumerate(lines)], SCHEMAS[DROPS])
+    plans = []
+
+    def report(merged, days):
+        plans.append(counted_totals(merged, days)._jdf.queryExecution().executedPlan().toString())
+        assert days.count() == 21  # the weeks of days 103, 110 and 125
+        return weekly_sales_for_days(merged, days)
+
+    monkeypatch.setattr(merge, "weekly_sales_for_days", report)
+    merge.write_sales_table(tables.sales, f"{scratch}/sales")
+    merge.write_report(weekly_sales(tables, 2018), f"{scratch}/report")
+    fresh = merge.refresh_weekly_report(spark, tables, f"{scratch}/sales", f"{scratch}/report", drops, 2018).collect()
+    assert len(plans) == 1 and "weekofyear" not in plans[0]
+    again = weekly_sales(tables.with_sales(merge.read_sales_table(spark, f"{scratch}/sales")), 2018).collect()
+    assert_same_rows([tuple(r) for r in fresh], [tuple(r) for r in again])

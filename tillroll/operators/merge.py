@@ -176,6 +176,18 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return read_output(spark, path, REPORT_SCHEMA).select(*REPORT_COLUMNS)
 
 
+def touched_days(calendar_days: DataFrame, year: int, changed: DataFrame) -> DataFrame:
+    """Kept days of every week of ``year`` that holds a day in ``changed`` (one column, ``dateId``).
+
+    The days are stored: Spark would otherwise repeat a filter on their weeks for
+    every sale, and date each sale anew for every touched week.
+    """
+    days = kept_days(calendar_days, year)
+    side, _ = maybe_broadcast(changed)
+    weeks = days.join(side, "dateId", "left_semi").select(*DAY_KEYS).distinct()
+    return days.join(weeks, DAY_KEYS, "left_semi").checkpoint()
+
+
 def refresh_weekly_report(
     spark: SparkSession,
     tables: StarTables,
@@ -191,22 +203,13 @@ def refresh_weekly_report(
     """
     winners = latest_versions(well_formed_sales(drops)).checkpoint()
     old = replaced_versions(spark, sales_path, winners)
-    changed = old.select("dateId").unionByName(winners.select("dateId")).distinct()
-    days = kept_days(tables.calendar, year)
-    changed_side, _ = maybe_broadcast(changed)
-    # The touched weeks of one year are at most 54 (year, week) pairs.
-    touched = [
-        tuple(r)
-        for r in days.join(changed_side, "dateId", "left_semi").select(*DAY_KEYS).distinct().collect()
-    ]
+    changed = old.select("dateId").unionByName(winners.select("dateId")).distinct().checkpoint()
+    days = touched_days(tables.calendar, year, changed)
     upsert_sales_table(spark, sales_path, drops, winners)
-    if not touched:
+    if days.isEmpty():
         return read_report(spark, report_path)
-    week_filter = F.lit(False)
-    for y, w in touched:
-        week_filter = week_filter | ((F.col("datecalendaryear") == y) & (F.col("weekNumber") == w))
     merged = tables.with_sales(read_sales_table(spark, sales_path))
-    fresh = weekly_sales_for_days(merged, days.where(week_filter))
+    fresh = weekly_sales_for_days(merged, days)
     write_report(fresh, report_path)
     return read_report(spark, report_path)
 
